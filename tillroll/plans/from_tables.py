@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import classification as cls
+from tillroll.operators import daily, pricing, timeseries
 from tillroll.operators import facts as fx
 from tillroll.sources import tables
 
@@ -104,3 +105,149 @@ def segment_top_bx(spark: SparkSession, root: str) -> DataFrame:
 
 def segment_top_cz(spark: SparkSession, root: str) -> DataFrame:
     return _segment(spark, root, "C", "Z")
+
+
+# ---- daily reports --------------------------------------------------------------
+
+
+def _facts_on(spark: SparkSession, root: str, *dates: dt.date) -> DataFrame:
+    """Fact rows of the given days only; the date test reaches the Parquet scan."""
+    return fx.normalize_sales(fx.raw_rows_on(tables.shop_sales(spark, root), dates))
+
+
+def daily_by_category(spark: SparkSession, root: str, report_date: dt.date = HISTORY_REPORT_DATE) -> DataFrame:
+    return daily.by_category(_facts_on(spark, root, report_date), known_items(spark, root), report_date)
+
+
+def daily_top_units(spark: SparkSession, root: str, report_date: dt.date = HISTORY_REPORT_DATE) -> DataFrame:
+    return daily.top_items(_facts_on(spark, root, report_date), known_items(spark, root), report_date, "items_sold")
+
+
+def daily_top_revenue(spark: SparkSession, root: str, report_date: dt.date = HISTORY_REPORT_DATE) -> DataFrame:
+    return daily.top_items(_facts_on(spark, root, report_date), known_items(spark, root), report_date, "sales")
+
+
+def daily_top_movers(spark: SparkSession, root: str, report_date: dt.date = HISTORY_REPORT_DATE) -> DataFrame:
+    day_before = report_date - dt.timedelta(days=1)
+    return daily.top_movers(
+        _facts_on(spark, root, report_date, day_before), known_items(spark, root), report_date
+    )
+
+
+def daily_top_movers_with_stopped(
+    spark: SparkSession, root: str, report_date: dt.date = HISTORY_REPORT_DATE
+) -> DataFrame:
+    day_before = report_date - dt.timedelta(days=1)
+    return daily.top_movers(
+        _facts_on(spark, root, report_date, day_before),
+        known_items(spark, root),
+        report_date,
+        include_stopped=True,
+    )
+
+
+def daily_category_backfill(spark: SparkSession, root: str) -> DataFrame:
+    return daily.category_backfill(facts(spark, root), known_items(spark, root))
+
+
+def daily_top_revenue_backfill(spark: SparkSession, root: str) -> DataFrame:
+    return daily.top_revenue_backfill(facts(spark, root), known_items(spark, root))
+
+
+# ---- prices and categories ------------------------------------------------------
+
+
+def _category_stats(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.category_stats(facts(spark, root), known_items(spark, root))
+
+
+def _top_categories(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.top_categories(_category_stats(spark, root), "items_sold", 5)
+
+
+def item_avg_price(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.item_avg_price(facts(spark, root))
+
+
+def top_items_by_price(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.top_items_by_price(facts(spark, root), known_items(spark, root))
+
+
+def category_stats(spark: SparkSession, root: str) -> DataFrame:
+    return _category_stats(spark, root)
+
+
+def top_categories_by_units(spark: SparkSession, root: str) -> DataFrame:
+    return _top_categories(spark, root)
+
+
+def top_categories_by_price(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.top_categories(_category_stats(spark, root), "avg_item_price", 10)
+
+
+def category_avg_price(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.category_avg_price(_category_stats(spark, root))
+
+
+def top_category_item_prices(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.category_item_prices(facts(spark, root), known_items(spark, root), _top_categories(spark, root))
+
+
+# ---- timelines and seasonal profiles -------------------------------------------
+
+
+def timeline_daily(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.timeline_daily(facts(spark, root))
+
+
+def timeline_weekly(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.timeline_weekly(facts(spark, root))
+
+
+def timeline_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.timeline_monthly(facts(spark, root))
+
+
+def seasonal_day_of_week(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.seasonal_profile(facts(spark, root), "day_of_week")
+
+
+def seasonal_day_of_month(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.seasonal_profile(facts(spark, root), "day")
+
+
+def seasonal_week_of_year(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.seasonal_profile(facts(spark, root), "week_of_year")
+
+
+def seasonal_month_of_year(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.seasonal_profile(facts(spark, root), "month")
+
+
+def _category_seasonal(spark: SparkSession, root: str, cycle: str) -> DataFrame:
+    return timeseries.category_seasonal_profile(
+        facts(spark, root), known_items(spark, root), _top_categories(spark, root), cycle
+    )
+
+
+def category_seasonal_day_of_week(spark: SparkSession, root: str) -> DataFrame:
+    return _category_seasonal(spark, root, "day_of_week")
+
+
+def category_seasonal_day_of_month(spark: SparkSession, root: str) -> DataFrame:
+    return _category_seasonal(spark, root, "day")
+
+
+def category_seasonal_week_of_year(spark: SparkSession, root: str) -> DataFrame:
+    return _category_seasonal(spark, root, "week_of_year")
+
+
+def category_seasonal_month_of_year(spark: SparkSession, root: str) -> DataFrame:
+    return _category_seasonal(spark, root, "month")
+
+
+def label_categories(spark: SparkSession, root: str) -> DataFrame:
+    profile = _category_seasonal(spark, root, "month")
+    return timeseries.label_categories(profile, tables.item_categories(spark, root)).orderBy(
+        "month", "item_category_id"
+    )
