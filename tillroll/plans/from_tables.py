@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import classification as cls
-from tillroll.operators import daily, pricing, timeseries
+from tillroll.operators import daily, distributions, pricing, timeseries
 from tillroll.operators import facts as fx
 from tillroll.sources import tables
 
@@ -251,3 +251,50 @@ def label_categories(spark: SparkSession, root: str) -> DataFrame:
     return timeseries.label_categories(profile, tables.item_categories(spark, root)).orderBy(
         "month", "item_category_id"
     )
+
+
+# ---- price distributions --------------------------------------------------------
+
+# Bin widths of the item and category mean-price histograms.
+ITEM_PRICE_BIN_WIDTH = 200
+CATEGORY_PRICE_BIN_WIDTH = 500
+# Share of items kept by the price trim.
+TRIM_QUANTILE = 0.95
+
+
+def trim_price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return distributions.trim_upper_quantile(
+        pricing.item_avg_price(facts(spark, root)), "avg_item_price", TRIM_QUANTILE
+    )
+
+
+def trim_price_outliers_approx(spark: SparkSession, root: str) -> DataFrame:
+    return distributions.trim_upper_quantile_approx(
+        pricing.item_avg_price(facts(spark, root)), "avg_item_price", TRIM_QUANTILE
+    )
+
+
+def item_price_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return distributions.histogram(trim_price_outliers(spark, root), "avg_item_price", ITEM_PRICE_BIN_WIDTH)
+
+
+def category_price_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return distributions.histogram(category_avg_price(spark, root), "avg_item_price", CATEGORY_PRICE_BIN_WIDTH)
+
+
+def item_price_summary(spark: SparkSession, root: str) -> DataFrame:
+    return distributions.describe(item_avg_price(spark, root), ["item_id", "avg_item_price"])
+
+
+def category_price_summary(spark: SparkSession, root: str) -> DataFrame:
+    return distributions.describe(category_avg_price(spark, root), ["item_category_id", "avg_item_price"])
+
+
+def item_price_summary_approx(spark: SparkSession, root: str) -> DataFrame:
+    return distributions.describe_approx(item_avg_price(spark, root), ["avg_item_price"])
+
+
+def category_price_density(spark: SparkSession, root: str) -> DataFrame:
+    return distributions.gaussian_density(
+        top_category_item_prices(spark, root), "avg_item_price", "item_category_id"
+    )
