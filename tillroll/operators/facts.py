@@ -16,13 +16,15 @@ from tillroll.functions import parsing
 from tillroll.sources.schemas import FACT_COLUMNS
 
 
-def normalize_sales(raw: DataFrame) -> DataFrame:
+def normalize_sales(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed fact rows from raw sales rows; every row is kept.
 
     ``record_date`` is parsed from ``dd.MM.yyyy`` (NULL otherwise), the float
     price is rounded to cents as ``decimal(12,2)``, the units text is read as
-    a whole number, and year, month and day come from the date.
+    a whole number, and year, month and day come from the date. Columns named
+    in ``keep`` (such as the source file) pass through unchanged at the end.
     """
+    keep = list(keep or [])
     record_date = parsing.parse_day_month_year("record_date")
     return raw.select(
         record_date.alias("record_date"),
@@ -31,11 +33,13 @@ def normalize_sales(raw: DataFrame) -> DataFrame:
         F.col("item_id").cast("bigint").alias("item_id"),
         parsing.price_to_cents("item_price").alias("item_price"),
         parsing.parse_units("item_count_day").alias("item_count_day"),
+        *keep,
     ).select(
         *FACT_COLUMNS[:6],
         F.year("record_date").alias("year"),
         F.month("record_date").alias("month"),
         F.dayofmonth("record_date").alias("day"),
+        *keep,
     )
 
 

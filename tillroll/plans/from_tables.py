@@ -12,11 +12,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import classification as cls
 from tillroll.operators import daily, distributions, pricing, timeseries
 from tillroll.operators import facts as fx
-from tillroll.sources import tables
+from tillroll.plans import warehouse
+from tillroll.sources import drops, schemas, storage, tables, text
+from tillroll.streaming import drops as streams
 
 # Default report date of the daily reports over the history.
 HISTORY_REPORT_DATE = dt.date(2023, 10, 31)
@@ -298,3 +301,167 @@ def category_price_density(spark: SparkSession, root: str) -> DataFrame:
     return distributions.gaussian_density(
         top_category_item_prices(spark, root), "avg_item_price", "item_category_id"
     )
+
+
+# ---- data checks ------------------------------------------------------------------
+
+
+def duplicate_sales_rows(spark: SparkSession, root: str) -> DataFrame:
+    return fx.duplicate_rows(tables.shop_sales(spark, root))
+
+
+def validate_sales_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Checks every history row, stores failing rows in a quarantine table and returns them."""
+    checked = fx.check_sales_rows(tables.shop_sales(spark, root), tables.catalog_items(spark, root))
+    failing, _ = fx.split_checked(checked)
+    path = storage.fresh_dir(spark, "quarantine") + "/sales_rows"
+    failing.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+# ---- delimited text -----------------------------------------------------------------
+
+
+def read_raw_sales(spark: SparkSession, root: str) -> DataFrame:
+    return drops.parse_lines(tables.sales_text_files(spark, root))
+
+
+def _round_trip(spark: SparkSession, df: DataFrame, schema, sep: str, purpose: str) -> DataFrame:
+    path = storage.fresh_dir(spark, purpose)
+    text.write_delimited(df, path, sep)
+    return text.read_delimited(spark, path, schema, sep)
+
+
+def read_raw_items(spark: SparkSession, root: str) -> DataFrame:
+    return _round_trip(spark, tables.catalog_items(spark, root).distinct(), schemas.ITEMS_RAW, "|", "items-text")
+
+
+def read_raw_categories(spark: SparkSession, root: str) -> DataFrame:
+    return _round_trip(spark, tables.item_categories(spark, root), schemas.CATEGORIES_RAW, "|", "categories-text")
+
+
+def read_raw_shops(spark: SparkSession, root: str) -> DataFrame:
+    return _round_trip(spark, tables.shops(spark, root), schemas.SHOPS_RAW, ",", "shops-text")
+
+
+def convert_delimiter(spark: SparkSession, root: str) -> DataFrame:
+    base = storage.fresh_dir(spark, "convert")
+    text.write_delimited(tables.catalog_items(spark, root).distinct(), f"{base}/comma", ",")
+    text.convert_delimiter(spark, f"{base}/comma", f"{base}/pipe", ",", "|")
+    return text.read_delimited(spark, f"{base}/pipe", schemas.ITEMS_RAW, "|")
+
+
+def split_by_block(spark: SparkSession, root: str) -> DataFrame:
+    path = storage.fresh_dir(spark, "sales-by-block")
+    text.split_by_key(tables.shop_sales(spark, root), path, "date_block_num", files_per_key=4)
+    return (
+        text.read_split(spark, path, schemas.RAW_SALES)
+        .groupBy("date_block_num")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .orderBy(F.asc_nulls_last("date_block_num"))
+    )
+
+
+def write_report_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the class examples as one headed CSV twice (the second replaces the first) and reads it back."""
+    report = abc_xyz_examples(spark, root)
+    path = storage.fresh_dir(spark, "report") + "/abc_xyz_examples"
+    text.write_delimited(report, path, ",", single_file=True)
+    text.write_delimited(report, path, ",", single_file=True)
+    return text.read_delimited(spark, path, report.schema, ",")
+
+
+# ---- warehouse ------------------------------------------------------------------------
+
+
+def warehouse_load_sales(spark: SparkSession, root: str) -> DataFrame:
+    path = storage.fresh_dir(spark, "warehouse") + "/sales"
+    warehouse.load_sales_history(tables.shop_sales(spark, root), path)
+    warehouse.read_sales_table(spark, path).createOrReplaceTempView("sales")
+    return warehouse.partition_summary(spark.table("sales"))
+
+
+def warehouse_load_items(spark: SparkSession, root: str) -> DataFrame:
+    path = storage.fresh_dir(spark, "warehouse") + "/items"
+    warehouse.write_items_table(known_items(spark, root), path)
+    warehouse.read_items_table(spark, path).createOrReplaceTempView("items")
+    return spark.table("items")
+
+
+def write_items_table(spark: SparkSession, root: str) -> DataFrame:
+    path = storage.fresh_dir(spark, "warehouse") + "/items"
+    items = known_items(spark, root)
+    warehouse.write_items_table(items, path)
+    warehouse.write_items_table(items, path)
+    return warehouse.read_items_table(spark, path)
+
+
+def write_sales_table(spark: SparkSession, root: str) -> DataFrame:
+    """Writes 2021-2022, then 2022-2023, into one table; returns rows per partition."""
+    path = storage.fresh_dir(spark, "warehouse") + "/sales"
+    dated = fx.normalize_sales(tables.shop_sales(spark, root), keep=["source_file"]).filter(
+        F.col("record_date").isNotNull()
+    )
+    warehouse.write_sales_table(dated.filter(F.col("year").isin(2021, 2022)), path)
+    warehouse.write_sales_table(dated.filter(F.col("year").isin(2022, 2023)), path)
+    return (
+        warehouse.read_sales_table(spark, path)
+        .groupBy("year", "month")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .orderBy("year", "month")
+    )
+
+
+def register_tables(spark: SparkSession, root: str) -> DataFrame:
+    base = storage.fresh_dir(spark, "warehouse")
+    warehouse.load_sales_history(tables.shop_sales(spark, root), f"{base}/sales")
+    warehouse.write_items_table(known_items(spark, root), f"{base}/items")
+    warehouse.register_tables(spark, f"{base}/sales", f"{base}/items")
+    names = warehouse.register_tables(spark, f"{base}/sales", f"{base}/items")
+    counts = [
+        spark.sql(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}") for name in names
+    ]
+    return counts[0].unionByName(counts[1])
+
+
+# ---- drop files ---------------------------------------------------------------------------
+
+DROP_TABLE_GLOB = f"{tables.SALES_TEXT_FILES}.parquet"
+
+
+def _ingest(spark: SparkSession, root: str, with_items: bool = False, max_files: int | None = None) -> str:
+    target = storage.fresh_dir(spark, "drops")
+    streams.run_ingest(
+        spark,
+        root,
+        target,
+        file_glob=DROP_TABLE_GLOB,
+        known_items=known_items(spark, root) if with_items else None,
+        max_files_per_trigger=max_files,
+    )
+    return target
+
+
+def ingest_sales_drops(spark: SparkSession, root: str) -> DataFrame:
+    return streams.drop_facts(spark, _ingest(spark, root))
+
+
+def stream_ingest_drops(spark: SparkSession, root: str) -> DataFrame:
+    return streams.drop_facts(spark, _ingest(spark, root, max_files=1))
+
+
+def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return streams.daily_totals(spark, _ingest(spark, root, max_files=1))
+
+
+def stream_daily_category_report(spark: SparkSession, root: str) -> DataFrame:
+    return streams.category_daily_totals(spark, _ingest(spark, root, with_items=True, max_files=1))
+
+
+def reload_months(spark: SparkSession, root: str) -> DataFrame:
+    """Loads the history, then merges the valid drop rows into their months; rows per partition."""
+    sales = storage.fresh_dir(spark, "warehouse") + "/sales"
+    warehouse.load_sales_history(tables.shop_sales(spark, root), sales)
+    target = _ingest(spark, root)
+    warehouse.merge_drop_rows(spark, sales, streams.drop_facts(spark, target))
+    return warehouse.partition_summary(warehouse.read_sales_table(spark, sales))
