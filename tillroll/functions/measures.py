@@ -8,7 +8,7 @@ ANSI mode too.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -48,3 +48,41 @@ def variation_from_moments(n: Column | str, s1: Column | str, s2: Column | str)
     n_, s1_, s2_ = (_col(x).cast("decimal(38,0)") for x in (n, s1, s2))
     radicand = n_ * s2_ - s1_ * s1_
     return F.when(n_ > 0, F.try_divide(F.sqrt(radicand.cast("double")), s1_.cast("double")))
+
+
+MEASURES = ["revenue", "units", "price_sum", "price_rows"]
+
+
+def fact_measures(facts: DataFrame) -> DataFrame:
+    """Fact rows as additive measures, keyed by date and item.
+
+    ``revenue`` (exact), ``units``, ``price_sum`` and ``price_rows`` add up
+    under any grouping, so every analysis can take either these row-level
+    measures or any pre-aggregate of them (see ``day_item_totals``) and give
+    the same result.
+    """
+    return facts.select(
+        "record_date",
+        "year",
+        "month",
+        "item_id",
+        revenue().alias("revenue"),
+        F.col("item_count_day").alias("units"),
+        F.col("item_price").alias("price_sum"),
+        F.col("item_price").isNotNull().cast("bigint").alias("price_rows"),
+    )
+
+
+def day_item_totals(measure_rows: DataFrame) -> DataFrame:
+    """Measures summed per sale date and item: the shared input of the history reports."""
+    return (
+        measure_rows.groupBy("record_date", "item_id")
+        .agg(*[F.sum(m).alias(m) for m in MEASURES])
+        .select(
+            "record_date",
+            F.year("record_date").alias("year"),
+            F.month("record_date").alias("month"),
+            "item_id",
+            *MEASURES,
+        )
+    )

@@ -28,22 +28,26 @@ def _units():
     return F.col("units").cast("decimal(38,0)")
 
 
-def item_month_totals(facts: DataFrame) -> DataFrame:
-    """Revenue and units per item and month of year (``month`` NULL for undated rows)."""
-    return facts.groupBy("item_id", "month").agg(
-        F.sum(measures.revenue()).alias("revenue"),
-        F.sum("item_count_day").alias("units"),
+def item_month_totals(rows: DataFrame) -> DataFrame:
+    """Revenue and units per item and month of year (``month`` NULL for undated rows).
+
+    ``rows`` are measure rows (``tillroll.functions.measures.fact_measures``)
+    or any pre-aggregate of them.
+    """
+    return rows.groupBy("item_id", "month").agg(
+        F.sum("revenue").alias("revenue"),
+        F.sum("units").alias("units"),
     )
 
 
-def item_profile(facts: DataFrame) -> DataFrame:
+def item_profile(rows: DataFrame) -> DataFrame:
     """One row per item: exact revenue, units and the moments of its monthly units.
 
     Columns: ``item_id``, ``revenue`` (exact decimal), ``items_sold``,
     ``periods``/``units_sum``/``units_sq`` over months of the year with a
     dated, non-NULL unit sum, and ``dated`` (the item has a dated row).
     """
-    return item_month_totals(facts).groupBy("item_id").agg(
+    return item_month_totals(rows).groupBy("item_id").agg(
         F.sum("revenue").alias("revenue"),
         F.sum("units").alias("items_sold"),
         F.count(F.when(_valid(), F.col("units"))).alias("periods"),
@@ -85,7 +89,7 @@ def pooled_month_variation(profile: DataFrame) -> DataFrame:
     )
 
 
-def calendar_month_variation(facts: DataFrame) -> DataFrame:
+def calendar_month_variation(rows: DataFrame) -> DataFrame:
     """``var_coef`` over every calendar month of the history, empty months as 0.
 
     The months run from the earliest to the latest valid date of all facts; a
@@ -93,9 +97,9 @@ def calendar_month_variation(facts: DataFrame) -> DataFrame:
     months, a one-row aggregate broadcast to every item, needs them.
     """
     per_month = (
-        facts.filter(F.col("record_date").isNotNull())
+        rows.filter(F.col("record_date").isNotNull())
         .groupBy("item_id", "year", "month")
-        .agg(F.sum("item_count_day").alias("units"))
+        .agg(F.sum("units").alias("units"))
     )
     span = per_month.agg(
         (F.max(F.col("year") * 12 + F.col("month")) - F.min(F.col("year") * 12 + F.col("month")) + 1).alias(
@@ -133,7 +137,7 @@ def classify(shares: DataFrame, variation: DataFrame, abc=DEFAULT_ABC, xyz=DEFAU
 
 
 def classified_items(
-    facts: DataFrame, abc=DEFAULT_ABC, xyz=DEFAULT_XYZ, monthly_variation: bool = False
+    rows: DataFrame, abc=DEFAULT_ABC, xyz=DEFAULT_XYZ, monthly_variation: bool = False
 ) -> DataFrame:
     """Every item with shares, ``var_coef`` and classes, plus exact helper columns.
 
@@ -141,9 +145,9 @@ def classified_items(
     downstream; ``class_columns()`` selects the public ones. The item profile
     is written to the checkpoint folder once and reused.
     """
-    profile = materialize(item_profile(facts))
+    profile = materialize(item_profile(rows))
     shares = with_shares(profile)
-    variation = calendar_month_variation(facts) if monthly_variation else pooled_month_variation(profile)
+    variation = calendar_month_variation(rows) if monthly_variation else pooled_month_variation(profile)
     return classify(shares, variation, abc, xyz)
 
 
@@ -233,11 +237,11 @@ def segment_top(
     )
 
 
-def item_totals(facts: DataFrame) -> DataFrame:
+def item_totals(rows: DataFrame) -> DataFrame:
     """All-time revenue and units per item, highest revenue first."""
     return (
-        facts.groupBy("item_id")
-        .agg(F.sum(measures.revenue()).alias("revenue"), F.sum("item_count_day").alias("items_sold"))
+        rows.groupBy("item_id")
+        .agg(F.sum("revenue").alias("revenue"), F.sum("units").alias("items_sold"))
         .orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("item_id"))
         .select("item_id", measures.to_double("revenue").alias("sales"), "items_sold")
     )

@@ -2,8 +2,9 @@
 
 Each report aggregates the day's fact rows per item before joining the item
 dimension, so a hot item contributes one row to the join, not all its sales.
-Callers that read raw history should first narrow it with
-``facts.raw_rows_on`` so the date filter reaches the Parquet scan.
+Inputs are measure rows (``tillroll.functions.measures.fact_measures``) or
+a pre-aggregate of them. Callers that read raw history should first narrow
+it with ``facts.raw_rows_on`` so the date filter reaches the Parquet scan.
 """
 
 from __future__ import annotations
@@ -16,15 +17,13 @@ from pyspark.sql import functions as F
 from tillroll.functions import measures
 
 
-def _per_item(facts: DataFrame, keys: list[str]) -> DataFrame:
-    return facts.groupBy(*keys).agg(
-        F.sum(measures.revenue()).alias("revenue"), F.sum("item_count_day").alias("items_sold")
-    )
+def _per_item(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("revenue").alias("revenue"), F.sum("units").alias("items_sold"))
 
 
-def by_category(facts: DataFrame, known_items: DataFrame, date: dt.date) -> DataFrame:
+def by_category(rows: DataFrame, known_items: DataFrame, date: dt.date) -> DataFrame:
     """The day's revenue and units per category, highest revenue first."""
-    day = _per_item(facts.filter(F.col("record_date") == F.lit(date)), ["item_id"])
+    day = _per_item(rows.filter(F.col("record_date") == F.lit(date)), ["item_id"])
     return (
         day.join(known_items.select("item_id", "item_category_id", "item_category_name"), "item_id")
         .groupBy("item_category_id", "item_category_name")
@@ -40,11 +39,11 @@ def by_category(facts: DataFrame, known_items: DataFrame, date: dt.date) -> Data
 
 
 def top_items(
-    facts: DataFrame, known_items: DataFrame, date: dt.date, by: str = "items_sold", n: int = 10
+    rows: DataFrame, known_items: DataFrame, date: dt.date, by: str = "items_sold", n: int = 10
 ) -> DataFrame:
     """The day's ``n`` known items with the most units (``by='items_sold'``) or revenue (``by='sales'``)."""
     key = {"sales": "revenue", "items_sold": "items_sold"}[by]
-    day = _per_item(facts.filter(F.col("record_date") == F.lit(date)), ["item_id"])
+    day = _per_item(rows.filter(F.col("record_date") == F.lit(date)), ["item_id"])
     order = [F.desc_nulls_last(key), F.asc_nulls_last("item_id")]
     return (
         day.join(known_items.select("item_id", "item_name"), "item_id")
@@ -55,7 +54,7 @@ def top_items(
 
 
 def top_movers(
-    facts: DataFrame, known_items: DataFrame, date: dt.date, n: int = 10, include_stopped: bool = False
+    rows: DataFrame, known_items: DataFrame, date: dt.date, n: int = 10, include_stopped: bool = False
 ) -> DataFrame:
     """Known items whose units changed most against the day before, with sign.
 
@@ -65,9 +64,9 @@ def top_movers(
     """
     before = date - dt.timedelta(days=1)
     rd = F.col("record_date")
-    two_days = facts.filter(rd.isin(F.lit(date), F.lit(before))).groupBy("item_id").agg(
-        F.sum(F.when(rd == F.lit(date), F.col("item_count_day"))).alias("today"),
-        F.sum(F.when(rd == F.lit(before), F.col("item_count_day"))).alias("yesterday"),
+    two_days = rows.filter(rd.isin(F.lit(date), F.lit(before))).groupBy("item_id").agg(
+        F.sum(F.when(rd == F.lit(date), F.col("units"))).alias("today"),
+        F.sum(F.when(rd == F.lit(before), F.col("units"))).alias("yesterday"),
         F.max(rd == F.lit(date)).alias("sold_today"),
     )
     if not include_stopped:
@@ -82,9 +81,9 @@ def top_movers(
     )
 
 
-def category_backfill(facts: DataFrame, known_items: DataFrame) -> DataFrame:
+def category_backfill(rows: DataFrame, known_items: DataFrame) -> DataFrame:
     """The daily category report for every dated day at once."""
-    per_item = _per_item(facts.filter(F.col("record_date").isNotNull()), ["record_date", "item_id"])
+    per_item = _per_item(rows.filter(F.col("record_date").isNotNull()), ["record_date", "item_id"])
     return (
         per_item.join(known_items.select("item_id", "item_category_id", "item_category_name"), "item_id")
         .groupBy("record_date", "item_category_id", "item_category_name")
@@ -99,12 +98,12 @@ def category_backfill(facts: DataFrame, known_items: DataFrame) -> DataFrame:
     )
 
 
-def top_revenue_backfill(facts: DataFrame, known_items: DataFrame, n: int = 10) -> DataFrame:
+def top_revenue_backfill(rows: DataFrame, known_items: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` known items with the highest revenue on every dated day.
 
     The per-day limit is applied inside each task before the shuffle by date.
     """
-    per_item = _per_item(facts.filter(F.col("record_date").isNotNull()), ["record_date", "item_id"])
+    per_item = _per_item(rows.filter(F.col("record_date").isNotNull()), ["record_date", "item_id"])
     w = Window.partitionBy("record_date").orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("item_id"))
     return (
         per_item.join(known_items.select("item_id", "item_name"), "item_id")

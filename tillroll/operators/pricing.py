@@ -13,28 +13,28 @@ from pyspark.sql import functions as F
 from tillroll.functions import measures
 
 
-def item_price_sums(facts: DataFrame) -> DataFrame:
-    """Per item: exact price sum, priced-row count and units."""
-    return facts.groupBy("item_id").agg(
-        F.sum("item_price").alias("price_sum"),
-        F.count("item_price").alias("price_rows"),
-        F.sum("item_count_day").alias("items_sold"),
+def item_price_sums(rows: DataFrame) -> DataFrame:
+    """Per item: exact price sum, priced-row count and units, from measure rows."""
+    return rows.groupBy("item_id").agg(
+        F.sum("price_sum").alias("price_sum"),
+        F.sum("price_rows").alias("price_rows"),
+        F.sum("units").alias("items_sold"),
     )
 
 
-def item_avg_price(facts: DataFrame) -> DataFrame:
+def item_avg_price(rows: DataFrame) -> DataFrame:
     """Mean price per item (unknown items and NULL ids included), highest first."""
     return (
-        item_price_sums(facts)
+        item_price_sums(rows)
         .select("item_id", measures.exact_mean("price_sum", "price_rows").alias("avg_item_price"))
         .orderBy(F.desc_nulls_last("avg_item_price"), F.asc_nulls_last("item_id"))
     )
 
 
-def top_items_by_price(facts: DataFrame, known_items: DataFrame, n: int = 10) -> DataFrame:
+def top_items_by_price(rows: DataFrame, known_items: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` known items with the highest mean price, with names."""
     return (
-        item_price_sums(facts)
+        item_price_sums(rows)
         .join(known_items.select("item_id", "item_name"), "item_id")
         .select("item_id", measures.exact_mean("price_sum", "price_rows").alias("avg_item_price"), "item_name")
         .orderBy(F.desc_nulls_last("avg_item_price"), F.asc_nulls_last("item_id"))
@@ -42,14 +42,14 @@ def top_items_by_price(facts: DataFrame, known_items: DataFrame, n: int = 10) ->
     )
 
 
-def category_stats(facts: DataFrame, known_items: DataFrame) -> DataFrame:
+def category_stats(rows: DataFrame, known_items: DataFrame) -> DataFrame:
     """Mean price and units per category over sales of known items.
 
     Sums are taken per item first and rolled up after the join, which keeps
     one row per item on the join instead of one per sale.
     """
     return (
-        item_price_sums(facts)
+        item_price_sums(rows)
         .join(known_items.select("item_id", "item_category_id", "item_category_name"), "item_id")
         .groupBy("item_category_id", "item_category_name")
         .agg(
@@ -76,13 +76,13 @@ def category_avg_price(stats: DataFrame) -> DataFrame:
     return stats.select("item_category_id", "avg_item_price")
 
 
-def category_item_prices(facts: DataFrame, known_items: DataFrame, categories: DataFrame) -> DataFrame:
+def category_item_prices(rows: DataFrame, known_items: DataFrame, categories: DataFrame) -> DataFrame:
     """Mean price of every known, sold item in ``categories`` (a small id table)."""
     chosen = known_items.join(
         F.broadcast(categories.select("item_category_id")), "item_category_id", "left_semi"
     )
     return (
-        item_price_sums(facts)
+        item_price_sums(rows)
         .join(chosen.select("item_id", "item_category_id", "item_category_name"), "item_id")
         .select(
             "item_id",

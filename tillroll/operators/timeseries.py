@@ -22,21 +22,21 @@ CYCLES = {
 }
 
 
-def daily_revenue(facts: DataFrame) -> DataFrame:
-    """Exact revenue per ``record_date``; undated rows form the NULL date."""
-    return facts.groupBy("record_date").agg(F.sum(measures.revenue()).alias("revenue"))
+def daily_revenue(rows: DataFrame) -> DataFrame:
+    """Exact revenue per ``record_date`` from measure rows; undated rows form the NULL date."""
+    return rows.groupBy("record_date").agg(F.sum("revenue").alias("revenue"))
 
 
-def timeline_daily(facts: DataFrame) -> DataFrame:
+def timeline_daily(rows: DataFrame) -> DataFrame:
     """Revenue per sale date, in date order (the undated row last)."""
     return (
-        daily_revenue(facts)
+        daily_revenue(rows)
         .orderBy(F.asc_nulls_last("record_date"))
         .select("record_date", measures.to_double("revenue").alias("sales"))
     )
 
 
-def timeline_weekly(facts: DataFrame, iso_year: bool = False) -> DataFrame:
+def timeline_weekly(rows: DataFrame, iso_year: bool = False) -> DataFrame:
     """Revenue per year and ISO week number, labelled ``year-week``.
 
     By default the year is the calendar year of the day, so the last days of
@@ -46,7 +46,7 @@ def timeline_weekly(facts: DataFrame, iso_year: bool = False) -> DataFrame:
     d = F.col("record_date")
     year = F.extract(F.lit("YEAROFWEEK"), d) if iso_year else F.year(d)
     return (
-        daily_revenue(facts)
+        daily_revenue(rows)
         .groupBy(year.cast("int").alias("year"), F.weekofyear(d).alias("week_of_year"))
         .agg(F.sum("revenue").alias("revenue"))
         .orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("week_of_year"))
@@ -61,11 +61,11 @@ def timeline_weekly(facts: DataFrame, iso_year: bool = False) -> DataFrame:
     )
 
 
-def timeline_monthly(facts: DataFrame) -> DataFrame:
+def timeline_monthly(rows: DataFrame) -> DataFrame:
     """Revenue per year and month, labelled ``year-month``."""
     d = F.col("record_date")
     return (
-        daily_revenue(facts)
+        daily_revenue(rows)
         .groupBy(F.year(d).alias("year"), F.month(d).alias("month"))
         .agg(F.sum("revenue").alias("revenue"))
         .orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("month"))
@@ -101,9 +101,9 @@ def _before(daily: DataFrame, before_year: int | None, reference: DataFrame) ->
     )
 
 
-def seasonal_profile(facts: DataFrame, cycle: str, before_year: int | None = None) -> DataFrame:
+def seasonal_profile(rows: DataFrame, cycle: str, before_year: int | None = None) -> DataFrame:
     """Revenue summed per position in a calendar ``cycle`` over complete years."""
-    daily = daily_revenue(facts)
+    daily = daily_revenue(rows)
     position: Column = CYCLES[cycle](F.col("record_date"))
     return (
         _before(daily, before_year, daily)
@@ -114,13 +114,13 @@ def seasonal_profile(facts: DataFrame, cycle: str, before_year: int | None = Non
     )
 
 
-def category_daily_revenue(facts: DataFrame, known_items: DataFrame, categories: DataFrame) -> DataFrame:
+def category_daily_revenue(rows: DataFrame, known_items: DataFrame, categories: DataFrame) -> DataFrame:
     """Exact revenue per dated day and category, for known items in ``categories``."""
     chosen = known_items.join(
         F.broadcast(categories.select("item_category_id")), "item_category_id", "left_semi"
     ).select("item_id", "item_category_id")
-    per_item = facts.filter(F.col("record_date").isNotNull()).groupBy("record_date", "item_id").agg(
-        F.sum(measures.revenue()).alias("revenue")
+    per_item = rows.filter(F.col("record_date").isNotNull()).groupBy("record_date", "item_id").agg(
+        F.sum("revenue").alias("revenue")
     )
     return (
         per_item.join(chosen, "item_id")
@@ -130,7 +130,7 @@ def category_daily_revenue(facts: DataFrame, known_items: DataFrame, categories:
 
 
 def category_seasonal_profile(
-    facts: DataFrame,
+    rows: DataFrame,
     known_items: DataFrame,
     categories: DataFrame,
     cycle: str,
@@ -140,10 +140,10 @@ def category_seasonal_profile(
 
     The cutoff year comes from all dated facts, not only these categories.
     """
-    per_day = category_daily_revenue(facts, known_items, categories)
+    per_day = category_daily_revenue(rows, known_items, categories)
     position = CYCLES[cycle](F.col("record_date"))
     return (
-        _before(per_day, before_year, daily_revenue(facts))
+        _before(per_day, before_year, daily_revenue(rows))
         .groupBy(position.alias(cycle), "item_category_id")
         .agg(F.sum("revenue").alias("revenue"))
         .orderBy(cycle, "item_category_id")

@@ -14,10 +14,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions import measures
 from tillroll.operators import classification as cls
 from tillroll.operators import daily, distributions, pricing, timeseries
 from tillroll.operators import facts as fx
-from tillroll.plans import warehouse
+from tillroll.plans import reports, warehouse
 from tillroll.sources import drops, schemas, storage, tables, text
 from tillroll.streaming import drops as streams
 
@@ -35,6 +36,11 @@ def facts(spark: SparkSession, root: str) -> DataFrame:
     return fx.normalize_sales(tables.shop_sales(spark, root))
 
 
+def _rows(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows as additive measures, the input of the analyses."""
+    return measures.fact_measures(facts(spark, root))
+
+
 def known_items(spark: SparkSession, root: str) -> DataFrame:
     """Catalog items whose category exists, with the category name."""
     return fx.build_item_dimension(tables.catalog_items(spark, root), tables.item_categories(spark, root))
@@ -59,11 +65,11 @@ def enrich_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def item_totals(spark: SparkSession, root: str) -> DataFrame:
-    return cls.item_totals(facts(spark, root))
+    return cls.item_totals(_rows(spark, root))
 
 
 def _classified(spark: SparkSession, root: str, monthly: bool = False) -> DataFrame:
-    return cls.classified_items(facts(spark, root), ABC_BOUNDS, XYZ_BOUNDS, monthly_variation=monthly)
+    return cls.classified_items(_rows(spark, root), ABC_BOUNDS, XYZ_BOUNDS, monthly_variation=monthly)
 
 
 def revenue_shares(spark: SparkSession, root: str) -> DataFrame:
@@ -71,11 +77,11 @@ def revenue_shares(spark: SparkSession, root: str) -> DataFrame:
 
 
 def demand_variability(spark: SparkSession, root: str) -> DataFrame:
-    return cls.pooled_month_variation(cls.item_profile(facts(spark, root)))
+    return cls.pooled_month_variation(cls.item_profile(_rows(spark, root)))
 
 
 def demand_variability_year_month(spark: SparkSession, root: str) -> DataFrame:
-    return cls.calendar_month_variation(facts(spark, root))
+    return cls.calendar_month_variation(_rows(spark, root))
 
 
 def abc_xyz_classify(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +121,7 @@ def segment_top_cz(spark: SparkSession, root: str) -> DataFrame:
 
 def _facts_on(spark: SparkSession, root: str, *dates: dt.date) -> DataFrame:
     """Fact rows of the given days only; the date test reaches the Parquet scan."""
-    return fx.normalize_sales(fx.raw_rows_on(tables.shop_sales(spark, root), dates))
+    return measures.fact_measures(fx.normalize_sales(fx.raw_rows_on(tables.shop_sales(spark, root), dates)))
 
 
 def daily_by_category(spark: SparkSession, root: str, report_date: dt.date = HISTORY_REPORT_DATE) -> DataFrame:
@@ -150,18 +156,18 @@ def daily_top_movers_with_stopped(
 
 
 def daily_category_backfill(spark: SparkSession, root: str) -> DataFrame:
-    return daily.category_backfill(facts(spark, root), known_items(spark, root))
+    return daily.category_backfill(_rows(spark, root), known_items(spark, root))
 
 
 def daily_top_revenue_backfill(spark: SparkSession, root: str) -> DataFrame:
-    return daily.top_revenue_backfill(facts(spark, root), known_items(spark, root))
+    return daily.top_revenue_backfill(_rows(spark, root), known_items(spark, root))
 
 
 # ---- prices and categories ------------------------------------------------------
 
 
 def _category_stats(spark: SparkSession, root: str) -> DataFrame:
-    return pricing.category_stats(facts(spark, root), known_items(spark, root))
+    return pricing.category_stats(_rows(spark, root), known_items(spark, root))
 
 
 def _top_categories(spark: SparkSession, root: str) -> DataFrame:
@@ -169,11 +175,11 @@ def _top_categories(spark: SparkSession, root: str) -> DataFrame:
 
 
 def item_avg_price(spark: SparkSession, root: str) -> DataFrame:
-    return pricing.item_avg_price(facts(spark, root))
+    return pricing.item_avg_price(_rows(spark, root))
 
 
 def top_items_by_price(spark: SparkSession, root: str) -> DataFrame:
-    return pricing.top_items_by_price(facts(spark, root), known_items(spark, root))
+    return pricing.top_items_by_price(_rows(spark, root), known_items(spark, root))
 
 
 def category_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -193,43 +199,43 @@ def category_avg_price(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_category_item_prices(spark: SparkSession, root: str) -> DataFrame:
-    return pricing.category_item_prices(facts(spark, root), known_items(spark, root), _top_categories(spark, root))
+    return pricing.category_item_prices(_rows(spark, root), known_items(spark, root), _top_categories(spark, root))
 
 
 # ---- timelines and seasonal profiles -------------------------------------------
 
 
 def timeline_daily(spark: SparkSession, root: str) -> DataFrame:
-    return timeseries.timeline_daily(facts(spark, root))
+    return timeseries.timeline_daily(_rows(spark, root))
 
 
 def timeline_weekly(spark: SparkSession, root: str) -> DataFrame:
-    return timeseries.timeline_weekly(facts(spark, root))
+    return timeseries.timeline_weekly(_rows(spark, root))
 
 
 def timeline_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return timeseries.timeline_monthly(facts(spark, root))
+    return timeseries.timeline_monthly(_rows(spark, root))
 
 
 def seasonal_day_of_week(spark: SparkSession, root: str) -> DataFrame:
-    return timeseries.seasonal_profile(facts(spark, root), "day_of_week")
+    return timeseries.seasonal_profile(_rows(spark, root), "day_of_week")
 
 
 def seasonal_day_of_month(spark: SparkSession, root: str) -> DataFrame:
-    return timeseries.seasonal_profile(facts(spark, root), "day")
+    return timeseries.seasonal_profile(_rows(spark, root), "day")
 
 
 def seasonal_week_of_year(spark: SparkSession, root: str) -> DataFrame:
-    return timeseries.seasonal_profile(facts(spark, root), "week_of_year")
+    return timeseries.seasonal_profile(_rows(spark, root), "week_of_year")
 
 
 def seasonal_month_of_year(spark: SparkSession, root: str) -> DataFrame:
-    return timeseries.seasonal_profile(facts(spark, root), "month")
+    return timeseries.seasonal_profile(_rows(spark, root), "month")
 
 
 def _category_seasonal(spark: SparkSession, root: str, cycle: str) -> DataFrame:
     return timeseries.category_seasonal_profile(
-        facts(spark, root), known_items(spark, root), _top_categories(spark, root), cycle
+        _rows(spark, root), known_items(spark, root), _top_categories(spark, root), cycle
     )
 
 
@@ -267,13 +273,13 @@ TRIM_QUANTILE = 0.95
 
 def trim_price_outliers(spark: SparkSession, root: str) -> DataFrame:
     return distributions.trim_upper_quantile(
-        pricing.item_avg_price(facts(spark, root)), "avg_item_price", TRIM_QUANTILE
+        pricing.item_avg_price(_rows(spark, root)), "avg_item_price", TRIM_QUANTILE
     )
 
 
 def trim_price_outliers_approx(spark: SparkSession, root: str) -> DataFrame:
     return distributions.trim_upper_quantile_approx(
-        pricing.item_avg_price(facts(spark, root)), "avg_item_price", TRIM_QUANTILE
+        pricing.item_avg_price(_rows(spark, root)), "avg_item_price", TRIM_QUANTILE
     )
 
 
@@ -465,3 +471,25 @@ def reload_months(spark: SparkSession, root: str) -> DataFrame:
     target = _ingest(spark, root)
     warehouse.merge_drop_rows(spark, sales, streams.drop_facts(spark, target))
     return warehouse.partition_summary(warehouse.read_sales_table(spark, sales))
+
+
+# ---- report jobs ----------------------------------------------------------------------------
+
+
+def daily_report(spark: SparkSession, root: str, report_date: dt.date = DROP_REPORT_DATE) -> DataFrame:
+    base = storage.fresh_dir(spark, "daily-report")
+    return reports.run_daily_report(
+        spark,
+        tables.shop_sales(spark, root),
+        root,
+        known_items(spark, root),
+        f"{base}/warehouse",
+        f"{base}/reports",
+        report_date,
+        drop_glob=DROP_TABLE_GLOB,
+    )
+
+
+def cumulative_report(spark: SparkSession, root: str) -> DataFrame:
+    base = storage.fresh_dir(spark, "cumulative-report")
+    return reports.run_cumulative_report(spark, facts(spark, root), known_items(spark, root), f"{base}/reports")
