@@ -58,3 +58,33 @@ FROM shop_sales
 GROUP BY ALL
 HAVING count(*) > 1
 """
+
+VALIDATE_SALES_ROWS = FACTS_CTE + r""",
+ids AS (SELECT DISTINCT item_id FROM catalog_items),
+checked AS (
+    SELECT s.*,
+           CASE WHEN regexp_full_match(s.record_date, '[0-9]{2}\.[0-9]{2}\.[0-9]{4}')
+                THEN CAST(try_strptime(s.record_date, '%d.%m.%Y') AS DATE) END AS d,
+           CASE WHEN regexp_full_match(trim(s.item_count_day), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                 AND TRY_CAST(trim(s.item_count_day) AS DOUBLE) = floor(TRY_CAST(trim(s.item_count_day) AS DOUBLE))
+                 AND TRY_CAST(trim(s.item_count_day) AS DOUBLE) BETWEEN -2147483648 AND 2147483647
+                THEN 1 END AS u,
+           ids.item_id AS known_id
+    FROM shop_sales s LEFT JOIN ids ON s.item_id = ids.item_id
+),
+reasons AS (
+    SELECT record_date, date_block_num, shop_id, item_id, item_price, item_count_day, source_file, loaded_at,
+           list_sort(list_filter([
+               CASE WHEN d IS NULL THEN 'bad_date' END,
+               CASE WHEN u IS NULL THEN 'bad_units' END,
+               CASE WHEN item_price IS NULL OR round(CAST(item_price AS DOUBLE) * 100) <= 0 THEN 'bad_price' END,
+               CASE WHEN shop_id IS NULL OR item_id IS NULL THEN 'missing_key' END,
+               CASE WHEN item_id IS NOT NULL AND known_id IS NULL THEN 'unknown_item' END,
+               CASE WHEN date_block_num IS NULL
+                      OR (d IS NOT NULL AND date_block_num <> (year(d) - 2021) * 12 + month(d) - 1)
+                    THEN 'bad_block' END
+           ], lambda x: x IS NOT NULL)) AS reasons
+    FROM checked
+)
+SELECT * FROM reasons WHERE len(reasons) > 0
+"""

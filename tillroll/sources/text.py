@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Readers treat only unquoted empty fields as NULL; by default Spark would
+# also turn a quoted empty string into NULL, so the NULL marker is set to a
+# text that never occurs.
+_NEVER_TEXT = "\u0000"
 
 
 def _options(sep: str) -> dict[str, str]:
@@ -63,6 +67,7 @@ def read_delimited(
     return (
         spark.read.schema(schema)
         .options(**_options(sep))
+        .option("nullValue", _NEVER_TEXT)
         .option("multiLine", str(multi_line).lower())
         .option("mode", "PERMISSIVE")
         .csv(path)
