@@ -1,40 +1,14 @@
-"""Shared fixtures: a local Spark session, the table folders and a DuckDB comparison."""
+"""Shared fixtures: a local Spark session and a fresh scratch folder per test."""
 
-from __future__ import annotations
-
-import datetime as dt
-import decimal
-import math
-import os
 import tempfile
 
-import duckdb
 import pytest
-from pyspark.sql import SparkSession
-
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-TABLES = ["shop_sales", "catalog_items", "item_categories", "shops", "sales_text_files"]
-
-
-def sf_dir(sf: str) -> str:
-    """Folder of one scale (``"0.01"``) or of the small odd-case copy (``"odd"``)."""
-    return os.path.join(DATA_DIR, "odd" if sf == "odd" else f"sf{sf}")
+from support import local_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="tillroll-tests-")
-    session = (
-        SparkSession.builder.master("local[8]")
-        .appName("tillroll-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
+    session = local_session()
     yield session
     session.stop()
 
@@ -42,56 +16,3 @@ def spark():
 @pytest.fixture
 def scratch_dir():
     return tempfile.mkdtemp(prefix="tillroll-case-")
-
-
-def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
-    names = [d[0] for d in cur.description]
-    return names, cur.fetchall()
-
-
-def _norm(v):
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, decimal.Decimal):
-        return v
-    if isinstance(v, list):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), x if not isinstance(x, float) else round(x, 6)) for x in row)
-
-
-def _close(a, b, rel: float) -> bool:
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
-        a, b = float(a), float(b)
-        if math.isnan(a) or math.isnan(b):
-            return math.isnan(a) and math.isnan(b)
-        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
-    return a == b
-
-
-def assert_same_rows(df, sql: str, root: str, ordered: bool = False, rel: float = 1e-9):
-    """The DataFrame and the DuckDB statement give the same columns and rows."""
-    names, expected = duckdb_rows(sql, root)
-    assert df.columns == names, (df.columns, names)
-    got = [tuple(_norm(x) for x in r) for r in df.collect()]
-    expected = [tuple(_norm(x) for x in r) for r in expected]
-    assert len(got) == len(expected), (len(got), len(expected))
-    if not ordered:
-        got, expected = sorted(got, key=_key), sorted(expected, key=_key)
-    for g, e in zip(got, expected):
-        assert len(g) == len(e)
-        assert all(_close(a, b, rel) for a, b in zip(g, e)), (g, e)

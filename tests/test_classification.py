@@ -1,7 +1,7 @@
 """ABC/XYZ classification against DuckDB statements over the same tables."""
 
 import pytest
-from conftest import assert_same_rows, sf_dir
+from support import assert_same_rows, sf_dir
 
 from tillroll.operators import classification_sql as sql
 from tillroll.plans import from_tables as ft

@@ -3,7 +3,7 @@
 import duckdb
 import numpy as np
 import pytest
-from conftest import assert_same_rows, sf_dir
+from support import assert_same_rows, sf_dir
 
 from tillroll.operators import distributions, ranking
 from tillroll.operators import distributions_sql as sql

@@ -4,7 +4,7 @@ import datetime as dt
 import os
 
 import pytest
-from conftest import assert_same_rows, sf_dir
+from support import assert_same_rows, sf_dir
 
 from tillroll.operators import facts_sql
 from tillroll.plans import from_tables as ft

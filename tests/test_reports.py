@@ -1,7 +1,7 @@
 """Daily, price, timeline and seasonal reports against DuckDB statements."""
 
 import pytest
-from conftest import assert_same_rows, sf_dir
+from support import assert_same_rows, sf_dir
 
 from tillroll.operators import daily_sql, pricing_sql, timeseries_sql
 from tillroll.plans import from_tables as ft
