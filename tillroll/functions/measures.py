@@ -50,27 +50,56 @@ def variation_from_moments(n: Column | str, s1: Column | str, s2: Column | str)
     return F.when(n_ > 0, F.try_divide(F.sqrt(radicand.cast("double")), s1_.cast("double")))
 
 
-MEASURES = ["revenue", "units", "price_sum", "price_rows"]
+# Additive measures of a fact row. Money is in whole cents: ``revenue`` is a
+# bigint for rows whose price is under 2^31 cents (their product with any int
+# fits a bigint) and ``revenue_wide`` an exact decimal for the rest, so the
+# common case sums as plain integers.
+MEASURES = ["revenue", "revenue_wide", "units", "price_sum", "price_rows"]
+_SAFE_CENTS = 2**31
+
+
+def measure_columns(cents: Column, units: Column) -> list[Column]:
+    """The measure columns of one row from its price in cents and its units."""
+    safe = F.abs(cents) < _SAFE_CENTS
+    return [
+        F.when(safe, cents * units.cast("bigint")).alias("revenue"),
+        F.when(~safe, cents.cast("decimal(20,0)") * units.cast("decimal(10,0)")).alias("revenue_wide"),
+        units.alias("units"),
+        cents.alias("price_sum"),
+        cents.isNotNull().cast("bigint").alias("price_rows"),
+    ]
+
+
+def revenue_sums() -> list[Column]:
+    """Aggregates of measure rows that ``summed_revenue`` turns into exact revenue."""
+    return [F.sum("revenue").alias("revenue"), F.sum("revenue_wide").alias("revenue_wide")]
+
+
+def summed_revenue(long: str = "revenue", wide: str = "revenue_wide") -> Column:
+    """Exact revenue as ``decimal(38,2)`` from summed cents; NULL when both sums are NULL."""
+    total = F.coalesce(F.col(long).cast("decimal(38,0)"), F.lit(0)) + F.coalesce(
+        F.col(wide).cast("decimal(38,0)"), F.lit(0)
+    )
+    cents = F.lit(0.01).cast("decimal(2,2)")
+    return F.when(F.col(long).isNull() & F.col(wide).isNull(), F.lit(None)).otherwise(
+        (total * cents).cast("decimal(38,2)")
+    )
+
+
+def cents_to_money(c: Column | str) -> Column:
+    """Summed cents as exact ``decimal(38,2)``."""
+    return (_col(c).cast("decimal(38,0)") * F.lit(0.01).cast("decimal(2,2)")).cast("decimal(38,2)")
 
 
 def fact_measures(facts: DataFrame) -> DataFrame:
-    """Fact rows as additive measures, keyed by date and item.
+    """Typed fact rows as additive measures, keyed by date and item.
 
-    ``revenue`` (exact), ``units``, ``price_sum`` and ``price_rows`` add up
-    under any grouping, so every analysis can take either these row-level
-    measures or any pre-aggregate of them (see ``day_item_totals``) and give
-    the same result.
+    The measures add up under any grouping, so every analysis can take
+    either these row-level measures or any pre-aggregate of them (see
+    ``day_item_totals``) and give the same result.
     """
-    return facts.select(
-        "record_date",
-        "year",
-        "month",
-        "item_id",
-        revenue().alias("revenue"),
-        F.col("item_count_day").alias("units"),
-        F.col("item_price").alias("price_sum"),
-        F.col("item_price").isNotNull().cast("bigint").alias("price_rows"),
-    )
+    cents = (F.col("item_price") * 100).cast("bigint")
+    return facts.select("record_date", "year", "month", "item_id", *measure_columns(cents, F.col("item_count_day")))
 
 
 def day_item_totals(measure_rows: DataFrame) -> DataFrame:

@@ -51,9 +51,11 @@ def parse_units(text: Column | str) -> Column:
     Empty, ``n/a``, ``NULL``, fractional and out-of-range values are NULL.
     """
     t = F.trim(_col(text))
+    plain = F.when(t.rlike(PLAIN_INT_PATTERN), t.try_cast("int"))
     num = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,18)"))
     whole = (num == F.floor(num)) & num.between(_INT_MIN, _INT_MAX)
-    return F.when(whole, num.cast("int"))
+    # Most values are plain integers; the decimal reading runs only for the rest.
+    return F.coalesce(plain, F.when(whole, num.cast("int")))
 
 
 def parse_plain_int(text: Column | str, type_name: str = "bigint") -> Column:
@@ -77,6 +79,18 @@ def price_to_cents(price: Column | str) -> Column:
     return _col(price).try_cast("decimal(12,2)")
 
 
+def float_price_cents(price: Column | str) -> Column:
+    """A 32-bit float price in whole cents (bigint), rounded half away from zero.
+
+    Equal to ``price_to_cents`` times 100, computed with double arithmetic:
+    a float times 100 is exact in a double, so rounding it is exact too.
+    Prices of 10^10 or more, NaN and infinities are NULL, as the decimal
+    type cannot hold them.
+    """
+    p = _col(price).cast("double")
+    return F.when(F.abs(p) < 1e10, (F.signum(p) * F.floor(F.abs(p) * 100 + 0.5)).cast("bigint"))
+
+
 def strip_trailing_cr(text: Column | str) -> Column:
     """Remove one trailing carriage return, as left by CRLF line endings."""
     t = _col(text)

@@ -34,9 +34,8 @@ def item_month_totals(rows: DataFrame) -> DataFrame:
     ``rows`` are measure rows (``tillroll.functions.measures.fact_measures``)
     or any pre-aggregate of them.
     """
-    return rows.groupBy("item_id", "month").agg(
-        F.sum("revenue").alias("revenue"),
-        F.sum("units").alias("units"),
+    return rows.groupBy("item_id", "month").agg(*measures.revenue_sums(), F.sum("units").alias("units")).select(
+        "item_id", "month", measures.summed_revenue().alias("revenue"), "units"
     )
 
 
@@ -241,7 +240,8 @@ def item_totals(rows: DataFrame) -> DataFrame:
     """All-time revenue and units per item, highest revenue first."""
     return (
         rows.groupBy("item_id")
-        .agg(F.sum("revenue").alias("revenue"), F.sum("units").alias("items_sold"))
+        .agg(*measures.revenue_sums(), F.sum("units").alias("items_sold"))
+        .select("item_id", measures.summed_revenue().alias("revenue"), "items_sold")
         .orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("item_id"))
         .select("item_id", measures.to_double("revenue").alias("sales"), "items_sold")
     )

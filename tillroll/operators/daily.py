@@ -18,7 +18,11 @@ from tillroll.functions import measures
 
 
 def _per_item(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.sum("revenue").alias("revenue"), F.sum("units").alias("items_sold"))
+    return (
+        rows.groupBy(*keys)
+        .agg(*measures.revenue_sums(), F.sum("units").alias("items_sold"))
+        .select(*keys, measures.summed_revenue().alias("revenue"), "items_sold")
+    )
 
 
 def by_category(rows: DataFrame, known_items: DataFrame, date: dt.date) -> DataFrame:

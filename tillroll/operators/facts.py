@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import parsing
+from tillroll.functions import measures, parsing
 from tillroll.sources.schemas import FACT_COLUMNS
 
 
@@ -43,6 +43,29 @@ def normalize_sales(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
+def raw_measures(raw: DataFrame) -> DataFrame:
+    """Additive measures straight from raw rows, parsed as ``normalize_sales`` does.
+
+    The price goes from the float to whole cents without a decimal on the
+    way, which keeps the per-row work in plain integer arithmetic.
+    """
+    record_date = parsing.parse_day_month_year("record_date")
+    cents = parsing.float_price_cents("item_price")
+    units = parsing.parse_units("item_count_day")
+    return raw.select(
+        record_date.alias("record_date"),
+        F.col("item_id").cast("bigint").alias("item_id"),
+        cents.alias("_cents"),
+        units.alias("_units"),
+    ).select(
+        "record_date",
+        F.year("record_date").alias("year"),
+        F.month("record_date").alias("month"),
+        "item_id",
+        *measures.measure_columns(F.col("_cents"), F.col("_units")),
+    )
+
+
 def raw_rows_on(raw: DataFrame, dates: Iterable[dt.date]) -> DataFrame:
     """Raw rows whose date text is exactly one of ``dates``.
 

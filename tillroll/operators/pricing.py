@@ -14,9 +14,9 @@ from tillroll.functions import measures
 
 
 def item_price_sums(rows: DataFrame) -> DataFrame:
-    """Per item: exact price sum, priced-row count and units, from measure rows."""
+    """Per item: exact price sum (``decimal``), priced-row count and units, from measure rows."""
     return rows.groupBy("item_id").agg(
-        F.sum("price_sum").alias("price_sum"),
+        measures.cents_to_money(F.sum("price_sum")).alias("price_sum"),
         F.sum("price_rows").alias("price_rows"),
         F.sum("units").alias("items_sold"),
     )

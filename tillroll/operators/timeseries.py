@@ -24,7 +24,11 @@ CYCLES = {
 
 def daily_revenue(rows: DataFrame) -> DataFrame:
     """Exact revenue per ``record_date`` from measure rows; undated rows form the NULL date."""
-    return rows.groupBy("record_date").agg(F.sum("revenue").alias("revenue"))
+    return (
+        rows.groupBy("record_date")
+        .agg(*measures.revenue_sums())
+        .select("record_date", measures.summed_revenue().alias("revenue"))
+    )
 
 
 def timeline_daily(rows: DataFrame) -> DataFrame:
@@ -119,8 +123,11 @@ def category_daily_revenue(rows: DataFrame, known_items: DataFrame, categories:
     chosen = known_items.join(
         F.broadcast(categories.select("item_category_id")), "item_category_id", "left_semi"
     ).select("item_id", "item_category_id")
-    per_item = rows.filter(F.col("record_date").isNotNull()).groupBy("record_date", "item_id").agg(
-        F.sum("revenue").alias("revenue")
+    per_item = (
+        rows.filter(F.col("record_date").isNotNull())
+        .groupBy("record_date", "item_id")
+        .agg(*measures.revenue_sums())
+        .select("record_date", "item_id", measures.summed_revenue().alias("revenue"))
     )
     return (
         per_item.join(chosen, "item_id")

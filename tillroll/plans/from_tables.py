@@ -38,7 +38,7 @@ def facts(spark: SparkSession, root: str) -> DataFrame:
 
 def _rows(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows as additive measures, the input of the analyses."""
-    return measures.fact_measures(facts(spark, root))
+    return fx.raw_measures(tables.shop_sales(spark, root))
 
 
 def known_items(spark: SparkSession, root: str) -> DataFrame:
@@ -121,7 +121,7 @@ def segment_top_cz(spark: SparkSession, root: str) -> DataFrame:
 
 def _facts_on(spark: SparkSession, root: str, *dates: dt.date) -> DataFrame:
     """Fact rows of the given days only; the date test reaches the Parquet scan."""
-    return measures.fact_measures(fx.normalize_sales(fx.raw_rows_on(tables.shop_sales(spark, root), dates)))
+    return fx.raw_measures(fx.raw_rows_on(tables.shop_sales(spark, root), dates))
 
 
 def daily_by_category(spark: SparkSession, root: str, report_date: dt.date = HISTORY_REPORT_DATE) -> DataFrame:
@@ -492,4 +492,4 @@ def daily_report(spark: SparkSession, root: str, report_date: dt.date = DROP_REP
 
 def cumulative_report(spark: SparkSession, root: str) -> DataFrame:
     base = storage.fresh_dir(spark, "cumulative-report")
-    return reports.run_cumulative_report(spark, facts(spark, root), known_items(spark, root), f"{base}/reports")
+    return reports.run_cumulative_report(spark, _rows(spark, root), known_items(spark, root), f"{base}/reports")

@@ -131,15 +131,17 @@ def cumulative_reports(rows: DataFrame, known_items: DataFrame) -> dict[str, Dat
 
 
 def run_cumulative_report(
-    spark: SparkSession, facts: DataFrame, known_items: DataFrame, out_dir: str
+    spark: SparkSession, measure_rows: DataFrame, known_items: DataFrame, out_dir: str
 ) -> DataFrame:
     """Write the 22 history-wide reports from one scan of the fact rows.
 
-    The facts are reduced once to totals per day and item and written to the
-    checkpoint folder; every report reads those totals. The item dimension is
-    cached for the many joins and released at the end.
+    ``measure_rows`` are the facts as additive measures
+    (``facts.raw_measures`` or ``measures.fact_measures``). They are reduced
+    once to totals per day and item and written to the checkpoint folder;
+    every report reads those totals. The item dimension is cached for the
+    many joins and released at the end.
     """
-    rows = materialize(measures.day_item_totals(measures.fact_measures(facts)))
+    rows = materialize(measures.day_item_totals(measure_rows))
     items = known_items.persist()
     try:
         return _write_all(spark, cumulative_reports(rows, items), out_dir, CATALOG_SIZED)
