@@ -146,8 +146,15 @@ def classified_items(
     """
     profile = materialize(item_profile(rows))
     shares = with_shares(profile)
-    variation = calendar_month_variation(rows) if monthly_variation else pooled_month_variation(profile)
-    return classify(shares, variation, abc, xyz)
+    if monthly_variation:
+        return classify(shares, calendar_month_variation(rows), abc, xyz)
+    # Month-of-year variation comes from the same per-item rows: no join needed.
+    pooled = F.when(F.col("dated"), measures.variation_from_moments("periods", "units_sum", "units_sq"))
+    return (
+        shares.withColumn("var_coef", pooled)
+        .withColumn("ABC", abc_class(bounds=abc))
+        .withColumn("XYZ", xyz_class(bounds=xyz))
+    )
 
 
 def class_columns() -> list:

@@ -127,36 +127,42 @@ REASONS = ["bad_block", "bad_date", "bad_price", "bad_units", "missing_key", "un
 def check_sales_rows(
     raw: DataFrame, catalog_items: DataFrame, first_year: int = 2021
 ) -> DataFrame:
-    """Every raw row with ``reasons``, the sorted distinct checks it fails.
+    """Every raw row with one boolean column per check (``bad_date``, ...).
 
     ``bad_block`` compares ``date_block_num`` with the month count from
     January of ``first_year``. The catalog lookup is a left join on the item
-    ids present in the catalog (one row per id).
+    ids present in the catalog (one row per id), which Spark broadcasts when
+    the catalog is small and otherwise sort-merges with skew splitting.
     """
     ids = catalog_items.select(F.col("item_id").alias("_known_id")).dropDuplicates()
     d = parsing.parse_day_month_year("record_date")
     units = parsing.parse_units("item_count_day")
     price = parsing.price_to_cents("item_price")
     expected_block = (F.year(d) - first_year) * 12 + F.month(d) - 1
-    checked = raw.join(ids, raw["item_id"] == ids["_known_id"], "left")
-    checks = [
-        ("bad_date", d.isNull()),
-        ("bad_units", units.isNull()),
-        ("bad_price", price.isNull() | (price <= 0)),
-        ("missing_key", F.col("shop_id").isNull() | F.col("item_id").isNull()),
-        ("unknown_item", F.col("item_id").isNotNull() & F.col("_known_id").isNull()),
-        (
-            "bad_block",
-            F.col("date_block_num").isNull()
-            | (d.isNotNull() & (F.col("date_block_num") != expected_block)),
-        ),
-    ]
-    flags = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])
-    return checked.select(*raw.columns, F.array_sort(F.array_compact(flags)).alias("reasons"))
+    checks = {
+        "bad_date": d.isNull(),
+        "bad_units": units.isNull(),
+        "bad_price": price.isNull() | (price <= 0),
+        "missing_key": F.col("shop_id").isNull() | F.col("item_id").isNull(),
+        "unknown_item": F.col("item_id").isNotNull() & F.col("_known_id").isNull(),
+        "bad_block": F.col("date_block_num").isNull() | (d.isNotNull() & (F.col("date_block_num") != expected_block)),
+    }
+    return raw.join(ids, raw["item_id"] == ids["_known_id"], "left").select(
+        *raw.columns, *[F.coalesce(c, F.lit(False)).alias(f"_{n}") for n, c in checks.items()]
+    )
 
 
 def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(failing rows with reasons, passing rows without the reasons column)."""
-    failing = checked.filter(F.size("reasons") > 0)
-    passing = checked.filter(F.size("reasons") == 0).drop("reasons")
+    """(failing rows with ``reasons``, passing rows), from ``check_sales_rows``.
+
+    The sorted reason list is built only for failing rows, after the filter.
+    """
+    flags = [c for c in checked.columns if c.startswith("_") and c[1:] in REASONS]
+    data = [c for c in checked.columns if c not in flags]
+    failed = F.lit(False)
+    for c in flags:
+        failed = failed | F.col(c)
+    reasons = F.array_compact(F.array(*[F.when(F.col(f"_{n}"), F.lit(n)) for n in REASONS]))
+    failing = checked.filter(failed).select(*data, reasons.alias("reasons"))
+    passing = checked.filter(~failed).select(*data)
     return failing, passing

@@ -118,17 +118,21 @@ def seasonal_profile(rows: DataFrame, cycle: str, before_year: int | None = None
     )
 
 
-def category_daily_revenue(rows: DataFrame, known_items: DataFrame, categories: DataFrame) -> DataFrame:
-    """Exact revenue per dated day and category, for known items in ``categories``."""
-    chosen = known_items.join(
-        F.broadcast(categories.select("item_category_id")), "item_category_id", "left_semi"
-    ).select("item_id", "item_category_id")
-    per_item = (
+def dated_item_revenue(rows: DataFrame) -> DataFrame:
+    """Exact revenue per dated day and item."""
+    return (
         rows.filter(F.col("record_date").isNotNull())
         .groupBy("record_date", "item_id")
         .agg(*measures.revenue_sums())
         .select("record_date", "item_id", measures.summed_revenue().alias("revenue"))
     )
+
+
+def category_daily_revenue(per_item: DataFrame, known_items: DataFrame, categories: DataFrame) -> DataFrame:
+    """Exact revenue per dated day and category, for known items in ``categories``."""
+    chosen = known_items.join(
+        F.broadcast(categories.select("item_category_id")), "item_category_id", "left_semi"
+    ).select("item_id", "item_category_id")
     return (
         per_item.join(chosen, "item_id")
         .groupBy("record_date", "item_category_id")
@@ -145,12 +149,15 @@ def category_seasonal_profile(
 ) -> DataFrame:
     """Revenue per cycle position and category, for the given categories.
 
-    The cutoff year comes from all dated facts, not only these categories.
+    The cutoff year comes from all dated facts, not only these categories;
+    it is taken from the same per-day-and-item aggregate as the profile, so
+    the facts are scanned and shuffled once.
     """
-    per_day = category_daily_revenue(rows, known_items, categories)
+    per_item = dated_item_revenue(rows)
+    per_day = category_daily_revenue(per_item, known_items, categories)
     position = CYCLES[cycle](F.col("record_date"))
     return (
-        _before(per_day, before_year, daily_revenue(rows))
+        _before(per_day, before_year, per_item)
         .groupBy(position.alias(cycle), "item_category_id")
         .agg(F.sum("revenue").alias("revenue"))
         .orderBy(cycle, "item_category_id")

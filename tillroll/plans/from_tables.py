@@ -234,9 +234,12 @@ def seasonal_month_of_year(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _category_seasonal(spark: SparkSession, root: str, cycle: str) -> DataFrame:
-    return timeseries.category_seasonal_profile(
-        _rows(spark, root), known_items(spark, root), _top_categories(spark, root), cycle
-    )
+    # The top categories, the cutoff year and the profile all roll up from one
+    # aggregate per day and item, written once so the facts are scanned once.
+    base = storage.materialize(measures.day_item_totals(_rows(spark, root)))
+    known = known_items(spark, root)
+    top = pricing.top_categories(pricing.category_stats(base, known), "items_sold", 5)
+    return timeseries.category_seasonal_profile(base, known, top, cycle)
 
 
 def category_seasonal_day_of_week(spark: SparkSession, root: str) -> DataFrame:
