@@ -127,3 +127,27 @@ def test_merging_the_same_drops_twice_changes_nothing(spark):
     warehouse.merge_drop_rows(spark, sales, drops)
     twice = warehouse.partition_summary(warehouse.read_sales_table(spark, sales)).collect()
     assert once == twice
+
+
+def test_catalog_registration_is_repeatable(spark):
+    root = sf_dir("0.001")
+    base = ft.storage.fresh_dir(spark, "catalog-test")
+    warehouse.load_sales_history(ft.tables.shop_sales(spark, root), f"{base}/sales")
+    warehouse.write_items_table(ft.known_items(spark, root), f"{base}/items")
+    names = warehouse.register_tables(spark, f"{base}/sales", f"{base}/items", database="tillroll_test")
+    first = [spark.table(n).count() for n in names]
+    warehouse.register_tables(spark, f"{base}/sales", f"{base}/items", database="tillroll_test")
+    assert [spark.table(n).count() for n in names] == first
+    assert first[0] == ft.tables.shop_sales(spark, root).count()
+    assert spark.table(names[0]).filter("year = 2022 AND month = 5").count() > 0
+
+
+@pytest.mark.parametrize("parts", [1, 3, 17])
+def test_results_do_not_depend_on_partitioning(spark, parts):
+    root = sf_dir("0.01")
+    raw = ft.tables.shop_sales(spark, root).repartition(parts)
+    from tillroll.operators import classification, facts
+
+    rows = facts.raw_measures(raw)
+    got = classification.class_matrix(classification.classified_items(rows)).collect()
+    assert got == ft.abc_xyz_matrix(spark, root).collect()

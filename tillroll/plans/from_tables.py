@@ -375,9 +375,9 @@ def write_report_csv(spark: SparkSession, root: str) -> DataFrame:
     """Writes the class examples as one headed CSV twice (the second replaces the first) and reads it back."""
     report = abc_xyz_examples(spark, root)
     path = storage.fresh_dir(spark, "report") + "/abc_xyz_examples"
-    text.write_delimited(report, path, ",", single_file=True)
-    text.write_delimited(report, path, ",", single_file=True)
-    return text.read_delimited(spark, path, report.schema, ",")
+    text.write_report_csv(report, path)
+    text.write_report_csv(report, path)
+    return text.read_report_csv(spark, path, report.schema)
 
 
 # ---- warehouse ------------------------------------------------------------------------

@@ -104,3 +104,13 @@ def split_by_key(df: DataFrame, path: str, key: str, files_per_key: int = 1) ->
 def read_split(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back the file sets of ``split_by_key``; the folder key is dropped."""
     return read_delimited(spark, path, schema, ",").select(*[f.name for f in schema.fields])
+
+
+def write_report_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
+    """Write a report as headed CSV, replacing the previous one; one file by default."""
+    write_delimited(df, path, ",", single_file=single_file)
+
+
+def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a report written by ``write_report_csv`` back with its schema."""
+    return read_delimited(spark, path, schema, ",", multi_line=True)
