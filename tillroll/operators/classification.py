@@ -66,8 +66,9 @@ def grand_totals(profile: DataFrame) -> DataFrame:
 def with_shares(profile: DataFrame) -> DataFrame:
     """The profile with shares of revenue and units and the running revenue share.
 
-    ``profile`` should be materialized. The one-row grand totals are
-    broadcast to every item.
+    ``profile`` should be materialized, or computed deterministically from
+    materialized rows, since the running share reads it more than once. The
+    one-row grand totals are broadcast to every item.
     """
     withtotals = profile.crossJoin(F.broadcast(grand_totals(profile)))
     running = ranking.running_total_from_top(withtotals, "revenue", "_running")
@@ -96,7 +97,7 @@ def calendar_month_variation(rows: DataFrame) -> DataFrame:
     months, a one-row aggregate broadcast to every item, needs them.
     """
     per_month = (
-        rows.filter(F.col("record_date").isNotNull())
+        rows.filter(F.col("year").isNotNull())
         .groupBy("item_id", "year", "month")
         .agg(F.sum("units").alias("units"))
     )
@@ -144,10 +145,15 @@ def classified_items(
     downstream; ``class_columns()`` selects the public ones. The item profile
     is written to the checkpoint folder once and reused.
     """
+    if monthly_variation:
+        # Both the item profile and the calendar-month variation roll up from
+        # one aggregate per item and calendar month, written once.
+        months = materialize(
+            rows.groupBy("item_id", "year", "month").agg(*[F.sum(m).alias(m) for m in measures.MEASURES])
+        )
+        return classify(with_shares(item_profile(months)), calendar_month_variation(months), abc, xyz)
     profile = materialize(item_profile(rows))
     shares = with_shares(profile)
-    if monthly_variation:
-        return classify(shares, calendar_month_variation(rows), abc, xyz)
     # Month-of-year variation comes from the same per-item rows: no join needed.
     pooled = F.when(F.col("dated"), measures.variation_from_moments("periods", "units_sum", "units_sq"))
     return (
