@@ -151,3 +151,42 @@ def test_results_do_not_depend_on_partitioning(spark, parts):
     rows = facts.raw_measures(raw)
     got = classification.class_matrix(classification.classified_items(rows)).collect()
     assert got == ft.abc_xyz_matrix(spark, root).collect()
+
+
+def test_loading_twice_gives_the_same_table(spark):
+    root = sf_dir("0.001")
+    path = ft.storage.fresh_dir(spark, "reload-test") + "/sales"
+    warehouse.load_sales_history(ft.tables.shop_sales(spark, root), path)
+    once = warehouse.partition_summary(warehouse.read_sales_table(spark, path)).collect()
+    warehouse.load_sales_history(ft.tables.shop_sales(spark, root), path)
+    assert warehouse.partition_summary(warehouse.read_sales_table(spark, path)).collect() == once
+
+
+def test_daily_job_fails_when_a_step_fails(spark, scratch_dir):
+    from tillroll.plans import reports
+
+    root = sf_dir("0.001")
+    with pytest.raises(Exception):
+        reports.run_daily_report(
+            spark,
+            ft.tables.shop_sales(spark, root),
+            os.path.join(scratch_dir, "no-such-landing"),
+            ft.known_items(spark, root),
+            os.path.join(scratch_dir, "warehouse"),
+            os.path.join(scratch_dir, "reports"),
+            dt.date(2023, 11, 30),
+        ).collect()
+    assert not os.path.exists(os.path.join(scratch_dir, "reports"))
+
+
+def test_cumulative_rerun_replaces_reports(spark, scratch_dir):
+    from tillroll.operators import facts
+    from tillroll.plans import reports
+
+    root = sf_dir("0.001")
+    rows = facts.raw_measures(ft.tables.shop_sales(spark, root))
+    out = os.path.join(scratch_dir, "reports")
+    first = sorted(reports.run_cumulative_report(spark, rows, ft.known_items(spark, root), out).collect())
+    second = sorted(reports.run_cumulative_report(spark, rows, ft.known_items(spark, root), out).collect())
+    assert first == second and len(first) == 22
+    assert sorted(os.listdir(out)) == sorted(r.report for r in first)

@@ -63,7 +63,7 @@ def grand_totals(profile: DataFrame) -> DataFrame:
     )
 
 
-def with_shares(profile: DataFrame) -> DataFrame:
+def with_shares(profile: DataFrame, rows_per_bucket: int = ranking.ROWS_PER_BUCKET) -> DataFrame:
     """The profile with shares of revenue and units and the running revenue share.
 
     ``profile`` should be materialized, or computed deterministically from
@@ -71,7 +71,7 @@ def with_shares(profile: DataFrame) -> DataFrame:
     one-row grand totals are broadcast to every item.
     """
     withtotals = profile.crossJoin(F.broadcast(grand_totals(profile)))
-    running = ranking.running_total_from_top(withtotals, "revenue", "_running")
+    running = ranking.running_total_from_top(withtotals, "revenue", "_running", rows_per_bucket)
     return running.select(
         "*",
         measures.ratio("revenue", "_S").alias("proportion_of_sales"),
@@ -137,7 +137,11 @@ def classify(shares: DataFrame, variation: DataFrame, abc=DEFAULT_ABC, xyz=DEFAU
 
 
 def classified_items(
-    rows: DataFrame, abc=DEFAULT_ABC, xyz=DEFAULT_XYZ, monthly_variation: bool = False
+    rows: DataFrame,
+    abc=DEFAULT_ABC,
+    xyz=DEFAULT_XYZ,
+    monthly_variation: bool = False,
+    rows_per_bucket: int = ranking.ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Every item with shares, ``var_coef`` and classes, plus exact helper columns.
 
@@ -151,9 +155,10 @@ def classified_items(
         months = materialize(
             rows.groupBy("item_id", "year", "month").agg(*[F.sum(m).alias(m) for m in measures.MEASURES])
         )
-        return classify(with_shares(item_profile(months)), calendar_month_variation(months), abc, xyz)
+        shares = with_shares(item_profile(months), rows_per_bucket)
+        return classify(shares, calendar_month_variation(months), abc, xyz)
     profile = materialize(item_profile(rows))
-    shares = with_shares(profile)
+    shares = with_shares(profile, rows_per_bucket)
     # Month-of-year variation comes from the same per-item rows: no join needed.
     pooled = F.when(F.col("dated"), measures.variation_from_moments("periods", "units_sum", "units_sq"))
     return (
