@@ -50,3 +50,30 @@ def test_seasonal_profiles_share_one_total(spark):
         for c in ("day_of_week", "day_of_month", "week_of_year", "month_of_year")
     ]
     assert max(totals) == pytest.approx(min(totals), rel=1e-12)
+
+
+def test_category_profiles_share_one_total(spark):
+    root = sf_dir("0.01")
+    totals = [
+        sum(r.sales for r in getattr(ft, f"category_seasonal_{c}")(spark, root).collect())
+        for c in ("day_of_week", "day_of_month", "week_of_year", "month_of_year")
+    ]
+    assert max(totals) == pytest.approx(min(totals), rel=1e-12)
+
+
+def test_backfill_day_equals_the_daily_report(spark):
+    root = sf_dir("0.01")
+    day = ft.HISTORY_REPORT_DATE
+    backfill = {
+        r.item_category_id: (r.sales, r.items_sold)
+        for r in ft.daily_category_backfill(spark, root).filter(f"record_date = DATE'{day}'").collect()
+    }
+    report = {r.item_category_id: (r.sales, r.items_sold) for r in ft.daily_by_category(spark, root).collect()}
+    assert backfill == report
+
+
+def test_timeline_total_equals_matrix_total(spark):
+    root = sf_dir("0.01")
+    timeline = sum(r.sales for r in ft.timeline_daily(spark, root).collect() if r.sales is not None)
+    matrix = sum(r.total_sales for r in ft.abc_xyz_matrix(spark, root).collect())
+    assert timeline == pytest.approx(matrix, rel=1e-12)
