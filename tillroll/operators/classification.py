@@ -56,21 +56,26 @@ def item_profile(rows: DataFrame) -> DataFrame:
     )
 
 
-def grand_totals(profile: DataFrame) -> DataFrame:
-    """One row: exact total revenue ``_S`` and total units ``_U``."""
-    return profile.agg(
-        F.sum("revenue").alias("_S"), F.sum(F.col("items_sold").cast("decimal(38,0)")).alias("_U")
-    )
+def grand_totals(profile: DataFrame) -> tuple:
+    """Exact total revenue and total units of the (materialized) profile."""
+    row = profile.agg(F.sum("revenue"), F.sum(F.col("items_sold").cast("decimal(38,0)"))).first()
+    return row[0], row[1]
 
 
 def with_shares(profile: DataFrame, rows_per_bucket: int = ranking.ROWS_PER_BUCKET) -> DataFrame:
     """The profile with shares of revenue and units and the running revenue share.
 
     ``profile`` should be materialized, or computed deterministically from
-    materialized rows, since the running share reads it more than once. The
-    one-row grand totals are broadcast to every item.
+    materialized rows, since the running share and the grand totals read it
+    more than once. The two grand totals are read once and added as
+    literals.
     """
-    withtotals = profile.crossJoin(F.broadcast(grand_totals(profile)))
+    total_revenue, total_units = grand_totals(profile)
+    withtotals = profile.select(
+        "*",
+        F.lit(total_revenue).cast("decimal(38,2)").alias("_S"),
+        F.lit(total_units).cast("decimal(38,0)").alias("_U"),
+    )
     running = ranking.running_total_from_top(withtotals, "revenue", "_running", rows_per_bucket)
     return running.select(
         "*",
@@ -94,25 +99,24 @@ def calendar_month_variation(rows: DataFrame) -> DataFrame:
 
     The months run from the earliest to the latest valid date of all facts; a
     month without units adds nothing to the sums, so only the count of
-    months, a one-row aggregate broadcast to every item, needs them.
+    months needs them. The per-item-and-month units are written once; the
+    month span is read from them and used as a literal.
     """
-    per_month = (
+    per_month = materialize(
         rows.filter(F.col("year").isNotNull())
         .groupBy("item_id", "year", "month")
         .agg(F.sum("units").alias("units"))
     )
-    span = per_month.agg(
-        (F.max(F.col("year") * 12 + F.col("month")) - F.min(F.col("year") * 12 + F.col("month")) + 1).alias(
-            "_periods"
-        )
-    )
+    month_index = F.col("year") * 12 + F.col("month")
+    first, last = per_month.agg(F.min(month_index), F.max(month_index)).first()
+    periods = F.lit(None if first is None else last - first + 1).cast("bigint")
     per_item = per_month.groupBy("item_id").agg(
         F.sum(_units()).alias("units_sum"), F.sum(_units() * _units()).alias("units_sq")
     )
-    return per_item.crossJoin(F.broadcast(span)).select(
+    return per_item.select(
         "item_id",
         measures.variation_from_moments(
-            "_periods", F.coalesce("units_sum", F.lit(0)), F.coalesce("units_sq", F.lit(0))
+            periods, F.coalesce("units_sum", F.lit(0)), F.coalesce("units_sq", F.lit(0))
         ).alias("var_coef"),
     )
 

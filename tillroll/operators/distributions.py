@@ -38,38 +38,45 @@ def trim_upper_quantile(df: DataFrame, column: str, q: float = 0.95) -> DataFram
 def trim_upper_quantile_approx(
     df: DataFrame, column: str, q: float = 0.95, accuracy: int = APPROX_ACCURACY
 ) -> DataFrame:
-    """Rows at or below an approximate ``q`` quantile of ``column``; one lazy pass."""
-    threshold = df.agg(F.percentile_approx(column, q, accuracy).alias("_t"))
-    return df.crossJoin(F.broadcast(threshold)).filter(F.col(column) <= F.col("_t")).drop("_t")
+    """Rows at or below an approximate ``q`` quantile of ``column``.
+
+    The quantile sketch has bounded memory whatever the number of rows; the
+    input is written once so the threshold and the filter see the same rows.
+    """
+    frozen = materialize(df)
+    t = frozen.agg(F.percentile_approx(column, q, accuracy)).first()[0]
+    if t is None:
+        return frozen.filter(F.lit(False))
+    return frozen.filter(F.col(column) <= F.lit(t))
 
 
 def histogram(df: DataFrame, column: str, width: float) -> DataFrame:
     """Fixed-width bins from the minimum; the last bin also holds its upper edge.
 
     ``k = max(1, ceil((max - min) / width))`` bins, empty ones included with a
-    count of 0. The one-row range is broadcast; bin counts are partially
-    aggregated before their shuffle.
+    count of 0. The input is written once; its range is read as two numbers,
+    and bin counts are partially aggregated before their shuffle.
     """
     w = float(width)
-    values = df.select(F.col(column).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
-    stats = values.agg(F.min("_x").alias("_m"), F.max("_x").alias("_top")).select(
-        "_m", F.greatest(F.lit(1), F.ceil((F.col("_top") - F.col("_m")) / w)).cast("int").alias("_k")
-    )
+    spark = df.sparkSession
+    values = materialize(df.select(F.col(column).cast("double").alias("_x")).filter(F.col("_x").isNotNull()))
+    low, high = values.agg(F.min("_x"), F.max("_x")).first()
+    schema = "bin int, bin_start double, bin_end double, count bigint"
+    if low is None:
+        return spark.createDataFrame([], schema)
+    k = max(1, math.ceil((high - low) / w))
     counts = (
-        values.crossJoin(F.broadcast(stats))
-        .select(F.least(F.floor((F.col("_x") - F.col("_m")) / w).cast("int"), F.col("_k") - 1).alias("bin"))
+        values.select(F.least(F.floor((F.col("_x") - F.lit(low)) / w).cast("int"), F.lit(k - 1)).alias("bin"))
         .groupBy("bin")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    bins = stats.filter(F.col("_m").isNotNull()).select(
-        "_m", F.explode(F.sequence(F.lit(0), F.col("_k") - 1)).alias("bin")
-    )
+    bins = spark.range(k).select(F.col("id").cast("int").alias("bin"))
     return (
         bins.join(counts, "bin", "left")
         .select(
             "bin",
-            (F.col("_m") + F.col("bin") * w).alias("bin_start"),
-            (F.col("_m") + F.col("bin") * w + w).alias("bin_end"),
+            (F.lit(low) + F.col("bin") * w).alias("bin_start"),
+            (F.lit(low) + F.col("bin") * w + w).alias("bin_end"),
             F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
         )
         .orderBy("bin")

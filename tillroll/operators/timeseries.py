@@ -7,7 +7,7 @@ months and calendar cycles are computed from at most one row per day.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures
@@ -82,27 +82,27 @@ def timeline_monthly(rows: DataFrame) -> DataFrame:
     )
 
 
-def complete_years_cutoff(daily: DataFrame) -> DataFrame:
-    """One row, ``_cutoff``: profiles use years before it.
+def complete_years(daily: DataFrame) -> DataFrame:
+    """The dated days of ``daily`` (one row per day) that fall in complete years.
 
-    It is the last year among valid dates, unless that year reaches
-    31 December, in which case every year counts.
+    A year counts when it is before the last year among valid dates, or when
+    that last year reaches 31 December. The last date is a window maximum
+    over the per-day table, whose size is bounded by the calendar (one row
+    per day), not by the number of sales.
     """
-    last = F.max("record_date")
-    return daily.filter(F.col("record_date").isNotNull()).agg(
-        F.when((F.month(last) == 12) & (F.dayofmonth(last) == 31), F.year(last) + 1)
-        .otherwise(F.year(last))
-        .alias("_cutoff")
+    dated = daily.filter(F.col("record_date").isNotNull()).select(
+        "record_date", F.max("record_date").over(Window.partitionBy()).alias("_last")
     )
+    last = F.col("_last")
+    cutoff = F.when((F.month(last) == 12) & (F.dayofmonth(last) == 31), F.year(last) + 1).otherwise(F.year(last))
+    return dated.filter(F.year("record_date") < cutoff).select("record_date")
 
 
-def _before(daily: DataFrame, before_year: int | None, reference: DataFrame) -> DataFrame:
-    dated = daily.filter(F.col("record_date").isNotNull())
+def _before(per_day: DataFrame, before_year: int | None, daily: DataFrame) -> DataFrame:
+    dated = per_day.filter(F.col("record_date").isNotNull())
     if before_year is not None:
         return dated.filter(F.year("record_date") < before_year)
-    return dated.crossJoin(F.broadcast(complete_years_cutoff(reference))).filter(
-        F.year("record_date") < F.col("_cutoff")
-    )
+    return dated.join(complete_years(daily), "record_date", "left_semi")
 
 
 def seasonal_profile(rows: DataFrame, cycle: str, before_year: int | None = None) -> DataFrame:
@@ -149,15 +149,13 @@ def category_seasonal_profile(
 ) -> DataFrame:
     """Revenue per cycle position and category, for the given categories.
 
-    The cutoff year comes from all dated facts, not only these categories;
-    it is taken from the same per-day-and-item aggregate as the profile, so
-    the facts are scanned and shuffled once.
+    The cutoff year comes from all dated facts, not only these categories.
     """
     per_item = dated_item_revenue(rows)
     per_day = category_daily_revenue(per_item, known_items, categories)
     position = CYCLES[cycle](F.col("record_date"))
     return (
-        _before(per_day, before_year, per_item)
+        _before(per_day, before_year, daily_revenue(rows))
         .groupBy(position.alias(cycle), "item_category_id")
         .agg(F.sum("revenue").alias("revenue"))
         .orderBy(cycle, "item_category_id")
