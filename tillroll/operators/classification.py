@@ -57,9 +57,11 @@ def item_profile(rows: DataFrame) -> DataFrame:
 
 
 def grand_totals(profile: DataFrame) -> tuple:
-    """Exact total revenue and total units of the (materialized) profile."""
-    row = profile.agg(F.sum("revenue"), F.sum(F.col("items_sold").cast("decimal(38,0)"))).first()
-    return row[0], row[1]
+    """Exact total revenue, total units and the number of items with revenue."""
+    row = profile.agg(
+        F.sum("revenue"), F.sum(F.col("items_sold").cast("decimal(38,0)")), F.count("revenue")
+    ).first()
+    return row[0], row[1], row[2]
 
 
 def with_shares(profile: DataFrame, rows_per_bucket: int = ranking.ROWS_PER_BUCKET) -> DataFrame:
@@ -70,13 +72,13 @@ def with_shares(profile: DataFrame, rows_per_bucket: int = ranking.ROWS_PER_BUCK
     more than once. The two grand totals are read once and added as
     literals.
     """
-    total_revenue, total_units = grand_totals(profile)
+    total_revenue, total_units, with_revenue = grand_totals(profile)
     withtotals = profile.select(
         "*",
         F.lit(total_revenue).cast("decimal(38,2)").alias("_S"),
         F.lit(total_units).cast("decimal(38,0)").alias("_U"),
     )
-    running = ranking.running_total_from_top(withtotals, "revenue", "_running", rows_per_bucket)
+    running = ranking.running_total_from_top(withtotals, "revenue", "_running", rows_per_bucket, with_revenue)
     return running.select(
         "*",
         measures.ratio("revenue", "_S").alias("proportion_of_sales"),

@@ -61,15 +61,18 @@ def running_total_from_top(
     value: str,
     out: str,
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Adds ``out``: the sum of ``value`` over every row whose value is at least this one's.
 
     Rows with equal values share one result that includes all of them, as a
     ``RANGE`` frame ordered by ``value`` descending would give. Rows with a
-    NULL value get NULL. ``df`` should be materialized.
+    NULL value get NULL. ``df`` should be materialized. ``n_rows``, the
+    number of non-NULL values, is counted when not given.
     """
     non_null = df.filter(F.col(value).isNotNull())
-    n_rows = non_null.count()
+    if n_rows is None:
+        n_rows = non_null.count()
     ties = non_null.groupBy(value).agg(F.sum(value).alias("_tie_total"))
     cuts = frozen_cuts(non_null.select(F.col(value).cast("double").alias("_v")), "_v", n_rows, rows_per_bucket)
     bucketed = ties.withColumn("_bucket", bucket_of(F.col(value).cast("double"), cuts))
