@@ -31,13 +31,20 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 def shared_root(spark: SparkSession) -> str:
     """The session's shared folder for job output.
 
-    ``spark.checkpoint.dir`` when the cluster names one; otherwise a folder
-    under the session's warehouse directory, which is where Spark itself puts
-    managed tables.
+    ``spark.checkpoint.dir`` when the cluster names one, or the checkpoint
+    folder already set on the session's context; otherwise a folder under the
+    session's warehouse directory, which is where Spark itself puts managed
+    tables.
     """
     root = _conf(spark, _CHECKPOINT_KEY)
     if root:
         return root.rstrip("/")
+    try:
+        set_in_context = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        set_in_context = None
+    if set_in_context:
+        return set_in_context.rstrip("/")
     warehouse = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
     return warehouse.rstrip("/") + "/_tillroll"
 
