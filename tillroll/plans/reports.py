@@ -9,6 +9,7 @@ headed CSV folder, replacing the previous run's. They return a manifest,
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,13 +36,26 @@ def _manifest(spark: SparkSession, written: dict[str, tuple[str, DataFrame]]) ->
     return manifest
 
 
+# Reports written at the same time; each is a small job over shared
+# intermediates, so several together keep the cluster busy.
+CONCURRENT_WRITES = 4
+
+
 def _write_all(spark: SparkSession, reports: dict[str, DataFrame], out_dir: str, large: set[str]) -> DataFrame:
-    written = {}
-    for name, df in reports.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        text.write_delimited(df, path, ",", single_file=name not in large)
-        written[name] = (path, df)
-    return _manifest(spark, written)
+    """Write every report (a few at a time) and return the read-back manifest.
+
+    Any failed write raises once the others have finished.
+    """
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in reports}
+
+    def write(name: str) -> None:
+        text.write_delimited(reports[name], paths[name], ",", single_file=name not in large)
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        futures = [pool.submit(write, name) for name in reports]
+    for future in futures:
+        future.result()
+    return _manifest(spark, {name: (paths[name], df) for name, df in reports.items()})
 
 
 def _on_days(df: DataFrame, days: list[dt.date]) -> DataFrame:
