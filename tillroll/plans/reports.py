@@ -87,8 +87,14 @@ def run_daily_report(
     """
     sales_path = f"{warehouse_root.rstrip('/')}/sales"
     drops_target = f"{warehouse_root.rstrip('/')}/drops"
-    warehouse.load_sales_history(history, sales_path)
-    streams.run_ingest(spark, drop_landing, drops_target, file_glob=drop_glob)
+    # The history reload and the drop ingest are independent; run them together.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        steps = [
+            pool.submit(warehouse.load_sales_history, history, sales_path),
+            pool.submit(streams.run_ingest, spark, drop_landing, drops_target, drop_glob),
+        ]
+    for step in steps:
+        step.result()
     days = [report_date - dt.timedelta(days=1), report_date]
     history_rows = _on_days(warehouse.read_sales_table(spark, sales_path), days)
     drop_rows = _on_days(streams.drop_facts(spark, drops_target), days).drop("file_name")
