@@ -190,3 +190,19 @@ def test_cumulative_rerun_replaces_reports(spark, scratch_dir):
     second = sorted(reports.run_cumulative_report(spark, rows, ft.known_items(spark, root), out).collect())
     assert first == second and len(first) == 22
     assert sorted(os.listdir(out)) == sorted(r.report for r in first)
+
+
+def test_sales_files_read_back_as_raw_rows(spark, scratch_dir):
+    from tillroll.operators import facts
+
+    root = sf_dir("0.001")
+    raw = ft.tables.shop_sales(spark, root)
+    path = os.path.join(scratch_dir, "monthly")
+    text.write_delimited(raw.select(*text.SALES_FILE_COLUMNS), path, ",")
+    back = text.read_sales_files(spark, path)
+    assert back.columns == raw.columns
+    cols = [c for c in facts.normalize_sales(raw).columns]
+    expected = sorted(facts.normalize_sales(raw).collect(), key=str)
+    got = sorted(facts.normalize_sales(back).select(*cols).collect(), key=str)
+    assert got == expected
+    assert back.filter("source_file IS NULL").count() == 0

@@ -114,3 +114,32 @@ def write_report_csv(df: DataFrame, path: str, single_file: bool = True) -> None
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a report written by ``write_report_csv`` back with its schema."""
     return read_delimited(spark, path, schema, ",", multi_line=True)
+
+
+# Columns of the monthly sales files, all read as text.
+SALES_FILE_COLUMNS = ["record_date", "date_block_num", "shop_id", "item_id", "item_price", "item_count_day"]
+
+
+def read_sales_files(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly sales files (headed comma text) as raw sales rows.
+
+    Every field is read as text and typed like the raw sales table: ids and
+    the block number when they are plain integers, the price as a 32-bit
+    float, the units and the date left as typed. ``source_file`` is the name
+    of the file each row came from. Header lines are skipped per file.
+    """
+    from tillroll.functions import parsing
+
+    as_text = T.StructType([T.StructField(c, T.StringType()) for c in SALES_FILE_COLUMNS])
+    rows = read_delimited(spark, path, as_text, ",").select("*", F.col("_metadata.file_name").alias("_file"))
+    price = F.trim("item_price")
+    return rows.select(
+        "record_date",
+        parsing.parse_plain_int("date_block_num", "int").alias("date_block_num"),
+        parsing.parse_plain_int("shop_id", "bigint").alias("shop_id"),
+        parsing.parse_plain_int("item_id", "bigint").alias("item_id"),
+        F.when(price.rlike(parsing.NUMBER_PATTERN), price.try_cast("float")).alias("item_price"),
+        "item_count_day",
+        F.col("_file").alias("source_file"),
+        F.lit(None).cast("timestamp").alias("loaded_at"),
+    )
