@@ -137,7 +137,7 @@ def check_sales_rows(
     ids = catalog_items.select(F.col("item_id").alias("_known_id")).dropDuplicates()
     d = parsing.parse_day_month_year("record_date")
     units = parsing.parse_units("item_count_day")
-    price = parsing.price_to_cents("item_price")
+    price = parsing.float_price_cents("item_price")
     expected_block = (F.year(d) - first_year) * 12 + F.month(d) - 1
     checks = {
         "bad_date": d.isNull(),
