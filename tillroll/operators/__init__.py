@@ -1,0 +1 @@
+"""Operators: fact rows and checks, classification, daily reports, prices, timelines, distributions."""

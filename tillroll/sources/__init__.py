@@ -1,0 +1 @@
+"""Sources and sinks: schemas, table scans, delimited text, drop-line parsing and storage folders."""

@@ -1,0 +1 @@
+"""Streaming: ingestion of daily drop files and running daily totals."""
