@@ -96,3 +96,43 @@ def test_density_skips_single_value_groups(spark):
     xs = [r.x for r in rows]
     area = np.trapezoid([r.density for r in rows], xs)
     assert area == pytest.approx(1.0, abs=0.01)
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=25, deadline=None)
+@given(
+    st.lists(st.one_of(st.integers(-50, 200), st.none()), min_size=1, max_size=60),
+    st.integers(1, 20),
+)
+def test_running_total_equals_brute_force(spark, revenues, rows_per_bucket):
+    # Generated revenues with many ties, negatives and NULLs.
+    rows = [(i, v) for i, v in enumerate(revenues)]
+    df = spark.createDataFrame(rows, "item_id int, revenue int").selectExpr(
+        "item_id", "cast(revenue as decimal(20,2)) as revenue"
+    )
+    got = {r.item_id: r.run for r in ranking.running_total_from_top(df, "revenue", "run", rows_per_bucket).collect()}
+    for i, v in rows:
+        expected = None if v is None else sum(w for w in revenues if w is not None and w >= v)
+        assert (got[i] is None and expected is None) or got[i] == expected
+
+
+@settings(max_examples=25, deadline=None)
+@given(
+    st.lists(st.floats(-1e6, 1e6, allow_nan=False), min_size=1, max_size=80),
+    st.integers(1, 30),
+)
+def test_exact_quantiles_equal_brute_force(spark, values, rows_per_bucket):
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    qs = [0.0, 0.25, 0.5, 0.95, 1.0]
+    n, got = ranking.exact_quantiles(df, "v", qs, rows_per_bucket=rows_per_bucket)
+    assert n == len(values)
+    ordered = sorted(values)
+    for q in qs:
+        p = q * (n - 1)
+        lo = int(p)
+        hi = min(lo + 1, n - 1)
+        expected = ordered[lo] if p == lo else ordered[lo] + (p - lo) * (ordered[hi] - ordered[lo])
+        assert got[q] == pytest.approx(expected, rel=1e-12, abs=1e-9)
