@@ -206,3 +206,26 @@ def test_sales_files_read_back_as_raw_rows(spark, scratch_dir):
     got = sorted(facts.normalize_sales(back).select(*cols).collect(), key=str)
     assert got == expected
     assert back.filter("source_file IS NULL").count() == 0
+
+
+def test_category_totals_follow_late_lines_across_batches(spark, scratch_dir):
+    # Made-up items, categories and drop deliveries arriving over two runs.
+    items = spark.createDataFrame(
+        [("Cable", 10, 1, "Hardware"), ("Mug", 11, 2, "Gifts, games"), ("Lamp", 12, 1, "Hardware")],
+        "item_name string, item_id bigint, item_category_id bigint, item_category_name string",
+    )
+    t = dt.datetime
+    first = _drop("in/a.csv", t(2023, 11, 2, 1), ["01.11.2023,34,1,10,5.0,2", "01.11.2023,34,1,11,2.5,4"])
+    late = _drop("in/b.csv", t(2023, 11, 9, 1), ["01.11.2023,34,2,12,1.0,3", "30.10.2023,33,2,99,9.0,1"])
+    again = _drop("in/a.csv", t(2023, 11, 10, 1), ["01.11.2023,34,1,10,5.0,2", "01.11.2023,34,1,11,2.5,4"])
+    landing, target = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "target")
+    _lines(spark, first).coalesce(1).write.mode("append").parquet(landing)
+    streams.run_ingest(spark, landing, target, known_items=items, max_files_per_trigger=1)
+    for rows in (late, again):
+        _lines(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+    streams.run_ingest(spark, landing, target, known_items=items, max_files_per_trigger=1)
+    got = {
+        (str(r.record_date), r.item_category_id): (r.sales, r.items_sold)
+        for r in streams.category_daily_totals(spark, target).collect()
+    }
+    assert got == {("2023-11-01", 1): (13.0, 5), ("2023-11-01", 2): (10.0, 4)}
