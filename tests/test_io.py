@@ -71,7 +71,8 @@ def _drop(name, when, lines):
     return [(name, when, i + 1, line) for i, line in enumerate([header] + lines)]
 
 
-def test_stream_restarts_without_loss_or_repeats(spark, scratch_dir):
+@pytest.mark.parametrize("compact_every", [1, 2, 100])
+def test_stream_restarts_without_loss_or_repeats(spark, scratch_dir, compact_every):
     # Made-up drop deliveries, landed as separate files over two runs.
     t = dt.datetime
     first = _drop("in/a.csv", t(2023, 11, 2, 1), ["01.11.2023,34,1,10,5.0,2", "01.11.2023,34,1,11,bad,1"])
@@ -82,12 +83,13 @@ def test_stream_restarts_without_loss_or_repeats(spark, scratch_dir):
     target = os.path.join(scratch_dir, "target")
     for i, rows in enumerate([first, second]):
         _lines(spark, rows).coalesce(1).write.mode("append").parquet(landing)
-    streams.run_ingest(spark, landing, target, max_files_per_trigger=1)
+    run = dict(max_files_per_trigger=1, compact_every=compact_every)
+    streams.run_ingest(spark, landing, target, **run)
     after_first_run = streams.drop_facts(spark, target).count()
     for rows in [again, late]:
         _lines(spark, rows).coalesce(1).write.mode("append").parquet(landing)
-    streams.run_ingest(spark, landing, target, max_files_per_trigger=1)
-    streams.run_ingest(spark, landing, target, max_files_per_trigger=1)
+    streams.run_ingest(spark, landing, target, **run)
+    streams.run_ingest(spark, landing, target, **run)
     got = sorted(
         (r.file_name, str(r.record_date), r.item_id, r.item_count_day) for r in streams.drop_facts(spark, target).collect()
     )
@@ -108,7 +110,7 @@ def test_stream_restarts_without_loss_or_repeats(spark, scratch_dir):
 def test_replayed_batch_is_not_added_twice(spark, scratch_dir):
     # A made-up batch handed to the sink twice with the same id, as after a restart.
     batch = _lines(spark, _drop("in/x.csv", dt.datetime(2023, 11, 2), ["01.11.2023,34,1,10,5.0,2"]))
-    sink = streams.DropIngest(scratch_dir)
+    sink = streams.DropIngest(scratch_dir, compact_every=1)
     sink(batch, 0)
     sink(batch, 0)
     assert streams.drop_facts(spark, scratch_dir).count() == 1
