@@ -140,6 +140,36 @@ def _differ() -> Column:
     return total
 
 
+def connect(
+    members: DataFrame, sets: DataFrame, percent: int, rounds: int = 3, links: DataFrame | None = None
+) -> DataFrame:
+    """(id, component) of all ids that confirmed links connect.
+
+    ``members`` (key, id, n_shingles, signature) lists ids under the keys that
+    may join them; ``sets`` (id, shingles) holds their full sets. ``links``
+    (a, b) are known from before.
+    """
+    known = components(links) if links is not None else None
+    for turn in range(rounds):
+        # An id picked by a hash meets the others of its key.
+        apart = _apart(members.select("key", "id", F.col("n_shingles").alias("n")), known)
+        order = F.xxhash64(F.lit(turn), "id")
+        picked = apart.groupBy("key").agg(F.min_by(F.struct("id", "n", "component"), order).alias("picked"))
+        pairs = apart.join(picked, "key").where("component != picked.component")
+        pairs = pairs.where(_alike(F.col("n"), F.col("picked.n"), percent))
+        pairs = pairs.select(F.greatest("id", "picked.id").alias("a"), F.least("id", "picked.id").alias("b"))
+        found = _confirmed(pairs.distinct(), sets, percent)
+        links = materialize(found if links is None else links.union(found))
+        known = materialize(components(links))
+
+    rest = materialize(_apart(members, known))
+    close = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component"))
+    close &= _alike(F.col("a.n_shingles"), F.col("b.n_shingles"), percent)
+    close &= _differ() <= CHUNKS * PLACES // 2
+    pairs = rest.alias("a").join(rest.alias("b"), close).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+    return components(links.union(_confirmed(pairs.distinct(), sets, percent)))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, rounds: int = 3) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each row of ``docs`` (doc_id, text).
 
@@ -166,26 +196,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, rounds
     members = materialize(heads.join(shared, "key", "left_semi"))
     sets = materialize(_sets(docs, members.select("id").distinct(), shingle))
 
-    known = None
-    for turn in range(rounds):
-        # A document picked by a hash of its id meets the others of its key.
-        apart = _apart(members.select("key", "id", F.col("n_shingles").alias("n")), known)
-        order = F.xxhash64(F.lit(turn), "id")
-        picked = apart.groupBy("key").agg(F.min_by(F.struct("id", "n", "component"), order).alias("picked"))
-        pairs = apart.join(picked, "key").where("component != picked.component")
-        pairs = pairs.where(_alike(F.col("n"), F.col("picked.n"), percent))
-        pairs = pairs.select(F.greatest("id", "picked.id").alias("a"), F.least("id", "picked.id").alias("b"))
-        links = links.union(_confirmed(pairs.distinct(), sets, percent))
-        links = materialize(links)
-        known = materialize(components(links).select("id", "component"))
-
-    rest = materialize(_apart(members, known))
-    close = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component"))
-    close &= _alike(F.col("a.n_shingles"), F.col("b.n_shingles"), percent)
-    close &= _differ() <= CHUNKS * PLACES // 2
-    pairs = rest.alias("a").join(rest.alias("b"), close).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-    links = links.union(_confirmed(pairs.distinct(), sets, percent))
-    known = components(links).select(F.col("id").alias("doc_id"), "component")
+    known = connect(members, sets, percent, rounds, links).withColumnRenamed("id", "doc_id")
     out = profiles.select("doc_id", "n_shingles").join(known, "doc_id", "left")
     component = F.coalesce("component", "doc_id")
     kept = F.coalesce(F.col("doc_id") == component, F.lit(True))

@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import lines, near_duplicates, packing, quality, tables, token_files, tokens
+from tillroll.llm import (
+    decontamination,
+    licences,
+    lines,
+    near_duplicates,
+    packing,
+    page_text,
+    passages,
+    quality,
+    tables,
+    token_files,
+    tokens,
+)
 from tillroll.sources.storage import fresh_dir
 
 #: Follows each document's tokens.
@@ -45,3 +57,24 @@ def write_token_files(spark: SparkSession, root: str) -> DataFrame:
     token_files.write_token_files(tables.documents(spark, root), folder, tokens.tokenizer_file(), END_ID)
     read = token_files.read_token_files(spark, folder)
     return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def find_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items found in documents, also with up to a fifth of their words edited."""
+    return decontamination.find_leaks(tables.documents(spark, root), tables.benchmark(spark, root))
+
+
+def find_shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Paragraphs that several documents share, and which of them to remove."""
+    return passages.shared_passages(tables.documents(spark, root))
+
+
+def extract_page_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    text = page_text.main_text(tables.pages(spark, root))
+    return text.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def find_licences(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licences.find_licences(tables.documents(spark, root))
