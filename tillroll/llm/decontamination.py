@@ -13,12 +13,12 @@ item with k edits is cut into k + 1 runs, one of them is whole.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import words
@@ -229,10 +229,13 @@ def without_leaks(
 ) -> DataFrame:
     """The rows of ``docs`` in whose text no benchmark item is found; see ``find_leaks``."""
     for index in _indexes(items, most_edits, recall, min_words, most_chars):
+        docs = docs.where(_holds_none(index)("text"))
+    return docs
 
-        @F.pandas_udf("boolean")
-        def clean(texts: pd.Series, index: ItemIndex = index) -> pd.Series:
-            return texts.map(lambda t: not index.find(t)).astype(bool)
 
-        docs = docs.where(clean("text"))
-    return docs
+def _holds_none(index: ItemIndex) -> Callable[[str], Column]:
+    @F.pandas_udf("boolean")
+    def clean(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: not index.find(t)).astype(bool)
+
+    return clean
