@@ -42,7 +42,7 @@ class ChunkEncoder:
     are forgotten and learnt anew. It doesn't change any result.
     """
 
-    def __init__(self, path: str, most_chunks: int = 3_000_000):
+    def __init__(self, path: str, most_chunks: int = 1_500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -125,7 +125,7 @@ class ChunkEncoder:
         return flat, np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int64)
 
 
-def in_slices(texts: pa.Array, most_bytes: int = 24_000_000):
+def in_slices(texts: pa.Array, most_bytes: int = 10_000_000):
     """(first, last) row ranges of about ``most_bytes`` of text each; a longer text is alone."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
     first = 0
