@@ -27,6 +27,8 @@ from tillroll.llm.components import components
 from tillroll.sources.storage import materialize
 
 CHUNKS, PLACES = 8, 6
+#: Sets that share 80 % differ in 10 of the 48 places on average, and in more than 20 once in 10,000 times.
+MOST_DIFFERENCES = 20
 
 _PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, signature array<long>, keys array<long>"
 _SEEDS = words.mix(np.arange(1, CHUNKS * PLACES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
@@ -46,6 +48,13 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def packed(signature: np.ndarray) -> np.ndarray:
+    """Signatures as one number for each chunk, whose lowest bytes are its places."""
+    chunks = np.zeros((len(signature), CHUNKS, 8), np.uint8)
+    chunks[:, :, :PLACES] = signature.reshape(-1, CHUNKS, PLACES)
+    return chunks.view("<i8")[:, :, 0]
+
+
 def chunk_keys(signature: np.ndarray) -> np.ndarray:
     """The 48 keys of each signature: every chunk with each of its places left out."""
     chunks = signature.reshape(-1, CHUNKS, PLACES).astype(np.uint64)
@@ -71,12 +80,12 @@ def _profiles(docs: DataFrame, shingle: int) -> DataFrame:
                 sets = [words.shingles(hashes.of(t), shingle) for t in own["text"]]
                 full = np.flatnonzero([len(s) > 0 for s in sets])
                 named = np.zeros((len(sets), 2), np.int64)
-                signature, keys = np.zeros((len(sets), 6), np.int64), [None] * len(sets)
+                signature, keys = np.zeros((len(sets), CHUNKS), np.int64), [None] * len(sets)
                 if len(full):
                     for i in full:
                         named[i] = np.frombuffer(xxhash.xxh3_128_digest(sets[i].tobytes()), "<i8")
                     signed = signatures([sets[i] for i in full])
-                    signature[full] = np.ascontiguousarray(signed).view("<i8")
+                    signature[full] = packed(signed)
                     for i, k in zip(full, chunk_keys(signed).view(np.int64)):
                         keys[i] = k
                 yield pd.DataFrame(
@@ -115,59 +124,59 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return met.where(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
 
 
-def _apart(members: DataFrame, known: DataFrame | None) -> DataFrame:
-    """Members (key, id, ...) with their component, under keys that still hold two or more."""
-    if known is None:
-        return members.withColumn("component", F.col("id"))
-    named = members.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    split = named.groupBy("key").agg(F.min("component").alias("m"), F.max("component").alias("n")).where("m < n")
-    return named.join(split.select("key"), "key", "left_semi")
-
-
 def _alike(m: Column, n: Column, percent: int) -> Column:
     """Whether sets of m and n shingles can share ``percent`` of their union."""
     return 100 * F.least(m, n) >= percent * F.greatest(m, n)
 
 
-def _differ() -> Column:
-    """In how many of the 48 bytes the signatures a.signature and b.signature differ."""
-    total = F.lit(0)
-    for i in range(6):
+def _first_meeting(most_differences: int) -> Column:
+    """Whether signatures a and b are close, and meet under no key of an earlier chunk.
+
+    Similar signatures share many keys; this way a pair is formed under one chunk only.
+    """
+    first, total = F.lit(True), F.lit(0)
+    for i in range(CHUNKS):
         x = F.col("a.signature")[i].bitwiseXOR(F.col("b.signature")[i])
         for shift in (4, 2, 1):
             x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
-        total += F.bit_count(x.bitwiseAND(F.lit(0x0101010101010101)))
-    return total
+        differ = F.bit_count(x.bitwiseAND(F.lit(0x0101010101010101)))
+        first &= (F.col("a.chunk") <= i) | (differ > 1)
+        total += differ
+    return first & (total <= most_differences)
 
 
-def connect(
-    members: DataFrame, sets: DataFrame, percent: int, rounds: int = 3, links: DataFrame | None = None
-) -> DataFrame:
+def connect(members: DataFrame, signed: DataFrame, sets: DataFrame, percent: int, rounds: int = 3) -> DataFrame:
     """(id, component) of all ids that confirmed links connect.
 
-    ``members`` (key, id, n_shingles, signature) lists ids under the keys that
-    may join them; ``sets`` (id, shingles) holds their full sets. ``links``
-    (a, b) are known from before.
+    ``members`` (key, chunk, id, n_shingles) lists ids under the keys that may
+    join them, ``signed`` (id, signature) and ``sets`` (id, shingles) describe
+    them. Once all ids of a key are connected, the key is done with.
     """
-    known = components(links) if links is not None else None
-    for turn in range(rounds):
+    links = known = None
+    for turn in range(rounds + 1):
+        if known is None:
+            named = members.withColumn("component", F.col("id"))
+        else:
+            named = members.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
         # An id picked by a hash meets the others of its key.
-        apart = _apart(members.select("key", "id", F.col("n_shingles").alias("n")), known)
-        order = F.xxhash64(F.lit(turn), "id")
-        picked = apart.groupBy("key").agg(F.min_by(F.struct("id", "n", "component"), order).alias("picked"))
-        pairs = apart.join(picked, "key").where("component != picked.component")
-        pairs = pairs.where(_alike(F.col("n"), F.col("picked.n"), percent))
-        pairs = pairs.select(F.greatest("id", "picked.id").alias("a"), F.least("id", "picked.id").alias("b"))
+        picked = F.min_by(F.struct("id", "n_shingles", "component"), F.xxhash64(F.lit(turn), "id")).alias("picked")
+        split = named.groupBy("key").agg(F.min("component").alias("m"), F.max("component").alias("n"), picked)
+        apart = materialize(named.join(split.where("m < n").select("key", "picked"), "key"))
+        members = apart.select("key", "chunk", "id", "n_shingles")
+        if turn < rounds:
+            pairs = apart.where("component != picked.component")
+            pairs = pairs.where(_alike(F.col("n_shingles"), F.col("picked.n_shingles"), percent))
+            pairs = pairs.select(F.greatest("id", "picked.id").alias("a"), F.least("id", "picked.id").alias("b"))
+        else:
+            rest = apart.join(signed, "id").select("key", "chunk", "id", "n_shingles", "component", "signature")
+            close = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component"))
+            close &= _alike(F.col("a.n_shingles"), F.col("b.n_shingles"), percent)
+            pairs = rest.alias("a").join(rest.alias("b"), close & _first_meeting(MOST_DIFFERENCES))
+            pairs = pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
         found = _confirmed(pairs.distinct(), sets, percent)
         links = materialize(found if links is None else links.union(found))
-        known = materialize(components(links))
-
-    rest = materialize(_apart(members, known))
-    close = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component"))
-    close &= _alike(F.col("a.n_shingles"), F.col("b.n_shingles"), percent)
-    close &= _differ() <= CHUNKS * PLACES // 2
-    pairs = rest.alias("a").join(rest.alias("b"), close).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-    return components(links.union(_confirmed(pairs.distinct(), sets, percent)))
+        known = components(links)
+    return known
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, rounds: int = 3) -> DataFrame:
@@ -179,25 +188,25 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, rounds
     anything but ASCII white space, with A-Z as a-z. A document with fewer
     words has them all as its one run; a null or blank text has none and is
     linked with nothing. Rows with a null doc_id are linked with nothing and
-    kept. Of rows with equal doc_ids each gets the same component, that of all
-    their texts together. Other columns are ignored.
+    kept. Rows with equal doc_ids are each judged by their own text. Other
+    columns are ignored.
     """
     profiles = materialize(_profiles(docs, shingle))
     full = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
     # Equal sets are one class, which its smallest document stands for.
     head = F.min_by(F.struct(F.col("doc_id").alias("id"), "n_shingles", "signature", "keys"), "doc_id")
     classes = materialize(full.groupBy("set_a", "set_b").agg(head.alias("head")))
-    named = classes.select("set_a", "set_b", F.col("head.id").alias("b"))
-    copies = full.select("set_a", "set_b", F.col("doc_id").alias("a")).join(named, ["set_a", "set_b"])
-    links = copies.where("a != b").select("a", "b").distinct()
-
-    heads = classes.select("head.*").withColumn("key", F.explode("keys")).drop("keys")
-    shared = heads.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = materialize(heads.join(shared, "key", "left_semi"))
+    heads = classes.select("head.*")
+    keyed = heads.select("id", "n_shingles", F.posexplode("keys").alias("place", "key"))
+    keyed = keyed.select("key", F.floor(F.col("place") / PLACES).cast("int").alias("chunk"), "id", "n_shingles")
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    members = materialize(keyed.join(shared, "key", "left_semi"))
     sets = materialize(_sets(docs, members.select("id").distinct(), shingle))
+    known = connect(members, heads.select("id", "signature"), sets, percent, rounds)
 
-    known = connect(members, sets, percent, rounds, links).withColumnRenamed("id", "doc_id")
-    out = profiles.select("doc_id", "n_shingles").join(known, "doc_id", "left")
-    component = F.coalesce("component", "doc_id")
+    named = classes.select("set_a", "set_b", F.col("head.id").alias("id")).join(known, "id", "left")
+    named = named.select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
+    out = profiles.select("doc_id", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"], "left")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     kept = F.coalesce(F.col("doc_id") == component, F.lit(True))
     return out.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))

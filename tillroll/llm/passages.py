@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import words
-from tillroll.llm.near_duplicates import connect, signatures
+from tillroll.llm.near_duplicates import connect, packed, signatures
 from tillroll.sources.storage import fresh_dir
 
 _UNIT = "doc_id long, first_word int, n_words int, name long, n_shingles int, signature array<long>, bands array<long>"
@@ -89,7 +89,7 @@ def _units(docs: DataFrame, shingle: int, reach: int, least: int, rows: int, ban
                             "n_words": [len(line) for _, _, line in held],
                             "name": np.concatenate([name(s, np.zeros(1, np.int64)) for s in sets]).view(np.int64),
                             "n_shingles": [len(s) for s in sets],
-                            "signature": list(np.ascontiguousarray(signed).view("<i8")),
+                            "signature": list(packed(signed)),
                             "bands": list(_keys(chosen)),
                         }
                     )
@@ -153,7 +153,7 @@ def shared_passages(
     lines = units.where("bands IS NOT NULL")
     head = F.min_by(F.struct("doc_id", "first_word", "n_words", "n_shingles", "signature", "bands"), "doc_id")
     heads = lines.groupBy(F.col("name").alias("id")).agg(head.alias("head")).select("id", "head.*")
-    keyed = heads.select("id", "doc_id", "first_word", "n_words", "n_shingles", "signature", F.explode("bands").alias("key"))
+    keyed = heads.select("id", "doc_id", "first_word", "n_words", "n_shingles", F.posexplode("bands").alias("band", "key"))
     met = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     store = fresh_dir(spark, "colliding-lines")
     keyed.join(met, "key", "left_semi").write.parquet(store)
@@ -161,8 +161,8 @@ def shared_passages(
     store = fresh_dir(spark, "line-sets")
     wanted = members.select("doc_id", "first_word", "n_words", "id").distinct()
     _line_sets(docs, wanted, shingle).dropDuplicates(["id"]).write.parquet(store)
-    members = members.select("key", "id", "n_shingles", "signature")
-    known = connect(members, spark.read.parquet(store), percent)
+    members = members.select("key", F.lit(0).alias("chunk"), "id", "n_shingles")
+    known = connect(members, heads.select("id", "signature"), spark.read.parquet(store), percent)
 
     place = ["doc_id", "first_word", "n_words"]
     named = lines.select(*place, F.col("name").alias("id")).join(known, "id", "left")
