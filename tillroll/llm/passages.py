@@ -69,25 +69,35 @@ def _units(docs: DataFrame, shingle: int, reach: int, least: int, rows: int, ban
                 own, found, held = frame.iloc[begin : begin + 500], [], []
                 for doc, text in zip(own["doc_id"], own["text"]):
                     coded = hashes.of(text)
-                    if not len(coded):
-                        continue
-                    starts = cut_pieces(coded, reach)
-                    sizes = np.diff(np.append(starts, len(coded)))
-                    piece = pd.DataFrame({"first_word": starts, "n_words": sizes, "name": name(coded, starts)})
-                    found.append(piece[piece["n_words"] > reach].assign(doc_id=doc))
-                    held += [(doc, first, line) for first, line in _lines(text, coded, least)]
+                    if len(coded):
+                        found.append((doc, coded, cut_pieces(coded, reach)))
+                        held += [(doc, first, line) for first, line in _lines(text, coded, least)]
                 if found:
-                    yield pd.concat(found).assign(n_shingles=0, signature=None, bands=None).astype({"name": "int64"})
+                    every = np.concatenate([coded for _, coded, _ in found])
+                    begins = np.cumsum([0] + [len(coded) for _, coded, _ in found])
+                    counts = [len(starts) for _, _, starts in found]
+                    starts = np.concatenate([starts for _, _, starts in found])
+                    placed = starts + np.repeat(begins[:-1], counts)
+                    pieces = pd.DataFrame(
+                        {
+                            "doc_id": np.repeat([doc for doc, _, _ in found], counts),
+                            "first_word": starts,
+                            "n_words": np.diff(np.append(placed, len(every))),
+                            "name": name(every, placed).view(np.int64),
+                        }
+                    )
+                    yield pieces[pieces["n_words"] > reach].assign(n_shingles=0, signature=None, bands=None)
                 if held:
                     sets = [words.shingles(line, shingle) for _, _, line in held]
                     signed = signatures(sets)
+                    begins = np.cumsum([0] + [len(x) for x in sets])[:-1]
                     chosen = signed[:, : rows * bands].reshape(len(held), bands, rows).astype(np.uint64)
                     yield pd.DataFrame(
                         {
                             "doc_id": [doc for doc, _, _ in held],
                             "first_word": [first for _, first, _ in held],
                             "n_words": [len(line) for _, _, line in held],
-                            "name": np.concatenate([name(s, np.zeros(1, np.int64)) for s in sets]).view(np.int64),
+                            "name": name(np.concatenate(sets), begins).view(np.int64),
                             "n_shingles": [len(s) for s in sets],
                             "signature": list(packed(signed)),
                             "bands": list(_keys(chosen)),
