@@ -3,33 +3,3 @@
 All of them are built from ``pyspark.sql.functions`` so they stay inside
 whole-stage code generation; none is a Python UDF.
 """
-
-from tillroll.functions.parsing import (
-    parse_day_month_year,
-    parse_plain_int,
-    parse_price_text,
-    parse_units,
-    price_to_cents,
-    strip_trailing_cr,
-)
-from tillroll.functions.measures import (
-    exact_mean,
-    revenue,
-    ratio,
-    to_double,
-    variation_from_moments,
-)
-
-__all__ = [
-    "parse_day_month_year",
-    "parse_plain_int",
-    "parse_price_text",
-    "parse_units",
-    "price_to_cents",
-    "strip_trailing_cr",
-    "exact_mean",
-    "revenue",
-    "ratio",
-    "to_double",
-    "variation_from_moments",
-]

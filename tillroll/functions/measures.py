@@ -51,8 +51,8 @@ def variation_from_moments(n: Column | str, s1: Column | str, s2: Column | str)
 
 
 # Additive measures of a fact row. Money is in whole cents: ``revenue`` is a
-# bigint for rows whose price is under 2^31 cents (their product with any int
-# fits a bigint) and ``revenue_wide`` an exact decimal for the rest, so the
+# bigint for rows of less than 2^31 cents (billions of them fit a bigint sum)
+# and ``revenue_wide`` an exact decimal for the rest, so the
 # common case sums as plain integers.
 MEASURES = ["revenue", "revenue_wide", "units", "price_sum", "price_rows"]
 _SAFE_CENTS = 2**31
@@ -60,7 +60,9 @@ _SAFE_CENTS = 2**31
 
 def measure_columns(cents: Column, units: Column) -> list[Column]:
     """The measure columns of one row from its price in cents and its units."""
-    safe = F.abs(cents) < _SAFE_CENTS
+    # Prices below the bound can't overflow the product; products below it can't overflow a sum.
+    small = F.abs(cents) < _SAFE_CENTS
+    safe = F.when(small, F.abs(cents * units.cast("bigint")) < _SAFE_CENTS).otherwise(cents.isNull())
     return [
         F.when(safe, cents * units.cast("bigint")).alias("revenue"),
         F.when(~safe, cents.cast("decimal(20,0)") * units.cast("decimal(10,0)")).alias("revenue_wide"),

@@ -87,6 +87,12 @@ _SUMMARY_QS = (0.25, 0.5, 0.75)
 
 
 def _long(df: DataFrame, columns: list[str]) -> DataFrame:
+    """A row for each value, and one NULL for each column, so that empty input has its columns too."""
+    named = df.sparkSession.createDataFrame([(c, None) for c in columns], "column string, value double")
+    return named.unionByName(_values(df, columns))
+
+
+def _values(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])

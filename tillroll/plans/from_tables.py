@@ -320,12 +320,20 @@ def duplicate_sales_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_sales_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Checks every history row, stores failing rows in a quarantine table and returns them."""
-    checked = fx.check_sales_rows(tables.shop_sales(spark, root), tables.catalog_items(spark, root))
-    failing, _ = fx.split_checked(checked)
-    path = storage.fresh_dir(spark, "quarantine") + "/sales_rows"
-    failing.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Checks every history row; loads the passing ones and returns the quarantined others."""
+    return load_checked_sales(spark, root, storage.fresh_dir(spark, "checked-sales"))
+
+
+def load_checked_sales(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Stores passing history rows under ``folder``/sales and failing ones, returned, under /quarantine."""
+    checked = fx.check_sales_rows(tables.shop_sales(spark, root), tables.catalog_items(spark, root)).persist()
+    try:
+        failing, passing = fx.split_checked(checked)
+        failing.write.parquet(f"{folder}/quarantine")
+        warehouse.load_sales_history(passing, f"{folder}/sales")
+    finally:
+        checked.unpersist()
+    return spark.read.parquet(f"{folder}/quarantine")
 
 
 # ---- delimited text -----------------------------------------------------------------
@@ -338,7 +346,7 @@ def read_raw_sales(spark: SparkSession, root: str) -> DataFrame:
 def _round_trip(spark: SparkSession, df: DataFrame, schema, sep: str, purpose: str) -> DataFrame:
     path = storage.fresh_dir(spark, purpose)
     text.write_delimited(df, path, sep)
-    return text.read_delimited(spark, path, schema, sep)
+    return text.read_delimited(spark, path, schema, sep, multi_line=True)
 
 
 def read_raw_items(spark: SparkSession, root: str) -> DataFrame:
@@ -357,7 +365,7 @@ def convert_delimiter(spark: SparkSession, root: str) -> DataFrame:
     base = storage.fresh_dir(spark, "convert")
     text.write_delimited(tables.catalog_items(spark, root).distinct(), f"{base}/comma", ",")
     text.convert_delimiter(spark, f"{base}/comma", f"{base}/pipe", ",", "|")
-    return text.read_delimited(spark, f"{base}/pipe", schemas.ITEMS_RAW, "|")
+    return text.read_delimited(spark, f"{base}/pipe", schemas.ITEMS_RAW, "|", multi_line=True)
 
 
 def split_by_block(spark: SparkSession, root: str) -> DataFrame:
@@ -435,16 +443,12 @@ def register_tables(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- drop files ---------------------------------------------------------------------------
 
-DROP_TABLE_GLOB = f"{tables.SALES_TEXT_FILES}.parquet"
-
-
 def _ingest(spark: SparkSession, root: str, with_items: bool = False, max_files: int | None = None) -> str:
     target = storage.fresh_dir(spark, "drops")
     streams.run_ingest(
         spark,
-        root,
+        tables.table_path(root, tables.SALES_TEXT_FILES),
         target,
-        file_glob=DROP_TABLE_GLOB,
         known_items=known_items(spark, root) if with_items else None,
         max_files_per_trigger=max_files,
     )
@@ -484,12 +488,11 @@ def daily_report(spark: SparkSession, root: str, report_date: dt.date = DROP_REP
     return reports.run_daily_report(
         spark,
         tables.shop_sales(spark, root),
-        root,
+        tables.table_path(root, tables.SALES_TEXT_FILES),
         known_items(spark, root),
         f"{base}/warehouse",
         f"{base}/reports",
         report_date,
-        drop_glob=DROP_TABLE_GLOB,
     )
 
 

@@ -19,7 +19,6 @@ from tillroll.operators import classification as cls
 from tillroll.operators import daily, pricing, timeseries
 from tillroll.plans import warehouse
 from tillroll.sources import text
-from tillroll.sources.storage import materialize
 from tillroll.streaming import drops as streams
 
 
@@ -74,12 +73,11 @@ def run_daily_report(
     warehouse_root: str,
     out_dir: str,
     report_date: dt.date,
-    drop_glob: str | None = None,
 ) -> DataFrame:
     """Reload the fact table, ingest new drop files and write the four daily reports.
 
     ``history`` holds the raw history rows; drop files are read from
-    ``drop_landing`` (optionally only names matching ``drop_glob``). The
+    ``drop_landing``, a folder of Parquet files or one file. The
     reports cover the valid history and drop rows of ``report_date``
     (``by_category``, ``top_units``, ``top_revenue``, ``top_movers``). The two
     days needed are aggregated once per item and kept while the four reports
@@ -91,7 +89,7 @@ def run_daily_report(
     with ThreadPoolExecutor(max_workers=2) as pool:
         steps = [
             pool.submit(warehouse.load_sales_history, history, sales_path),
-            pool.submit(streams.run_ingest, spark, drop_landing, drops_target, drop_glob),
+            pool.submit(streams.run_ingest, spark, drop_landing, drops_target),
         ]
     for step in steps:
         step.result()
@@ -122,10 +120,14 @@ SEASONAL_REPORTS = {
 CATALOG_SIZED = {"avg_price", "avg_price_biggest_5_cats"}
 
 
-def cumulative_reports(rows: DataFrame, known_items: DataFrame) -> dict[str, DataFrame]:
-    """The 22 history-wide reports over measure rows (ideally the day-by-item totals)."""
-    classes = cls.classified_items(rows)
-    stats = pricing.category_stats(rows, known_items)
+def cumulative_reports(
+    rows: DataFrame, known_items: DataFrame, classes: DataFrame, stats: DataFrame
+) -> dict[str, DataFrame]:
+    """The 22 history-wide reports over measure rows (ideally the day-by-item totals).
+
+    ``classes`` are the rows' classified items and ``stats`` their category
+    statistics; several reports read each.
+    """
     top5 = pricing.top_categories(stats, "items_sold", 5)
     reports = {
         "abc_xyz_table": cls.class_matrix(classes),
@@ -157,13 +159,17 @@ def run_cumulative_report(
 
     ``measure_rows`` are the facts as additive measures
     (``facts.raw_measures`` or ``measures.fact_measures``). They are reduced
-    once to totals per day and item and written to the checkpoint folder;
-    every report reads those totals. The item dimension is cached for the
-    many joins and released at the end.
+    once to totals per day and item, which every report reads. The totals, the
+    item dimension, the classified items and the category statistics are
+    computed once, kept while reports are written and released at the end, also
+    after a failure.
     """
-    rows = materialize(measures.day_item_totals(measure_rows))
-    items = known_items.persist()
+    rows = measures.day_item_totals(measure_rows).persist()
+    kept = [rows, known_items.persist()]
     try:
-        return _write_all(spark, cumulative_reports(rows, items), out_dir, CATALOG_SIZED)
+        kept.append(cls.classified_items(rows).persist())
+        kept.append(pricing.category_stats(rows, known_items).persist())
+        return _write_all(spark, cumulative_reports(*kept), out_dir, CATALOG_SIZED)
     finally:
-        items.unpersist()
+        for shared in kept:
+            shared.unpersist()

@@ -46,6 +46,9 @@ def shared_root(spark: SparkSession) -> str:
     if set_in_context:
         return set_in_context.rstrip("/")
     warehouse = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
+    on_one_machine = spark.sparkContext.master.startswith("local")
+    if not on_one_machine and (":" not in warehouse or warehouse.startswith("file:")):
+        raise ValueError(f"{_CHECKPOINT_KEY} must name a folder that all executors share")
     return warehouse.rstrip("/") + "/_tillroll"
 
 
@@ -60,6 +63,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
+def _status(spark: SparkSession, path: str):
+    """(file system, path) of Hadoop for a path of any kind of storage."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    files, where = _status(spark, path)
+    return files.exists(where)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder rather than a file; raises if it is neither."""
+    files, where = _status(spark, path)
+    if not files.exists(where):
+        raise FileNotFoundError(path)
+    return files.getFileStatus(where).isDirectory()
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -84,7 +84,7 @@ def convert_delimiter(
     """
     header = spark.read.options(**_options(from_sep)).csv(src).columns
     as_text = T.StructType([T.StructField(c, T.StringType()) for c in header])
-    write_delimited(read_delimited(spark, src, as_text, from_sep), dst, to_sep)
+    write_delimited(read_delimited(spark, src, as_text, from_sep, multi_line=True), dst, to_sep)
 
 
 def split_by_key(df: DataFrame, path: str, key: str, files_per_key: int = 1) -> None:
