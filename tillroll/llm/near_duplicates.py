@@ -148,21 +148,26 @@ def _first_meeting(most_differences: int) -> Column:
 def connect(members: DataFrame, signed: DataFrame, sets: DataFrame, percent: int, rounds: int = 3) -> DataFrame:
     """(id, component) of all ids that confirmed links connect.
 
-    ``members`` (key, chunk, id, n_shingles) lists ids under the keys that may
-    join them, ``signed`` (id, signature) and ``sets`` (id, shingles) describe
-    them. Once all ids of a key are connected, the key is done with.
+    ``members`` (key, chunk, id, n_shingles, n_met) lists ids under the keys
+    that may join them, with the number of ids that each key has; ``signed``
+    (id, signature) and ``sets`` (id, shingles) describe them. Once all ids of
+    a key are connected, the key is done with.
     """
     links = known = None
+    # The text that others were made from meets them most often, and is closer to each than they are to each other.
+    company = members.groupBy("id").agg(F.sum("n_met").alias("company"))
+    members = members.drop("n_met").join(company, "id")
     for turn in range(rounds + 1):
         if known is None:
             named = members.withColumn("component", F.col("id"))
         else:
             named = members.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        # An id picked by a hash meets the others of its key.
-        picked = F.min_by(F.struct("id", "n_shingles", "component"), F.xxhash64(F.lit(turn), "id")).alias("picked")
+        # One id meets the others of its key: first the one with the most company, then any, by a hash.
+        order = F.struct(F.col("company") if turn == 0 else F.lit(0), F.xxhash64(F.lit(turn), "id"))
+        picked = F.max_by(F.struct("id", "n_shingles", "component"), order).alias("picked")
         split = named.groupBy("key").agg(F.min("component").alias("m"), F.max("component").alias("n"), picked)
         apart = materialize(named.join(split.where("m < n").select("key", "picked"), "key"))
-        members = apart.select("key", "chunk", "id", "n_shingles")
+        members = apart.select("key", "chunk", "id", "n_shingles", "company")
         if turn < rounds:
             pairs = apart.where("component != picked.component")
             pairs = pairs.where(_alike(F.col("n_shingles"), F.col("picked.n_shingles"), percent))
@@ -199,8 +204,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, rounds
     heads = classes.select("head.*")
     keyed = heads.select("id", "n_shingles", F.posexplode("keys").alias("place", "key"))
     keyed = keyed.select("key", F.floor(F.col("place") / PLACES).cast("int").alias("chunk"), "id", "n_shingles")
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = materialize(keyed.join(shared, "key", "left_semi"))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n_met")).where("n_met > 1")
+    members = materialize(keyed.join(shared, "key"))
     sets = materialize(_sets(docs, members.select("id").distinct(), shingle))
     known = connect(members, heads.select("id", "signature"), sets, percent, rounds)
 

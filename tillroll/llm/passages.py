@@ -164,14 +164,14 @@ def shared_passages(
     head = F.min_by(F.struct("doc_id", "first_word", "n_words", "n_shingles", "signature", "bands"), "doc_id")
     heads = lines.groupBy(F.col("name").alias("id")).agg(head.alias("head")).select("id", "head.*")
     keyed = heads.select("id", "doc_id", "first_word", "n_words", "n_shingles", F.posexplode("bands").alias("band", "key"))
-    met = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    met = keyed.groupBy("key").agg(F.count("*").alias("n_met")).where("n_met > 1")
     store = fresh_dir(spark, "colliding-lines")
-    keyed.join(met, "key", "left_semi").write.parquet(store)
+    keyed.join(met, "key").write.parquet(store)
     members = spark.read.parquet(store)
     store = fresh_dir(spark, "line-sets")
     wanted = members.select("doc_id", "first_word", "n_words", "id").distinct()
     _line_sets(docs, wanted, shingle).dropDuplicates(["id"]).write.parquet(store)
-    members = members.select("key", F.lit(0).alias("chunk"), "id", "n_shingles")
+    members = members.select("key", F.lit(0).alias("chunk"), "id", "n_shingles", "n_met")
     known = connect(members, heads.select("id", "signature"), spark.read.parquet(store), percent)
 
     place = ["doc_id", "first_word", "n_words"]
