@@ -22,13 +22,16 @@ def item_price_sums(rows: DataFrame) -> DataFrame:
     )
 
 
+def item_mean_prices(rows: DataFrame) -> DataFrame:
+    """Mean price per item (unknown items and NULL ids included), in no order."""
+    return item_price_sums(rows).select(
+        "item_id", measures.exact_mean("price_sum", "price_rows").alias("avg_item_price")
+    )
+
+
 def item_avg_price(rows: DataFrame) -> DataFrame:
     """Mean price per item (unknown items and NULL ids included), highest first."""
-    return (
-        item_price_sums(rows)
-        .select("item_id", measures.exact_mean("price_sum", "price_rows").alias("avg_item_price"))
-        .orderBy(F.desc_nulls_last("avg_item_price"), F.asc_nulls_last("item_id"))
-    )
+    return item_mean_prices(rows).orderBy(F.desc_nulls_last("avg_item_price"), F.asc_nulls_last("item_id"))
 
 
 def top_items_by_price(rows: DataFrame, known_items: DataFrame, n: int = 10) -> DataFrame:

@@ -1,59 +1,38 @@
 """Order statistics that stay distributed: running sums from the top and exact quantiles.
 
 A plain ``Window.orderBy`` without ``partitionBy`` sorts every row in one
-task. Both operators here instead cut the value range into buckets at frozen
-cut points (from ``approxQuantile``), so each bucket is a separate window
-partition of bounded size. Per-bucket totals form a table of at most
-``max_buckets + 1`` rows, whose prefix sums are broadcast back as offsets.
+task. Both operators here instead range-partition the values into buckets of
+bounded size, each a window partition of its own. Per-bucket totals form a
+table of one row per ``ROWS_PER_BUCKET`` values, whose prefix sums are
+broadcast back as offsets.
 
 Ties are collapsed first (one row per distinct value with its total), so a
-value shared by a third of all rows is one row in its bucket. The cut points
-are literals taken once from the input, which must therefore be materialized
-(see ``tillroll.sources.storage.materialize``) so every later read sees the
-same rows.
+value shared by a third of all rows is one row in its bucket.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Target number of distinct values per window partition, and the most buckets
-# ever used; together they bound both the bucket table and each task's rows.
+from tillroll.sources.storage import materialize
+
+# Most values per window partition, about.
 ROWS_PER_BUCKET = 250_000
-MAX_BUCKETS = 4096
 
 
-def bucket_of(value: Column, cuts: list[float]) -> Column:
-    """Index of the bucket holding ``value``: how many cut points lie below it.
+def in_buckets(values: DataFrame, column: str, n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """``values`` with ``_bucket``, which numbers ranges of ``column`` in ascending order.
 
-    Bucket ``i`` holds values in ``(cuts[i-1], cuts[i]]``. Built as a balanced
-    tree of comparisons, so it costs ``log2(len(cuts))`` steps per row and
-    compiles into generated code.
+    The rows are stored with their bucket, so that it stays the same in every
+    later read. ``column`` holds each value once and no NULL.
     """
-
-    def build(lo: int, hi: int) -> Column:
-        # answer lies in [lo, hi]
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(value <= F.lit(cuts[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    if not cuts:
-        return F.lit(0)
-    return build(0, len(cuts))
-
-
-def frozen_cuts(df: DataFrame, column: str, n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> list[float]:
-    """Cut points that split ``column`` into buckets of about ``rows_per_bucket`` rows."""
-    buckets = min(MAX_BUCKETS, math.ceil(n_rows / max(1, rows_per_bucket)))
+    buckets = math.ceil(n_rows / max(1, rows_per_bucket))
     if buckets <= 1:
-        return []
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.approxQuantile(column, probs, 1.0 / (4 * buckets))
-    return sorted({c for c in cuts if c is not None and not math.isnan(c)})
+        return values.withColumn("_bucket", F.lit(0))
+    return materialize(values.repartitionByRange(buckets, column).withColumn("_bucket", F.spark_partition_id()))
 
 
 def running_total_from_top(
@@ -74,8 +53,7 @@ def running_total_from_top(
     if n_rows is None:
         n_rows = non_null.count()
     ties = non_null.groupBy(value).agg(F.sum(value).alias("_tie_total"))
-    cuts = frozen_cuts(non_null.select(F.col(value).cast("double").alias("_v")), "_v", n_rows, rows_per_bucket)
-    bucketed = ties.withColumn("_bucket", bucket_of(F.col(value).cast("double"), cuts))
+    bucketed = in_buckets(ties, value, n_rows, rows_per_bucket)
     per_bucket = bucketed.groupBy("_bucket").agg(F.sum("_tie_total").alias("_bucket_total"))
     above = per_bucket.select(
         "_bucket",
@@ -115,13 +93,12 @@ def exact_quantiles(
     n = vals.count()
     if n == 0:
         return 0, {q: None for q in qs}
-    cuts = frozen_cuts(vals, "_v", n, rows_per_bucket)
     counted = vals.groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
-    bucketed = counted.withColumn("_bucket", bucket_of(F.col("_v"), cuts))
-    if cuts:
-        sizes = dict(bucketed.groupBy("_bucket").agg(F.sum("_c")).collect())
-    else:
+    bucketed = in_buckets(counted, "_v", n, rows_per_bucket)
+    if n <= rows_per_bucket:
         sizes = {0: n}
+    else:
+        sizes = dict(bucketed.groupBy("_bucket").agg(F.sum("_c")).collect())
     offsets, start = {}, 0
     for b in sorted(sizes):
         offsets[b] = start

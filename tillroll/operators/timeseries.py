@@ -90,28 +90,25 @@ def complete_years(daily: DataFrame) -> DataFrame:
     over the per-day table, whose size is bounded by the calendar (one row
     per day), not by the number of sales.
     """
-    dated = daily.filter(F.col("record_date").isNotNull()).select(
-        "record_date", F.max("record_date").over(Window.partitionBy()).alias("_last")
+    dated = daily.filter(F.col("record_date").isNotNull()).withColumn(
+        "_last", F.max("record_date").over(Window.partitionBy())
     )
     last = F.col("_last")
     cutoff = F.when((F.month(last) == 12) & (F.dayofmonth(last) == 31), F.year(last) + 1).otherwise(F.year(last))
-    return dated.filter(F.year("record_date") < cutoff).select("record_date")
+    return dated.filter(F.year("record_date") < cutoff).drop("_last")
 
 
-def _before(per_day: DataFrame, before_year: int | None, daily: DataFrame) -> DataFrame:
-    dated = per_day.filter(F.col("record_date").isNotNull())
-    if before_year is not None:
-        return dated.filter(F.year("record_date") < before_year)
-    return dated.join(complete_years(daily), "record_date", "left_semi")
+def _before(per_day: DataFrame, before_year: int | None) -> DataFrame:
+    return per_day.filter(F.col("record_date").isNotNull() & (F.year("record_date") < before_year))
 
 
 def seasonal_profile(rows: DataFrame, cycle: str, before_year: int | None = None) -> DataFrame:
     """Revenue summed per position in a calendar ``cycle`` over complete years."""
     daily = daily_revenue(rows)
     position: Column = CYCLES[cycle](F.col("record_date"))
+    days = complete_years(daily) if before_year is None else _before(daily, before_year)
     return (
-        _before(daily, before_year, daily)
-        .groupBy(position.alias(cycle))
+        days.groupBy(position.alias(cycle))
         .agg(F.sum("revenue").alias("revenue"))
         .orderBy(cycle)
         .select(cycle, measures.to_double("revenue").alias("sales"))
@@ -154,9 +151,12 @@ def category_seasonal_profile(
     per_item = dated_item_revenue(rows)
     per_day = category_daily_revenue(per_item, known_items, categories)
     position = CYCLES[cycle](F.col("record_date"))
+    if before_year is None:
+        days = per_day.join(complete_years(daily_revenue(rows)), "record_date", "left_semi")
+    else:
+        days = _before(per_day, before_year)
     return (
-        _before(per_day, before_year, daily_revenue(rows))
-        .groupBy(position.alias(cycle), "item_category_id")
+        days.groupBy(position.alias(cycle), "item_category_id")
         .agg(F.sum("revenue").alias("revenue"))
         .orderBy(cycle, "item_category_id")
         .select(cycle, "item_category_id", measures.to_double("revenue").alias("sales"))

@@ -199,7 +199,12 @@ def category_avg_price(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_category_item_prices(spark: SparkSession, root: str) -> DataFrame:
-    return pricing.category_item_prices(_rows(spark, root), known_items(spark, root), _top_categories(spark, root))
+    # The top categories and their items' prices roll up from one stored aggregate per item.
+    sums = [F.sum(m).alias(m) for m in ("price_sum", "price_rows", "units")]
+    per_item = storage.materialize(_rows(spark, root).groupBy("item_id").agg(*sums))
+    known = known_items(spark, root)
+    top = pricing.top_categories(pricing.category_stats(per_item, known), "items_sold", 5)
+    return pricing.category_item_prices(per_item, known, top)
 
 
 # ---- timelines and seasonal profiles -------------------------------------------
@@ -276,13 +281,13 @@ TRIM_QUANTILE = 0.95
 
 def trim_price_outliers(spark: SparkSession, root: str) -> DataFrame:
     return distributions.trim_upper_quantile(
-        pricing.item_avg_price(_rows(spark, root)), "avg_item_price", TRIM_QUANTILE
+        pricing.item_mean_prices(_rows(spark, root)), "avg_item_price", TRIM_QUANTILE
     )
 
 
 def trim_price_outliers_approx(spark: SparkSession, root: str) -> DataFrame:
     return distributions.trim_upper_quantile_approx(
-        pricing.item_avg_price(_rows(spark, root)), "avg_item_price", TRIM_QUANTILE
+        pricing.item_mean_prices(_rows(spark, root)), "avg_item_price", TRIM_QUANTILE
     )
 
 
@@ -295,7 +300,7 @@ def category_price_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 
 def item_price_summary(spark: SparkSession, root: str) -> DataFrame:
-    return distributions.describe(item_avg_price(spark, root), ["item_id", "avg_item_price"])
+    return distributions.describe(pricing.item_mean_prices(_rows(spark, root)), ["item_id", "avg_item_price"])
 
 
 def category_price_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -303,7 +308,7 @@ def category_price_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def item_price_summary_approx(spark: SparkSession, root: str) -> DataFrame:
-    return distributions.describe_approx(item_avg_price(spark, root), ["avg_item_price"])
+    return distributions.describe_approx(pricing.item_mean_prices(_rows(spark, root)), ["avg_item_price"])
 
 
 def category_price_density(spark: SparkSession, root: str) -> DataFrame:
@@ -370,7 +375,7 @@ def convert_delimiter(spark: SparkSession, root: str) -> DataFrame:
 
 def split_by_block(spark: SparkSession, root: str) -> DataFrame:
     path = storage.fresh_dir(spark, "sales-by-block")
-    text.split_by_key(tables.shop_sales(spark, root), path, "date_block_num", files_per_key=4)
+    text.split_by_key(tables.shop_sales(spark, root), path, "date_block_num")
     return (
         text.read_split(spark, path, schemas.RAW_SALES)
         .groupBy("date_block_num")

@@ -87,17 +87,15 @@ def convert_delimiter(
     write_delimited(read_delimited(spark, src, as_text, from_sep, multi_line=True), dst, to_sep)
 
 
-def split_by_key(df: DataFrame, path: str, key: str, files_per_key: int = 1) -> None:
+def split_by_key(df: DataFrame, path: str, key: str) -> None:
     """One headed comma file set per value of ``key`` (NULL values form one more set).
 
     Rows keep ``key`` inside the files: the folder partitioning uses a copy of
-    it. Rows are spread over ``files_per_key`` files per value by a hash of the
-    whole row, so a value holding a third of the rows is written by several
-    tasks rather than one.
+    it. Spark evens out the writing tasks by size, so a value holding a third
+    of the rows is written by as many tasks as its size asks for.
     """
     part = f"_{key}_set"
-    spread = F.pmod(F.xxhash64(*df.columns), F.lit(max(1, files_per_key)))
-    out = df.withColumn(part, F.col(key)).repartition(F.col(part), spread)
+    out = df.withColumn(part, F.col(key)).hint("rebalance", F.col(part))
     write_delimited(out, path, ",", partition_by=[part])
 
 
