@@ -62,3 +62,12 @@ def test_no_python_in_the_plan(spark, name):
         node = line.lstrip(" :+-")
         if node.startswith(("Project (", "Filter (")):
             raise AssertionError(f"outside generated code: {line}")
+
+
+@pytest.mark.parametrize("name", ["seasonal_month_of_year", "trim_price_outliers", "top_category_item_prices"])
+def test_sales_are_scanned_once_at_most(spark, name):
+    """Stored aggregates are read back without a scan of the sales."""
+    plan = plan_of(getattr(ft, name)(spark, sf_dir("0.001")))
+    details = plan.split("\n\n", 1)[1]
+    scans = [part for part in details.split("\n\n") if "shop_sales" in part and "Scan parquet" in part]
+    assert len(scans) <= 1
