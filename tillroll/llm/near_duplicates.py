@@ -8,8 +8,8 @@ of every chunk, and two that are so close always meet under a common key.
 A group of n similar documents would meet in n * n / 2 pairs. Only their links
 matter, so documents of a key are first compared with one of them, in a few
 rounds; after each, documents that are already connected need no comparison.
-What is still apart under a common key is then compared pair by pair. Links
-are confirmed on the full sets of shingles.
+What is still apart under a common key is then paired by its rarest shingles,
+which loses no link. Links are confirmed on the full sets of shingles.
 """
 
 from __future__ import annotations
@@ -27,10 +27,8 @@ from tillroll.llm.components import components
 from tillroll.sources.storage import materialize
 
 CHUNKS, PLACES = 8, 6
-#: Sets that share 80 % differ in 10 of the 48 places on average, and in more than 20 once in 10,000 times.
-MOST_DIFFERENCES = 20
 
-_PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, signature array<long>, keys array<long>"
+_PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"
 _SEEDS = words.mix(np.arange(1, CHUNKS * PLACES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
@@ -48,13 +46,6 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def packed(signature: np.ndarray) -> np.ndarray:
-    """Signatures as one number for each chunk, whose lowest bytes are its places."""
-    chunks = np.zeros((len(signature), CHUNKS, 8), np.uint8)
-    chunks[:, :, :PLACES] = signature.reshape(-1, CHUNKS, PLACES)
-    return chunks.view("<i8")[:, :, 0]
-
-
 def chunk_keys(signature: np.ndarray) -> np.ndarray:
     """The 48 keys of each signature: every chunk with each of its places left out."""
     chunks = signature.reshape(-1, CHUNKS, PLACES).astype(np.uint64)
@@ -70,7 +61,7 @@ def chunk_keys(signature: np.ndarray) -> np.ndarray:
 
 
 def _profiles(docs: DataFrame, shingle: int) -> DataFrame:
-    """Set size, a 128-bit name of the set, signature and keys of each document."""
+    """Set size, a 128-bit name of the set and keys of each document."""
 
     def profile(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = words.WordHashes()
@@ -80,13 +71,11 @@ def _profiles(docs: DataFrame, shingle: int) -> DataFrame:
                 sets = [words.shingles(hashes.of(t), shingle) for t in own["text"]]
                 full = np.flatnonzero([len(s) > 0 for s in sets])
                 named = np.zeros((len(sets), 2), np.int64)
-                signature, keys = np.zeros((len(sets), CHUNKS), np.int64), [None] * len(sets)
+                keys = [None] * len(sets)
                 if len(full):
                     for i in full:
                         named[i] = np.frombuffer(xxhash.xxh3_128_digest(sets[i].tobytes()), "<i8")
-                    signed = signatures([sets[i] for i in full])
-                    signature[full] = packed(signed)
-                    for i, k in zip(full, chunk_keys(signed).view(np.int64)):
+                    for i, k in zip(full, chunk_keys(signatures([sets[i] for i in full])).view(np.int64)):
                         keys[i] = k
                 yield pd.DataFrame(
                     {
@@ -94,7 +83,6 @@ def _profiles(docs: DataFrame, shingle: int) -> DataFrame:
                         "n_shingles": [len(s) for s in sets],
                         "set_a": named[:, 0],
                         "set_b": named[:, 1],
-                        "signature": list(signature),
                         "keys": keys,
                     }
                 )
@@ -129,29 +117,45 @@ def _alike(m: Column, n: Column, percent: int) -> Column:
     return 100 * F.least(m, n) >= percent * F.greatest(m, n)
 
 
-def _first_meeting(most_differences: int) -> Column:
-    """Whether signatures a and b are close, and meet under no key of an earlier chunk.
+def _pairs_by_rare_shingles(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b) of all ids in ``apart`` that may be linked though no links connect them yet.
 
-    Similar signatures share many keys; this way a pair is formed under one chunk only.
+    All sets are read in one order, rarest shingle first. Behind the first
+    shingle that two sets share, each must have room for all others that they
+    need to share. A text with many words of its own runs out of room before it
+    meets anything common, so a large group of such texts forms few pairs.
     """
-    first, total = F.lit(True), F.lit(0)
-    for i in range(CHUNKS):
-        x = F.col("a.signature")[i].bitwiseXOR(F.col("b.signature")[i])
-        for shift in (4, 2, 1):
-            x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
-        differ = F.bit_count(x.bitwiseAND(F.lit(0x0101010101010101)))
-        first &= (F.col("a.chunk") <= i) | (differ > 1)
-        total += differ
-    return first & (total <= most_differences)
-
-
-def connect(members: DataFrame, signed: DataFrame, sets: DataFrame, percent: int, rounds: int = 3) -> DataFrame:
+    ids = apart.groupBy("id").agg(F.min("component").alias("component"))
+    own = ["id", "component", "version", "size"]  # rows with equal ids can have different sets
+    left = sets.join(ids, "id").withColumn("version", F.xxhash64("shingles")).withColumn("size", F.size("shingles"))
+    listed = left.select(*own, F.explode("shingles").alias("shingle"))
+    seen = listed.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    held = F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("held")
+    ranked = listed.join(seen, "shingle").groupBy(*own).agg(held)
+    # Shingles that no other set has come first and need no rows.
+    room = F.size("held")
+    reach = F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1 - (F.col("size") - room)
+    front = F.posexplode(F.slice("held", 1, F.greatest(F.lit(0), reach))).alias("place", "at")
+    front = ranked.select("id", "component", "size", room.alias("room"), front)
+    front = front.select("id", "component", "size", (F.col("room") - F.col("place")).alias("room"), "at.shingle")
+    front = materialize(front)
+    # Most ids of a frequent shingle are connected already; only the others look for partners.
+    usual = F.max_by("component", F.xxhash64("id")).alias("usual")
+    mixed = front.groupBy("shingle").agg(F.min("component").alias("m"), F.max("component").alias("n"), usual)
+    seeking = front.join(mixed.where("m < n").select("shingle", "usual"), "shingle").where("component != usual")
+    enough = (100 + percent) * F.least("a.room", "b.room") >= percent * (F.col("a.size") + F.col("b.size"))
+    met = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component")) & enough
+    pairs = seeking.alias("a").join(front.alias("b"), met)
+    return pairs.select(F.greatest("a.id", "b.id").alias("a"), F.least("a.id", "b.id").alias("b"))
+
+
+def connect(members: DataFrame, sets: DataFrame, percent: int, rounds: int = 3) -> DataFrame:
     """(id, component) of all ids that confirmed links connect.
 
-    ``members`` (key, chunk, id, n_shingles, n_met) lists ids under the keys
-    that may join them, with the number of ids that each key has; ``signed``
-    (id, signature) and ``sets`` (id, shingles) describe them. Once all ids of
-    a key are connected, the key is done with.
+    ``members`` (key, id, n_shingles, n_met) lists ids under the keys that may
+    join them, with the number of ids that each key has; ``sets`` (id,
+    shingles) describes them. Once all ids of a key are connected, the key is
+    done with.
     """
     links = known = None
     # The text that others were made from meets them most often, and is closer to each than they are to each other.
@@ -167,17 +171,13 @@ def connect(members: DataFrame, signed: DataFrame, sets: DataFrame, percent: int
         picked = F.max_by(F.struct("id", "n_shingles", "component"), order).alias("picked")
         split = named.groupBy("key").agg(F.min("component").alias("m"), F.max("component").alias("n"), picked)
         apart = materialize(named.join(split.where("m < n").select("key", "picked"), "key"))
-        members = apart.select("key", "chunk", "id", "n_shingles", "company")
+        members = apart.select("key", "id", "n_shingles", "company")
         if turn < rounds:
             pairs = apart.where("component != picked.component")
             pairs = pairs.where(_alike(F.col("n_shingles"), F.col("picked.n_shingles"), percent))
             pairs = pairs.select(F.greatest("id", "picked.id").alias("a"), F.least("id", "picked.id").alias("b"))
         else:
-            rest = apart.join(signed, "id").select("key", "chunk", "id", "n_shingles", "component", "signature")
-            close = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component"))
-            close &= _alike(F.col("a.n_shingles"), F.col("b.n_shingles"), percent)
-            pairs = rest.alias("a").join(rest.alias("b"), close & _first_meeting(MOST_DIFFERENCES))
-            pairs = pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+            pairs = _pairs_by_rare_shingles(apart, sets, percent)
         found = _confirmed(pairs.distinct(), sets, percent)
         links = materialize(found if links is None else links.union(found))
         known = components(links)
@@ -199,15 +199,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, rounds
     profiles = materialize(_profiles(docs, shingle))
     full = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
     # Equal sets are one class, which its smallest document stands for.
-    head = F.min_by(F.struct(F.col("doc_id").alias("id"), "n_shingles", "signature", "keys"), "doc_id")
+    head = F.min_by(F.struct(F.col("doc_id").alias("id"), "n_shingles", "keys"), "doc_id")
     classes = materialize(full.groupBy("set_a", "set_b").agg(head.alias("head")))
     heads = classes.select("head.*")
-    keyed = heads.select("id", "n_shingles", F.posexplode("keys").alias("place", "key"))
-    keyed = keyed.select("key", F.floor(F.col("place") / PLACES).cast("int").alias("chunk"), "id", "n_shingles")
+    keyed = heads.select(F.explode("keys").alias("key"), "id", "n_shingles")
     shared = keyed.groupBy("key").agg(F.count("*").alias("n_met")).where("n_met > 1")
     members = materialize(keyed.join(shared, "key"))
     sets = materialize(_sets(docs, members.select("id").distinct(), shingle))
-    known = connect(members, heads.select("id", "signature"), sets, percent, rounds)
+    known = connect(members, sets, percent, rounds)
 
     named = classes.select("set_a", "set_b", F.col("head.id").alias("id")).join(known, "id", "left")
     named = named.select("set_a", "set_b", F.coalesce("component", "id").alias("component"))

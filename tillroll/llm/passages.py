@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import words
-from tillroll.llm.near_duplicates import connect, packed, signatures
+from tillroll.llm.near_duplicates import connect, signatures
 from tillroll.sources.storage import fresh_dir
 
-_UNIT = "doc_id long, first_word int, n_words int, name long, n_shingles int, signature array<long>, bands array<long>"
+_UNIT = "doc_id long, first_word int, n_words int, name long, n_shingles int, bands array<long>"
 _LINE_SET = "id long, shingles array<long>"
 
 
@@ -86,7 +86,7 @@ def _units(docs: DataFrame, shingle: int, reach: int, least: int, rows: int, ban
                             "name": name(every, placed).view(np.int64),
                         }
                     )
-                    yield pieces[pieces["n_words"] > reach].assign(n_shingles=0, signature=None, bands=None)
+                    yield pieces[pieces["n_words"] > reach].assign(n_shingles=0, bands=None)
                 if held:
                     sets = [words.shingles(line, shingle) for _, _, line in held]
                     signed = signatures(sets)
@@ -99,7 +99,6 @@ def _units(docs: DataFrame, shingle: int, reach: int, least: int, rows: int, ban
                             "n_words": [len(line) for _, _, line in held],
                             "name": name(np.concatenate(sets), begins).view(np.int64),
                             "n_shingles": [len(s) for s in sets],
-                            "signature": list(packed(signed)),
                             "bands": list(_keys(chosen)),
                         }
                     )
@@ -161,7 +160,7 @@ def shared_passages(
     units = spark.read.parquet(folder)
 
     lines = units.where("bands IS NOT NULL")
-    head = F.min_by(F.struct("doc_id", "first_word", "n_words", "n_shingles", "signature", "bands"), "doc_id")
+    head = F.min_by(F.struct("doc_id", "first_word", "n_words", "n_shingles", "bands"), "doc_id")
     heads = lines.groupBy(F.col("name").alias("id")).agg(head.alias("head")).select("id", "head.*")
     keyed = heads.select("id", "doc_id", "first_word", "n_words", "n_shingles", F.posexplode("bands").alias("band", "key"))
     met = keyed.groupBy("key").agg(F.count("*").alias("n_met")).where("n_met > 1")
@@ -171,8 +170,8 @@ def shared_passages(
     store = fresh_dir(spark, "line-sets")
     wanted = members.select("doc_id", "first_word", "n_words", "id").distinct()
     _line_sets(docs, wanted, shingle).dropDuplicates(["id"]).write.parquet(store)
-    members = members.select("key", F.lit(0).alias("chunk"), "id", "n_shingles", "n_met")
-    known = connect(members, heads.select("id", "signature"), spark.read.parquet(store), percent)
+    members = members.select("key", "id", "n_shingles", "n_met")
+    known = connect(members, spark.read.parquet(store), percent)
 
     place = ["doc_id", "first_word", "n_words"]
     named = lines.select(*place, F.col("name").alias("id")).join(known, "id", "left")
