@@ -80,7 +80,8 @@ def test_bitmaps_round_trip():
     assert lines.unpack(packed).tolist() == bits.tolist()
 
 
-def test_near_duplicates_find_every_link(spark, rows, docs):
+@pytest.mark.parametrize("rounds", [0, 3])  # without rounds, rare shingles alone form the pairs
+def test_near_duplicates_find_every_link(spark, rows, docs, rounds):
     sets = {}
     for i, t in rows:
         own = [w for w in re.split("[\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) if w]
@@ -91,7 +92,7 @@ def test_near_duplicates_find_every_link(spark, rows, docs):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 x, y = sorted((group[a], group[b]))
                 group = {i: x if g == y else g for i, g in group.items()}
-    found = near_duplicates.near_duplicates(docs, shingle=2).collect()
+    found = near_duplicates.near_duplicates(docs, shingle=2, rounds=rounds).collect()
     got = {r.doc_id: r for r in found if r.doc_id is not None}
     assert {i: r.component_id for i, r in got.items()} == group
     assert {i: r.n_shingles for i, r in got.items()} == {i: len(s) for i, s in sets.items()}
