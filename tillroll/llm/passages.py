@@ -1,186 +1,269 @@
 """Passages that several documents share, also inside running text.
 
-Two kinds of paragraphs are compared. Lines are banded by MinHash and
-confirmed by the exact Jaccard similarity of their word runs, so edited copies
-are found. A passage pasted into a line has no line breaks of its own; for it,
-texts are cut where a word pair has the lowest hash of all near it. Such cuts
-depend on a few words only, so a shared passage is cut alike in every document,
-and its inner pieces are equal.
+Of every seven neighbouring runs of six words, the one with the lowest hash is a
+fingerprint. The choice depends on these words only, so two documents that have
+twelve words in a row in common also have a fingerprint in common. Each
+fingerprint is compared with its first document only, so a large group of copies
+needs no more comparisons than it has members. From there a match is extended
+word by word to the whole stretch that both documents have, also over edits.
+Shorter lines are compared whole.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import words
-from tillroll.llm.near_duplicates import connect, signatures
-from tillroll.sources.storage import fresh_dir
+from tillroll.sources.storage import fresh_dir, materialize
 
-_UNIT = "doc_id long, first_word int, n_words int, name long, n_shingles int, bands array<long>"
-_LINE_SET = "id long, shingles array<long>"
+#: Words of a fingerprint, and neighbouring runs of which one at least is a fingerprint.
+RUN, CHOICE = 6, 7
+#: Every run of so many words that two documents share is found.
+SURE = RUN + CHOICE - 1
+#: Words read on either side of matched fingerprints, and the longest part of a match compared at once.
+_MARGIN, _BLOCK = SURE + 4, 256
 
+_UNIT = "doc_id long, at int, n_words int, name long"
+_SLICE = "doc_id long, at int, n_words int, codes binary"
+_MATCH = "doc_id long, at int, n_words int, edits int, first_doc long, first_at int, first_words int, whole boolean"
+_FACTORS = words.mix(np.arange(1, RUN + 1, dtype=np.uint64)) | np.uint64(1)
 
-def bands_for(similarity: float, rows: int, recall: float) -> int:
-    """How many bands of ``rows`` values two sets so similar need to meet with chance ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity**rows))
 
+class Match(NamedTuple):
+    """Words ``a`` to ``b`` of a text that are words ``c`` to ``d`` of another, but for ``edits``."""
 
-def cut_pieces(coded: np.ndarray, reach: int) -> np.ndarray:
-    """Where the pieces of a text start: at word pairs whose hash is lowest within ``reach`` words."""
-    if len(coded) < 2:
-        return np.zeros(min(1, len(coded)), np.int64)
-    pair = words.mix(coded[:-1] * np.uint64(3) + coded[1:])
-    padded = np.pad(pair, reach, constant_values=np.iinfo(np.uint64).max)
-    near = np.full(len(pair), np.iinfo(np.uint64).max)
-    for i in [*range(reach), *range(reach + 1, 2 * reach + 1)]:
-        near = np.minimum(near, padded[i : i + len(pair)])
-    at = np.flatnonzero(pair < near)
-    return at if len(at) and at[0] == 0 else np.concatenate([[0], at])
+    a: int
+    b: int
+    c: int
+    d: int
+    edits: int = 0
+    whole: bool = False  # a whole line
 
 
-def _lines(text: str, coded: np.ndarray, least: int) -> Iterator[tuple[int, np.ndarray]]:
-    """(first word, word hashes) of each line of ``least`` words or more."""
+def fingerprints(coded: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(places, hashes) of the fingerprints of texts that follow each other and end at ``ends``."""
+    n = len(coded) - RUN + 1
+    if n < 1:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    top = np.iinfo(np.uint64).max
+    runs = np.zeros(n, np.uint64)
+    for i, factor in enumerate(_FACTORS):
+        runs += coded[i : i + n] * factor
+    runs = words.mix(runs)
+    for i in range(1, RUN):  # these reach into the next text
+        over = ends - i
+        runs[over[(over >= 0) & (over < n)]] = top
+    padded = np.pad(runs, CHOICE - 1, constant_values=top)
+    lowest = padded[: n + CHOICE - 1].copy()
+    for i in range(1, CHOICE):
+        np.minimum(lowest, padded[i : i + n + CHOICE - 1], out=lowest)
+    highest = lowest[:n].copy()
+    for i in range(1, CHOICE):
+        np.maximum(highest, lowest[i : i + n], out=highest)
+    at = np.flatnonzero((highest == runs) & (runs != top))
+    return at, runs[at]
+
+
+def _short_lines(text: str, coded: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(first word, words, name) of each line too short to be sure of a fingerprint."""
     first = 0
     for line in text.encode().split(b"\n"):
         n = len(line.split())
-        if n >= least:
-            yield first, coded[first : first + n]
+        if 0 < n < SURE:
+            yield first, n, xxhash.xxh3_64_intdigest(coded[first : first + n].tobytes()) - (1 << 63)
         first += n
 
 
-def _units(docs: DataFrame, shingle: int, reach: int, least: int, rows: int, bands: int) -> DataFrame:
-    """All pieces (without bands) and lines (with them) of the documents."""
-
-    def name(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        sizes = np.diff(np.append(starts, len(hashes)))
-        place = (np.arange(len(hashes)) - np.repeat(starts, sizes)).astype(np.uint64)
-        return np.add.reduceat(words.mix(hashes + place * np.uint64(0x9E3779B97F4A7C15)), starts)
+def _units(docs: DataFrame) -> DataFrame:
+    """All fingerprints (with 0 words) and short lines of the documents."""
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = words.WordHashes()
         for frame in frames:
-            for begin in range(0, len(frame), 500):
-                own, found, held = frame.iloc[begin : begin + 500], [], []
-                for doc, text in zip(own["doc_id"], own["text"]):
-                    coded = hashes.of(text)
-                    if len(coded):
-                        found.append((doc, coded, cut_pieces(coded, reach)))
-                        held += [(doc, first, line) for first, line in _lines(text, coded, least)]
-                if found:
-                    every = np.concatenate([coded for _, coded, _ in found])
-                    begins = np.cumsum([0] + [len(coded) for _, coded, _ in found])
-                    counts = [len(starts) for _, _, starts in found]
-                    starts = np.concatenate([starts for _, _, starts in found])
-                    placed = starts + np.repeat(begins[:-1], counts)
-                    pieces = pd.DataFrame(
-                        {
-                            "doc_id": np.repeat([doc for doc, _, _ in found], counts),
-                            "first_word": starts,
-                            "n_words": np.diff(np.append(placed, len(every))),
-                            "name": name(every, placed).view(np.int64),
-                        }
-                    )
-                    yield pieces[pieces["n_words"] > reach].assign(n_shingles=0, bands=None)
-                if held:
-                    sets = [words.shingles(line, shingle) for _, _, line in held]
-                    signed = signatures(sets)
-                    begins = np.cumsum([0] + [len(x) for x in sets])[:-1]
-                    chosen = signed[:, : rows * bands].reshape(len(held), bands, rows).astype(np.uint64)
-                    yield pd.DataFrame(
-                        {
-                            "doc_id": [doc for doc, _, _ in held],
-                            "first_word": [first for _, first, _ in held],
-                            "n_words": [len(line) for _, _, line in held],
-                            "name": name(np.concatenate(sets), begins).view(np.int64),
-                            "n_shingles": [len(s) for s in sets],
-                            "bands": list(_keys(chosen)),
-                        }
-                    )
-
-    rows_ = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    return rows_.mapInPandas(cut, _UNIT)
-
-
-def _keys(chosen: np.ndarray) -> np.ndarray:
-    key = np.broadcast_to(np.arange(chosen.shape[1], dtype=np.uint64), chosen.shape[:2])
-    for i in range(chosen.shape[2]):
-        key = (key << np.uint64(8)) | chosen[:, :, i]
-    return words.mix(key).view(np.int64)
-
-
-def _line_sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
-    """(id, shingles) of the lines in ``wanted`` (doc_id, first_word, n_words, id)."""
-    places = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "n_words", "id")).alias("places"))
-
-    def shingled(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for begin in range(0, len(frame), 200):
+                own = frame.iloc[begin : begin + 200]
+                coded = [hashes.of(t) for t in own["text"]]
+                ids, ends = own["doc_id"].to_numpy(), np.cumsum([len(c) for c in coded])
+                at, names = fingerprints(np.concatenate(coded), ends)
+                of = np.searchsorted(ends, at, side="right")
+                starts = ends - [len(c) for c in coded]
+                yield pd.DataFrame({"doc_id": ids[of], "at": at - starts[of], "n_words": 0, "name": names.view(np.int64)})
+                lines = [(i, *x) for i, t, c in zip(ids, own["text"], coded) if t for x in _short_lines(t, c)]
+                yield pd.DataFrame(lines, columns=["doc_id", "at", "n_words", "name"])
+
+    rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
+    return rows.mapInPandas(cut, _UNIT)
+
+
+def _slices(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The words of each stretch in ``wanted`` (doc_id, at, n_words), four bytes each."""
+    places = wanted.groupBy("doc_id").agg(F.collect_set(F.struct("at", "n_words")).alias("places"))
+
+    def sliced(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = words.WordHashes()
         for f in frames:
             found = []
-            for text, lines in zip(f["text"], f["places"]):
-                coded = hashes.of(text)
-                for at in lines:
-                    line = coded[at["first_word"] : at["first_word"] + at["n_words"]]
-                    found.append((at["id"], words.shingles(line, shingle).view(np.int64)))
-            yield pd.DataFrame(found, columns=["id", "shingles"])
+            for doc, text, stretches in zip(f["doc_id"], f["text"], f["places"]):
+                coded = hashes.of(text).astype(np.uint32)
+                for x in stretches:
+                    a, n = x["at"], x["n_words"]
+                    found.append((doc, a, n, coded[a : a + n].tobytes()))
+            yield pd.DataFrame(found, columns=["doc_id", "at", "n_words", "codes"])
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(places, "doc_id")
-    return texts.select("text", "places").mapInPandas(shingled, _LINE_SET)
-
-
-def shared_passages(
-    docs: DataFrame,
-    shingle: int = 5,
-    percent: int = 80,
-    recall: float = 0.99,
-    min_line_words: int = 20,
-    reach: int = 6,
-) -> DataFrame:
-    """(doc_id, first_word, n_words, cluster, removed) of paragraphs that other documents have too.
-
-    Lines of ``min_line_words`` words or more are alike when their runs of
-    ``shingle`` words share ``percent`` of their union; pieces of running text,
-    longer than ``reach`` words, when they are equal. A cluster holds all
-    paragraphs that such links connect; ``removed`` marks those outside its
-    smallest doc_id. Words are runs of anything but ASCII white space, with A-Z
-    as a-z, counted from 0. Rows with a null doc_id or without words have no
-    paragraphs; rows with equal doc_id are one document. Other columns are
-    ignored.
+    return texts.mapInPandas(sliced, _SLICE)
+
+
+def equal_runs(own: np.ndarray, other: np.ndarray, a: int, c: int, least: int = 3) -> list[Match]:
+    """Runs of ``least`` or more words that are equal at the same place; the texts start at a and c."""
+    n = min(len(own), len(other))
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], own[:n] == other[:n], [False]])))
+    return [Match(a + i, a + j, c + i, c + j) for i, j in edges.reshape(-1, 2).tolist() if j - i >= least]
+
+
+def join_matches(matches: list[Match], most_edits: float) -> list[Match]:
+    """Join matches that follow each other in both texts with few edits between them.
+
+    What lies between two matches may be no longer than either, and the edits
+    of the whole no more than ``most_edits`` of its words.
+    """
+    # First those without insertions before them, then over insertions.
+    for order in (lambda m: (m.c - m.a, m.a), lambda m: (m.a, m.c)):
+        joined: list[Match] = []
+        for m in sorted(matches, key=order):
+            if joined:
+                x = joined[-1]
+                b, d = max(x.b, m.b), max(x.d, m.d)
+                between = max(m.a - x.b, m.c - x.d, abs((m.c - m.a) - (x.d - x.b)))
+                edits = x.edits + m.edits + max(0, between)
+                follows = m.a >= x.a and m.c >= x.c
+                if follows and between <= min(x.b - x.a, m.b - m.a) and edits <= most_edits * (b - x.a):
+                    joined[-1] = Match(x.a, b, x.c, d, edits, x.whole or m.whole)
+                    continue
+            joined.append(m)
+        matches = joined
+    return matches
+
+
+def _compared(pairs: DataFrame, most_edits: float) -> DataFrame:
+    """Matches between the stretches of each pair."""
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            found = []
+            for doc, at, codes, other, place, there in f.itertuples(index=False, name=None):
+                runs = equal_runs(np.frombuffer(codes, np.uint32), np.frombuffer(there, np.uint32), at, place)
+                for m in join_matches(runs, most_edits):
+                    if m.b - m.a >= RUN:
+                        found.append((doc, m.a, m.b - m.a, m.edits, other, m.c, m.d - m.c, False))
+            yield pd.DataFrame(found, columns=_columns(_MATCH))
+
+    return pairs.select("doc_id", "at", "codes", "first_doc", "first_at", "first_codes").mapInPandas(compare, _MATCH)
+
+
+def _columns(schema: str) -> list[str]:
+    return [x.split()[0] for x in schema.split(", ")]
+
+
+def _whole(matches: DataFrame, most_edits: float) -> DataFrame:
+    """Each document's matches joined, without those that are part of others."""
+    held = F.collect_set(F.struct("first_doc", "at", "n_words", "first_at", "first_words", "edits", "whole"))
+
+    def settle(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            found = []
+            for doc, own in zip(f["doc_id"], f["held"]):
+                by_first: dict[int, list[Match]] = {}
+                for x in own:
+                    a, c = x["at"], x["first_at"]
+                    m = Match(a, a + x["n_words"], c, c + x["first_words"], x["edits"], x["whole"])
+                    by_first.setdefault(x["first_doc"], []).append(m)
+                every = [(m, first) for first, ms in by_first.items() for m in join_matches(ms, most_edits)]
+                every = [(m, first) for m, first in every if m.whole or m.b - m.a - m.edits >= SURE]
+                reached = -1
+                for m, first in sorted(every, key=lambda x: (x[0].a, -x[0].b, x[1], x[0].c)):
+                    if m.b > reached:
+                        reached = m.b
+                        found.append((doc, m.a, m.b - m.a, m.edits, first, m.c, m.d - m.c, m.whole))
+            yield pd.DataFrame(found, columns=_columns(_MATCH))
+
+    return matches.groupBy("doc_id").agg(held.alias("held")).mapInPandas(settle, _MATCH)
+
+
+def _sources(matches: DataFrame) -> DataFrame:
+    """For each stretch that was copied: the stretch of all copies that overlap it."""
+    schema = "first_doc long, first_at int, first_words int, from_word int, from_words int"
+
+    def merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            found = []
+            for doc, held in zip(f["first_doc"], f["held"]):
+                group, reached = [], -1
+                for a, n in [*sorted((x["first_at"], x["first_words"]) for x in held), (None, 0)]:
+                    if group and (a is None or a >= reached):
+                        found += [(doc, *x, group[0][0], reached - group[0][0]) for x in group]
+                        group, reached = [], -1
+                    if a is not None:
+                        group.append((a, n))
+                        reached = max(reached, a + n)
+            yield pd.DataFrame(found, columns=_columns(schema))
+
+    held = F.collect_set(F.struct("first_at", "first_words")).alias("held")
+    return matches.groupBy("first_doc").agg(held).mapInPandas(merge, schema)
+
+
+def shared_passages(docs: DataFrame, most_edits: float = 0.2) -> DataFrame:
+    """(doc_id, first_word, n_words, cluster, removed) of passages that other documents have too.
+
+    Found are all runs of ``SURE`` words or more that two documents share, and
+    whole lines of any length. A passage goes on over words that were changed,
+    added or left out, as long as they are ``most_edits`` of its words or fewer.
+    A cluster holds a passage of the smallest doc_id that has it, and its copies
+    in other documents, which are marked ``removed``. A document's passages can
+    overlap when they come from several others. Words are runs of anything but
+    ASCII white space, with A-Z as a-z, counted from 0. Rows with a null doc_id
+    or without words have no passages; rows with equal doc_id are one document.
+    Other columns are ignored.
     """
     spark = docs.sparkSession
-    rows = 4
-    bands = bands_for(percent / 100, rows, recall)
-    folder = fresh_dir(spark, "paragraphs")
-    _units(docs, shingle, reach, min_line_words, rows, bands).write.parquet(folder)
+    folder = fresh_dir(spark, "fingerprints")
+    _units(docs).write.parquet(folder)
     units = spark.read.parquet(folder)
+    own = ["name", "n_words"]
+    seen = units.groupBy(*own).agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+    met = materialize(units.join(seen.where("first_doc < last_doc").drop("last_doc"), own))
+    firsts = met.where("doc_id = first_doc").groupBy(*own).agg(F.min("at").alias("first_at"))
+    hits = materialize(met.where("doc_id > first_doc").join(firsts, own).drop("name"))
+
+    ahead = F.col("first_at") - F.col("at")
+    near = hits.where("n_words = 0").groupBy("doc_id", "first_doc", ahead.alias("ahead"), F.floor(F.col("at") / _BLOCK))
+    near = near.agg(F.min("at").alias("a"), F.max("at").alias("b"))
+    lead = F.least(F.lit(_MARGIN), F.col("a"), F.col("a") + F.col("ahead"))
+    near = near.withColumn("at", F.col("a") - lead).withColumn("n_words", F.col("b") - F.col("at") + RUN + _MARGIN)
+    near = near.select("doc_id", "at", "n_words", "first_doc", (F.col("at") + F.col("ahead")).alias("first_at"))
+    near = materialize(near)
+    theirs = near.select(F.col("first_doc").alias("doc_id"), F.col("first_at").alias("at"), "n_words")
+    slices = materialize(_slices(docs, near.select("doc_id", "at", "n_words").union(theirs)))
+    there = slices.toDF("first_doc", "first_at", "n_words", "first_codes")
+    pairs = near.join(slices, ["doc_id", "at", "n_words"]).join(there, ["first_doc", "first_at", "n_words"])
+    lines = hits.where("n_words > 0").select(
+        "doc_id", "at", "n_words", F.lit(0).alias("edits"), "first_doc", "first_at",
+        F.col("n_words").alias("first_words"), F.lit(True).alias("whole"),
+    )
+    matches = materialize(_whole(_compared(pairs, most_edits).union(lines), most_edits))
 
-    lines = units.where("bands IS NOT NULL")
-    head = F.min_by(F.struct("doc_id", "first_word", "n_words", "n_shingles", "bands"), "doc_id")
-    heads = lines.groupBy(F.col("name").alias("id")).agg(head.alias("head")).select("id", "head.*")
-    keyed = heads.select("id", "doc_id", "first_word", "n_words", "n_shingles", F.posexplode("bands").alias("band", "key"))
-    met = keyed.groupBy("key").agg(F.count("*").alias("n_met")).where("n_met > 1")
-    store = fresh_dir(spark, "colliding-lines")
-    keyed.join(met, "key").write.parquet(store)
-    members = spark.read.parquet(store)
-    store = fresh_dir(spark, "line-sets")
-    wanted = members.select("doc_id", "first_word", "n_words", "id").distinct()
-    _line_sets(docs, wanted, shingle).dropDuplicates(["id"]).write.parquet(store)
-    members = members.select("key", "id", "n_shingles", "n_met")
-    known = connect(members, spark.read.parquet(store), percent)
-
-    place = ["doc_id", "first_word", "n_words"]
-    named = lines.select(*place, F.col("name").alias("id")).join(known, "id", "left")
-    named = named.select(*place, F.coalesce("component", "id").alias("cluster"))
-    pieces = units.where("bands IS NULL").select(*place, F.col("name").alias("cluster"))
-    found = None
-    for kind in (named, pieces):
-        spread = kind.groupBy("cluster").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-        shared = kind.join(spread.where("first_doc < last_doc"), "cluster")
-        shared = shared.select(*place, "cluster", (F.col("doc_id") > F.col("first_doc")).alias("removed"))
-        found = shared if found is None else found.union(shared)
-    return found
+    known = matches.join(_sources(matches), ["first_doc", "first_at", "first_words"])
+    cluster = F.xxhash64("first_doc", "from_word").alias("cluster")
+    copies = known.select("doc_id", F.col("at").alias("first_word"), "n_words", cluster, F.lit(True).alias("removed"))
+    kept = known.select(
+        F.col("first_doc").alias("doc_id"), F.col("from_word").alias("first_word"),
+        F.col("from_words").alias("n_words"), cluster, F.lit(False).alias("removed"),
+    )
+    return copies.union(kept.distinct())
