@@ -1,6 +1,7 @@
 """Finding credentials in text, with a random forest that removes look-alikes.
 
-Every long string of letters and digits is a candidate. The forest judges it
+Every long string of letters and digits is a candidate, and so is whatever is
+assigned to a word for credentials or begins like a known kind of key. The forest judges it
 from its length, the transitions between its characters, how much of it is
 plain words, the path it was found under and the words beside it. It learns
 from labelled findings.
@@ -29,19 +30,48 @@ PUBLIC_WORDS = (
 FEATURES = [
     "length", "entropy", "digit_share", "capital_share", "class_changes", "letter_runs", "repeats", "word_share",
     "path_public", "before_secret", "before_public", "after_public", "assigned", "quoted",
+    "known_prefix",
 ]
 
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_\-]{12,}={0,2}")
+#: A value of any length and characters behind a word for credentials; in quotes it can hold spaces.
+_ASSIGNED = re.compile(
+    rf"(?i:(?:{'|'.join(SECRET_WORDS)})[\w\-]*[\"']?\s*(?:=>|:=|[:=])\s*|\bbearer\s+)"
+    r"(?:\"([^\"\n]+)\"|'([^'\n]+)'|([^\s\"']\S*))"
+)
+#: How keys of well-known services begin.
+_KNOWN = re.compile(
+    r"(?<![A-Za-z0-9])(?:A[KS]IA[A-Z0-9]{16}|gh[opsur]_\w{20,}|github_pat_\w{20,}|glpat-[\w\-]{16,}|xox[abeoprs]-[\w\-]{10,}"
+    r"|[rs]k_(?:live|test)_\w{10,}|sk-[\w\-]{16,}|AIza[\w\-]{30,}|eyJ[\w\-]+\.[\w\-]+\.[\w\-]*)"
+)
 _LETTERS = re.compile(r"[a-z]{3,}")
 _PARTS = re.compile(r"[a-z]+|[0-9]+")
 _FINDING = "doc_id long, start_char long, end_char long, features array<double>"
 
 
 def candidates(text: str | None) -> Iterator[tuple[int, int]]:
-    """(start, end) of each string of 12 characters or more that has letters and digits."""
-    for m in _CANDIDATE.finditer(text or ""):
+    """(start, end) of each string that may be a credential, in order; none overlap.
+
+    These are values assigned to a word for credentials, keys with a known
+    beginning, and other strings of 12 characters or more with letters and digits.
+    """
+    text = text or ""
+    found = []
+    for m in _ASSIGNED.finditer(text):
+        start, end = m.span(m.lastindex)
+        if m.lastindex == 3:  # not quoted: what ends a clause is not part of it
+            end = start + len(m[3].rstrip(",;.)]}\"'"))
+        if end > start:
+            found.append((start, 0, end))
+    found += [(m.start(), 1, m.end()) for m in _KNOWN.finditer(text)]
+    for m in _CANDIDATE.finditer(text):
         if not m[0].isalpha() and any(c.isalpha() for c in m[0]) and any(c.isdigit() for c in m[0]):
-            yield m.start(), m.end()
+            found.append((m.start(), 2, m.end()))
+    reached = 0
+    for start, _, end in sorted(found):
+        if start >= reached:
+            yield start, end
+            reached = end
 
 
 def _class(c: str) -> int:
@@ -70,6 +100,7 @@ def describe(text: str, start: int, end: int, path: str | None, dictionary: set[
         float(bool(later & set(PUBLIC_WORDS))),
         float(before.rstrip(" \"'")[-1:] in ("=", ":")),
         float(before[-1:] in ("'", '"')),
+        float(bool(_KNOWN.match(own))),
     ]
 
 
