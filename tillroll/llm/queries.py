@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
+    centroids,
+    conversation_prefixes,
     decontamination,
+    exact_duplicates,
     licences,
     lines,
     near_duplicates,
@@ -78,3 +83,26 @@ def extract_page_text(spark: SparkSession, root: str) -> DataFrame:
 def find_licences(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices in every document."""
     return licences.find_licences(tables.documents(spark, root))
+
+
+def drop_exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Which document stays for each text, by a new digest index that takes in all documents."""
+    folder = fresh_dir(spark, "text-digests")
+    index = folder.rsplit("/", 1)[1].replace("-", "_")
+    exact_duplicates.open_index(spark, index, folder, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    found = exact_duplicates.deduplicate(tables.documents(spark, root), index)
+    digest = F.lower(F.hex("digest")).alias("text_sha256")
+    return found.select("doc_id", "keep_id", "group_size", "kept", digest)
+
+
+def build_prefix_tree(spark: SparkSession, root: str) -> DataFrame:
+    """The prefix tree of all conversations, each starting with turns of another one."""
+    return conversation_prefixes.prefix_tree(tables.conversations(spark, root))
+
+
+def cluster_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest of 16 centroids for every usable vector, after three rounds."""
+    assigned, final = centroids.cluster(tables.embeddings(spark, root))
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in final.tolist()]
+    of_cluster = F.element_at(F.array(*map(F.lit, digests or [""])), F.col("cluster") + 1)
+    return assigned.withColumn("centroid_sha256", of_cluster)

@@ -25,3 +25,13 @@ def benchmark(spark: SparkSession, root: str) -> DataFrame:
 def pages(spark: SparkSession, root: str) -> DataFrame:
     """page_id, url and raw html."""
     return spark.read.parquet(table_path(root, "pages"))
+
+
+def conversations(spark: SparkSession, root: str) -> DataFrame:
+    """conv_id, turn, role and text of each turn."""
+    return spark.read.parquet(table_path(root, "conversations"))
+
+
+def embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """vec_id and embedding, an array of numbers."""
+    return spark.read.parquet(table_path(root, "embeddings"))
