@@ -476,6 +476,14 @@ def stream_daily_category_report(spark: SparkSession, root: str) -> DataFrame:
     return streams.category_daily_totals(spark, _ingest(spark, root, with_items=True, max_files=1))
 
 
+def ingest_delivery_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Lands every delivery as a text file, ingests the folder as a stream and returns the delivery ledger."""
+    base = storage.fresh_dir(spark, "deliveries")
+    streams.land_deliveries(tables.sales_text_files(spark, root), f"{base}/landing")
+    streams.run_ingest(spark, f"{base}/landing", f"{base}/drops", text_files=True)
+    return streams.delivery_ledger(spark, f"{base}/drops")
+
+
 def reload_months(spark: SparkSession, root: str) -> DataFrame:
     """Loads the history, then merges the valid drop rows into their months; rows per partition."""
     sales = storage.fresh_dir(spark, "warehouse") + "/sales"

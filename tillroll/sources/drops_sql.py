@@ -69,3 +69,17 @@ SELECT d.record_date, k.item_category_id, k.item_category_name,
 FROM drop_facts d JOIN known_items k ON d.item_id = k.item_id
 GROUP BY 1, 2, 3 ORDER BY 1, 2
 """
+
+INGEST_DELIVERY_FOLDER = DROPS_CTE + """,
+deliveries AS (
+    SELECT file_name, received_at, received_at = min(received_at) OVER (PARTITION BY file_name) AS first
+    FROM (SELECT DISTINCT file_name, received_at FROM sales_text_files)
+),
+data_lines AS (SELECT file_name, received_at, count(*) AS n FROM drop_rows GROUP BY ALL),
+loaded AS (SELECT file_name, count(*) AS n FROM drop_facts GROUP BY ALL)
+SELECT d.file_name, d.received_at, CASE WHEN first THEN 'loaded' ELSE 'redelivered' END AS status,
+       coalesce(l.n, 0) AS data_lines,
+       CASE WHEN first THEN coalesce(f.n, 0) ELSE 0 END AS loaded_rows,
+       CASE WHEN first THEN coalesce(l.n, 0) - coalesce(f.n, 0) ELSE 0 END AS quarantined_lines
+FROM deliveries d LEFT JOIN data_lines l USING (file_name, received_at) LEFT JOIN loaded f USING (file_name)
+"""
