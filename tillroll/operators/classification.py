@@ -28,25 +28,26 @@ def _units():
     return F.col("units").cast("decimal(38,0)")
 
 
-def item_month_totals(rows: DataFrame) -> DataFrame:
-    """Revenue and units per item and month of year (``month`` NULL for undated rows).
+def item_month_totals(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Revenue and units per item and month of year (``month`` NULL for undated rows), and per ``by``.
 
     ``rows`` are measure rows (``tillroll.functions.measures.fact_measures``)
     or any pre-aggregate of them.
     """
-    return rows.groupBy("item_id", "month").agg(*measures.revenue_sums(), F.sum("units").alias("units")).select(
-        "item_id", "month", measures.summed_revenue().alias("revenue"), "units"
+    keys = [*by, "item_id", "month"]
+    return rows.groupBy(*keys).agg(*measures.revenue_sums(), F.sum("units").alias("units")).select(
+        *keys, measures.summed_revenue().alias("revenue"), "units"
     )
 
 
-def item_profile(rows: DataFrame) -> DataFrame:
-    """One row per item: exact revenue, units and the moments of its monthly units.
+def item_profile(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per item (and ``by``): exact revenue, units and the moments of its monthly units.
 
     Columns: ``item_id``, ``revenue`` (exact decimal), ``items_sold``,
     ``periods``/``units_sum``/``units_sq`` over months of the year with a
     dated, non-NULL unit sum, and ``dated`` (the item has a dated row).
     """
-    return item_month_totals(rows).groupBy("item_id").agg(
+    return item_month_totals(rows, by).groupBy(*by, "item_id").agg(
         F.sum("revenue").alias("revenue"),
         F.sum("units").alias("items_sold"),
         F.count(F.when(_valid(), F.col("units"))).alias("periods"),
@@ -174,6 +175,57 @@ def classified_items(
     )
 
 
+def classes_by_year(rows: DataFrame, abc=DEFAULT_ABC, xyz=DEFAULT_XYZ, rows_per_bucket=ranking.ROWS_PER_BUCKET) -> DataFrame:
+    """(year, item_id, revenue, class) with each year's items classified by that year's rows alone.
+
+    The class is both letters together, such as ``AX``. All years are ranked in
+    one pass. Undated rows belong to no year.
+    """
+    profile = materialize(item_profile(rows.filter(F.col("year").isNotNull()), ("year",)))
+    totals = profile.groupBy("year").agg(F.sum("revenue").alias("_S"), F.count("revenue").alias("_n"))
+    n_rows = totals.agg(F.sum("_n")).first()[0] or 0
+    running = ranking.running_totals_by_group(profile, "year", "revenue", "_running", n_rows, rows_per_bucket)
+    share = measures.ratio(F.when(F.col("revenue").isNull(), F.col("_S")).otherwise(F.col("_running")), "_S")
+    variation = measures.variation_from_moments("periods", "units_sum", "units_sq")
+    classed = running.join(totals, "year").withColumns({"cumulative_prop_sold": share, "var_coef": variation})
+    return classed.select(
+        "year", "item_id", "revenue", F.concat(abc_class(bounds=abc), xyz_class(bounds=xyz)).alias("class")
+    )
+
+
+def class_migration(rows: DataFrame, abc=DEFAULT_ABC, xyz=DEFAULT_XYZ, rows_per_bucket=ranking.ROWS_PER_BUCKET) -> DataFrame:
+    """How items move between classes from each year to the next, with their revenue in both.
+
+    Items without rows in one of the two years are of class ``none`` there. Only
+    years with rows in the following year too are a starting year.
+    """
+    classed = materialize(classes_by_year(rows, abc, xyz, rows_per_bucket))
+    years = {r["year"] for r in classed.select("year").distinct().collect()}  # bounded by the calendar
+    starts = [y for y in years if y + 1 in years]
+
+    def side(name: str, year: str) -> DataFrame:
+        """Each item's class as that of the first (``from``) or second (``to``) year of a pair."""
+        own = {s: (F.col("class"), F.col("revenue")) if s == name else (F.lit(None), F.lit(None)) for s in ("from", "to")}
+        columns = [c.cast(t).alias(f"{s}_{n}") for s, cs in own.items() for c, t, n in zip(cs, ("string", "decimal(38,2)"), "cr")]
+        return classed.select(F.expr(year).alias("from_year"), "item_id", *columns).filter(F.col("from_year").isin(starts))
+
+    both = side("from", "year").unionByName(side("to", "year - 1"))
+    items = both.groupBy("from_year", "item_id").agg(*[F.max(f"{s}_{n}").alias(f"{s}_{n}") for s in ("from", "to") for n in "cr"])
+    return (
+        items.groupBy(
+            "from_year",
+            F.coalesce("from_c", F.lit("none")).alias("from_class"),
+            F.coalesce("to_c", F.lit("none")).alias("to_class"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("number_of_items"),
+            measures.to_double(F.sum("from_r")).alias("sales_from"),
+            measures.to_double(F.sum("to_r")).alias("sales_to"),
+        )
+        .orderBy("from_year", "from_class", "to_class")
+    )
+
+
 def class_columns() -> list:
     """The public columns of a classified item."""
     return [

@@ -119,3 +119,41 @@ ORDER BY t.rev DESC NULLS LAST, t.item_id NULLS LAST
 SEGMENT_TOP_AX = _SEGMENT.replace("{abc}", "A").replace("{xyz}", "X")
 SEGMENT_TOP_BX = _SEGMENT.replace("{abc}", "B").replace("{xyz}", "X")
 SEGMENT_TOP_CZ = _SEGMENT.replace("{abc}", "C").replace("{xyz}", "Z")
+
+# Items classified year by year, and their moves from each year to the next.
+CLASS_MIGRATION = FACTS_CTE + """,
+im AS (
+    SELECT year, item_id, month, sum(item_price * item_count_day) AS rev, sum(item_count_day) AS u
+    FROM facts_full WHERE record_date IS NOT NULL GROUP BY ALL
+),
+item AS (
+    SELECT year, item_id, sum(rev) AS rev,
+           CASE WHEN count(u) > 0 THEN
+               sqrt(CAST(count(u) * sum(CAST(u AS HUGEINT) * u) - sum(CAST(u AS HUGEINT)) * sum(CAST(u AS HUGEINT)) AS DOUBLE))
+               / nullif(CAST(sum(u) AS DOUBLE), 0) END AS v
+    FROM im GROUP BY ALL
+),
+shared AS (
+    SELECT *, CAST(CASE WHEN rev IS NULL THEN sum(rev) OVER (PARTITION BY year)
+                        ELSE sum(rev) OVER (PARTITION BY year ORDER BY rev DESC NULLS LAST
+                                            RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS DOUBLE)
+              / nullif(CAST(sum(rev) OVER (PARTITION BY year) AS DOUBLE), 0) AS c
+    FROM item
+),
+classed AS (
+    SELECT year, item_id, rev,
+           CASE WHEN c <= 0.70 THEN 'A' WHEN c > 0.70 AND c < 0.95 THEN 'B' ELSE 'C' END
+           || CASE WHEN v <= 0.1 THEN 'X' WHEN v > 0.1 AND v < 0.25 THEN 'Y' ELSE 'Z' END AS class
+    FROM shared
+),
+years AS (
+    SELECT DISTINCT a.year FROM classed a WHERE a.year + 1 IN (SELECT year FROM classed)
+)
+SELECT y.year AS from_year, coalesce(f.class, 'none') AS from_class, coalesce(t.class, 'none') AS to_class,
+       count(*) AS number_of_items, CAST(sum(f.rev) AS DOUBLE) AS sales_from, CAST(sum(t.rev) AS DOUBLE) AS sales_to
+FROM years y CROSS JOIN (SELECT DISTINCT item_id FROM classed) i
+LEFT JOIN classed f ON f.year = y.year AND f.item_id IS NOT DISTINCT FROM i.item_id
+LEFT JOIN classed t ON t.year = y.year + 1 AND t.item_id IS NOT DISTINCT FROM i.item_id
+WHERE f.year IS NOT NULL OR t.year IS NOT NULL
+GROUP BY ALL
+"""

@@ -102,6 +102,32 @@ def category_backfill(rows: DataFrame, known_items: DataFrame) -> DataFrame:
     )
 
 
+def restated_categories(history: DataFrame, late: DataFrame, known_items: DataFrame) -> DataFrame:
+    """The category report of every past day that late rows touch, with its values before and after.
+
+    ``history`` and ``late`` are measure rows. A day is touched when it isn't
+    after the last day of the history and has a late row of a known item. All
+    its categories are listed; ``sales_before`` and ``items_sold_before`` are NULL
+    for those that the history has no row of.
+    """
+    last = history.agg(F.max("record_date")).first()[0]
+    late = late.join(known_items.select("item_id"), "item_id", "left_semi")
+    touched = late.filter(F.col("record_date") <= F.lit(last)).select("record_date").distinct()
+    rows = history.withColumn("late", F.lit(False)).unionByName(late.withColumn("late", F.lit(True)))
+    per_item = _per_item(rows.join(touched, "record_date", "left_semi"), ["record_date", "item_id", "late"])
+    before = [F.when(~F.col("late"), F.col(c)) for c in ("revenue", "items_sold")]
+    return (
+        per_item.join(known_items.select("item_id", "item_category_id", "item_category_name"), "item_id")
+        .groupBy("record_date", "item_category_id", "item_category_name")
+        .agg(
+            measures.to_double(F.sum(before[0])).alias("sales_before"),
+            measures.to_double(F.sum("revenue")).alias("sales"),
+            F.sum(before[1]).alias("items_sold_before"),
+            F.sum("items_sold").alias("items_sold"),
+        )
+    )
+
+
 def top_revenue_backfill(rows: DataFrame, known_items: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` known items with the highest revenue on every dated day.
 

@@ -43,9 +43,11 @@ def normalize_sales(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
-def raw_measures(raw: DataFrame) -> DataFrame:
+def raw_measures(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Additive measures straight from raw rows, parsed as ``normalize_sales`` does.
 
+    Columns named in ``keep`` (such as the shop) pass through unchanged.
+
     The price goes from the float to whole cents without a decimal on the
     way, which keeps the per-row work in plain integer arithmetic.
     """
@@ -57,12 +59,14 @@ def raw_measures(raw: DataFrame) -> DataFrame:
         F.col("item_id").cast("bigint").alias("item_id"),
         cents.alias("_cents"),
         units.alias("_units"),
+        *(keep or []),
     ).select(
         "record_date",
         F.year("record_date").alias("year"),
         F.month("record_date").alias("month"),
         "item_id",
         *measures.measure_columns(F.col("_cents"), F.col("_units")),
+        *(keep or []),
     )
 
 

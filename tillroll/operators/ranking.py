@@ -23,16 +23,19 @@ from tillroll.sources.storage import materialize
 ROWS_PER_BUCKET = 250_000
 
 
-def in_buckets(values: DataFrame, column: str, n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """``values`` with ``_bucket``, which numbers ranges of ``column`` in ascending order.
+def in_buckets(
+    values: DataFrame, columns: str | list[str], n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET
+) -> DataFrame:
+    """``values`` with ``_bucket``, which numbers ranges of ``columns`` in ascending order.
 
     The rows are stored with their bucket, so that it stays the same in every
-    later read. ``column`` holds each value once and no NULL.
+    later read. Each value of ``columns`` occurs once and none is NULL.
     """
+    columns = [columns] if isinstance(columns, str) else columns
     buckets = math.ceil(n_rows / max(1, rows_per_bucket))
     if buckets <= 1:
         return values.withColumn("_bucket", F.lit(0))
-    return materialize(values.repartitionByRange(buckets, column).withColumn("_bucket", F.spark_partition_id()))
+    return materialize(values.repartitionByRange(buckets, *columns).withColumn("_bucket", F.spark_partition_id()))
 
 
 def running_total_from_top(
@@ -75,6 +78,34 @@ def running_total_from_top(
     return df.join(running, value, "left")
 
 
+def running_totals_by_group(
+    df: DataFrame, group: str, value: str, out: str, n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET
+) -> DataFrame:
+    """As ``running_total_from_top``, for all values of ``group`` at once.
+
+    Buckets are ranges of group and value together, so a large group spreads
+    over many of them and small ones share one; there is no pass for each group.
+    ``df`` should be materialized; ``n_rows`` counts its non-NULL values.
+    """
+    ties = df.filter(F.col(value).isNotNull()).groupBy(group, value).agg(F.sum(value).alias("_tie_total"))
+    bucketed = in_buckets(ties, [group, value], n_rows, rows_per_bucket)
+    # One row for each group in each bucket, which is small: a bucket holds many rows.
+    per_bucket = bucketed.groupBy(group, "_bucket").agg(F.sum("_tie_total").alias("_bucket_total"))
+    higher = Window.partitionBy(group).orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    above = per_bucket.select(
+        group, "_bucket", F.coalesce(F.sum("_bucket_total").over(higher), F.lit(0)).alias("_above")
+    )
+    within = Window.partitionBy("_bucket", group).orderBy(F.desc(value)).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    running = (
+        bucketed.withColumn("_within", F.sum("_tie_total").over(within))
+        .join(above, ["_bucket", group])
+        .select(group, value, (F.col("_above") + F.col("_within")).alias(out))
+    )
+    return df.join(running, [group, value], "left")
+
+
 def exact_quantiles(
     df: DataFrame,
     column: str,

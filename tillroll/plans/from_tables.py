@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import measures
 from tillroll.operators import classification as cls
-from tillroll.operators import daily, distributions, pricing, timeseries
+from tillroll.operators import daily, distributions, forecast, pricing, products, shops, timeseries
 from tillroll.operators import facts as fx
 from tillroll.plans import reports, warehouse
 from tillroll.sources import drops, schemas, storage, tables, text
@@ -116,6 +116,23 @@ def segment_top_cz(spark: SparkSession, root: str) -> DataFrame:
     return _segment(spark, root, "C", "Z")
 
 
+def class_migration(spark: SparkSession, root: str) -> DataFrame:
+    return cls.class_migration(_rows(spark, root), ABC_BOUNDS, XYZ_BOUNDS)
+
+
+def consolidate_products(spark: SparkSession, root: str) -> DataFrame:
+    return products.consolidate(_rows(spark, root), tables.catalog_items(spark, root))
+
+
+def forecast_item_demand(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.item_demand(_rows(spark, root))
+
+
+def shop_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    rows = fx.raw_measures(tables.shop_sales(spark, root), keep=["shop_id"])
+    return shops.scorecard(rows, tables.shops(spark, root))
+
+
 # ---- daily reports --------------------------------------------------------------
 
 
@@ -496,6 +513,13 @@ def reload_months(spark: SparkSession, root: str) -> DataFrame:
 # ---- report jobs ----------------------------------------------------------------------------
 
 
+def restate_daily_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Ingests the drop files and reissues the category report of each past day that they touch."""
+    late = measures.fact_measures(streams.drop_facts(spark, _ingest(spark, root)))
+    folder = storage.fresh_dir(spark, "restated-reports")
+    return reports.restate_daily_reports(_rows(spark, root), late, known_items(spark, root), folder)
+
+
 def daily_report(spark: SparkSession, root: str, report_date: dt.date = DROP_REPORT_DATE) -> DataFrame:
     base = storage.fresh_dir(spark, "daily-report")
     return reports.run_daily_report(

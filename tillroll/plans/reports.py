@@ -19,6 +19,7 @@ from tillroll.operators import classification as cls
 from tillroll.operators import daily, pricing, timeseries
 from tillroll.plans import warehouse
 from tillroll.sources import text
+from tillroll.sources.storage import materialize
 from tillroll.streaming import drops as streams
 
 
@@ -109,6 +110,22 @@ def run_daily_report(
         totals.unpersist()
 
 
+def restate_daily_reports(history: DataFrame, late: DataFrame, known_items: DataFrame, out_dir: str) -> DataFrame:
+    """Reissue the category report of every past day that late sales touch, and return what changed.
+
+    ``history`` and ``late`` are measure rows. Each touched day gets one headed CSV
+    file in ``out_dir``/record_date=<day>, which takes the place of an earlier one
+    once all are written; the reports of other days stay as they are. Running it
+    again with the same rows gives the same reports.
+    """
+    changes = materialize(daily.restated_categories(history, late, known_items))
+    columns = ["record_date", "item_category_id", "item_category_name", "sales", "items_sold"]
+    order = ["record_date", F.desc_nulls_last("sales"), "item_category_id"]
+    report = changes.select(*columns).repartition("record_date").sortWithinPartitions(*order)
+    text.write_delimited(report, out_dir, ",", partition_by=["record_date"], replace_partitions_only=True)
+    return changes
+
+
 # Calendar cycles of the seasonal reports and the report name suffix of each.
 SEASONAL_REPORTS = {
     "day_of_week": "days_of_week",

@@ -83,3 +83,21 @@ SELECT d.file_name, d.received_at, CASE WHEN first THEN 'loaded' ELSE 'redeliver
        CASE WHEN first THEN coalesce(l.n, 0) - coalesce(f.n, 0) ELSE 0 END AS quarantined_lines
 FROM deliveries d LEFT JOIN data_lines l USING (file_name, received_at) LEFT JOIN loaded f USING (file_name)
 """
+
+RESTATE_DAILY_REPORTS = DROPS_CTE + """,
+late AS (SELECT d.* FROM drop_facts d WHERE item_id IN (SELECT item_id FROM known_items)),
+touched AS (
+    SELECT DISTINCT record_date FROM late WHERE record_date <= (SELECT max(record_date) FROM facts_full)
+),
+every AS (
+    SELECT record_date, item_id, item_price * item_count_day AS rev, item_count_day AS units, true AS old FROM facts_full
+    UNION ALL
+    SELECT record_date, item_id, item_price * item_count_day, item_count_day, false FROM late
+)
+SELECT e.record_date, k.item_category_id, k.item_category_name,
+       CAST(sum(rev) FILTER (old) AS DOUBLE) AS sales_before, CAST(sum(rev) AS DOUBLE) AS sales,
+       CAST(sum(units) FILTER (old) AS BIGINT) AS items_sold_before, CAST(sum(units) AS BIGINT) AS items_sold
+FROM every e JOIN known_items k ON e.item_id = k.item_id
+WHERE e.record_date IN (SELECT record_date FROM touched)
+GROUP BY ALL
+"""

@@ -37,9 +37,13 @@ def write_delimited(
     sep: str = ",",
     single_file: bool = False,
     partition_by: list[str] | None = None,
+    replace_partitions_only: bool = False,
 ) -> None:
     """Write ``df`` as headed delimited text, replacing what is at ``path``.
 
+    With ``replace_partitions_only``, folders of ``partition_by`` values that
+    ``df`` lacks stay as they are, and the others are replaced once all rows are written.
+
     ``single_file`` funnels the rows through one task into one file, which
     suits small reports; large outputs should keep one file per partition.
     """
@@ -52,6 +56,8 @@ def write_delimited(
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if replace_partitions_only:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.csv(path)
 
 
@@ -101,7 +107,7 @@ def split_by_key(df: DataFrame, path: str, key: str) -> None:
 
 def read_split(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back the file sets of ``split_by_key``; the folder key is dropped."""
-    return read_delimited(spark, path, schema, ",").select(*[f.name for f in schema.fields])
+    return read_delimited(spark, path, schema, ",", multi_line=True).select(*[f.name for f in schema.fields])
 
 
 def write_report_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
