@@ -53,8 +53,8 @@ def variation_from_moments(n: Column | str, s1: Column | str, s2: Column | str)
 # Additive measures of a fact row. Money is in whole cents: ``revenue`` is a
 # bigint for rows of less than 2^31 cents (billions of them fit a bigint sum)
 # and ``revenue_wide`` an exact decimal for the rest, so the
-# common case sums as plain integers.
-MEASURES = ["revenue", "revenue_wide", "units", "price_sum", "price_rows"]
+# common case sums as plain integers. ``price_sum`` and ``price_wide`` likewise.
+MEASURES = ["revenue", "revenue_wide", "units", "price_sum", "price_wide", "price_rows"]
 _SAFE_CENTS = 2**31
 
 
@@ -67,7 +67,8 @@ def measure_columns(cents: Column, units: Column) -> list[Column]:
         F.when(safe, cents * units.cast("bigint")).alias("revenue"),
         F.when(~safe, cents.cast("decimal(20,0)") * units.cast("decimal(10,0)")).alias("revenue_wide"),
         units.alias("units"),
-        cents.alias("price_sum"),
+        F.when(small, cents).alias("price_sum"),
+        F.when(~small, cents.cast("decimal(20,0)")).alias("price_wide"),
         cents.isNotNull().cast("bigint").alias("price_rows"),
     ]
 
@@ -77,22 +78,16 @@ def revenue_sums() -> list[Column]:
     return [F.sum("revenue").alias("revenue"), F.sum("revenue_wide").alias("revenue_wide")]
 
 
-def summed_revenue(long: str = "revenue", wide: str = "revenue_wide") -> Column:
-    """Exact revenue as ``decimal(38,2)`` from summed cents; NULL when both sums are NULL."""
-    total = F.coalesce(F.col(long).cast("decimal(38,0)"), F.lit(0)) + F.coalesce(
-        F.col(wide).cast("decimal(38,0)"), F.lit(0)
-    )
+def summed_revenue(long: Column | str = "revenue", wide: Column | str = "revenue_wide") -> Column:
+    """Exact money as ``decimal(38,2)`` from summed cents; NULL when both sums are NULL."""
+    long, wide = _col(long), _col(wide)
+    total = F.coalesce(long.cast("decimal(38,0)"), F.lit(0)) + F.coalesce(wide.cast("decimal(38,0)"), F.lit(0))
     cents = F.lit(0.01).cast("decimal(2,2)")
-    return F.when(F.col(long).isNull() & F.col(wide).isNull(), F.lit(None)).otherwise(
+    return F.when(long.isNull() & wide.isNull(), F.lit(None)).otherwise(
         (total * cents).cast("decimal(38,2)")
     )
 
 
-def cents_to_money(c: Column | str) -> Column:
-    """Summed cents as exact ``decimal(38,2)``."""
-    return (_col(c).cast("decimal(38,0)") * F.lit(0.01).cast("decimal(2,2)")).cast("decimal(38,2)")
-
-
 def fact_measures(facts: DataFrame) -> DataFrame:
     """Typed fact rows as additive measures, keyed by date and item.
 

@@ -149,12 +149,14 @@ def classified_items(
     xyz=DEFAULT_XYZ,
     monthly_variation: bool = False,
     rows_per_bucket: int = ranking.ROWS_PER_BUCKET,
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """Every item with shares, ``var_coef`` and classes, plus exact helper columns.
 
     Helper columns ``revenue``, ``_S`` and ``_U`` stay for exact sums
     downstream; ``class_columns()`` selects the public ones. The item profile
-    is written to the checkpoint folder once and reused.
+    is written to the checkpoint folder once and reused, unless a caller that
+    removes it afterwards passes its own.
     """
     if monthly_variation:
         # Both the item profile and the calendar-month variation roll up from
@@ -162,9 +164,9 @@ def classified_items(
         months = materialize(
             rows.groupBy("item_id", "year", "month").agg(*[F.sum(m).alias(m) for m in measures.MEASURES])
         )
-        shares = with_shares(item_profile(months), rows_per_bucket)
+        shares = with_shares(materialize(item_profile(months)), rows_per_bucket)
         return classify(shares, calendar_month_variation(months), abc, xyz)
-    profile = materialize(item_profile(rows))
+    profile = profile or materialize(item_profile(rows))
     shares = with_shares(profile, rows_per_bucket)
     # Month-of-year variation comes from the same per-item rows: no join needed.
     pooled = F.when(F.col("dated"), measures.variation_from_moments("periods", "units_sum", "units_sq"))

@@ -114,10 +114,11 @@ def describe(df: DataFrame, columns: list[str]) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of each column.
 
     One pass gives the moments for all columns; quartiles are exact order
-    statistics per column, fetched as at most two values each.
+    statistics, found for all columns together.
     """
     frozen = materialize(df.select(*columns))
-    quartiles = {c: ranking.exact_quantiles(frozen, c, list(_SUMMARY_QS))[1] for c in columns}
+    found = ranking.exact_quantiles_of(frozen, columns, list(_SUMMARY_QS))
+    quartiles = {c: own for c, (_, own) in found.items()}
 
     def pick(q: float):
         expr = F.lit(None).cast("double")

@@ -156,17 +156,8 @@ def check_sales_rows(
     )
 
 
-def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(failing rows with ``reasons``, passing rows), from ``check_sales_rows``.
-
-    The sorted reason list is built only for failing rows, after the filter.
-    """
-    flags = [c for c in checked.columns if c.startswith("_") and c[1:] in REASONS]
-    data = [c for c in checked.columns if c not in flags]
-    failed = F.lit(False)
-    for c in flags:
-        failed = failed | F.col(c)
+def with_reasons(checked: DataFrame) -> DataFrame:
+    """The rows of ``check_sales_rows`` with the sorted ``reasons`` they fail for and whether they ``passed``."""
     reasons = F.array_compact(F.array(*[F.when(F.col(f"_{n}"), F.lit(n)) for n in REASONS]))
-    failing = checked.filter(failed).select(*data, reasons.alias("reasons"))
-    passing = checked.filter(~failed).select(*data)
-    return failing, passing
+    data = [c for c in checked.columns if c[1:] not in REASONS]
+    return checked.select(*data, reasons.alias("reasons")).withColumn("passed", F.size("reasons") == 0)

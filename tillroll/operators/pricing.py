@@ -16,7 +16,7 @@ from tillroll.functions import measures
 def item_price_sums(rows: DataFrame) -> DataFrame:
     """Per item: exact price sum (``decimal``), priced-row count and units, from measure rows."""
     return rows.groupBy("item_id").agg(
-        measures.cents_to_money(F.sum("price_sum")).alias("price_sum"),
+        measures.summed_revenue(F.sum("price_sum"), F.sum("price_wide")).alias("price_sum"),
         F.sum("price_rows").alias("price_rows"),
         F.sum("units").alias("items_sold"),
     )
@@ -82,7 +82,7 @@ def category_avg_price(stats: DataFrame) -> DataFrame:
 def category_item_prices(rows: DataFrame, known_items: DataFrame, categories: DataFrame) -> DataFrame:
     """Mean price of every known, sold item in ``categories`` (a small id table)."""
     chosen = known_items.join(
-        F.broadcast(categories.select("item_category_id")), "item_category_id", "left_semi"
+        categories.select("item_category_id"), "item_category_id", "left_semi"
     )
     return (
         item_price_sums(rows)

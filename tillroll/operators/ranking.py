@@ -107,68 +107,67 @@ def running_totals_by_group(
 
 
 def exact_quantiles(
-    df: DataFrame,
-    column: str,
-    qs: list[float],
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    df: DataFrame, column: str, qs: list[float], rows_per_bucket: int = ROWS_PER_BUCKET
 ) -> tuple[int, dict[float, float | None]]:
-    """(count, {q: quantile}) of the non-NULL values of ``column``, exactly.
+    """(count, {q: quantile}) of the non-NULL values of one column; see ``exact_quantiles_of``."""
+    return exact_quantiles_of(df, [column], qs, rows_per_bucket)[column]
+
+
+def exact_quantiles_of(
+    df: DataFrame, columns: list[str], qs: list[float], rows_per_bucket: int = ROWS_PER_BUCKET
+) -> dict[str, tuple[int, dict[float, float | None]]]:
+    """{column: (count, {q: quantile})} of the non-NULL values of each column, exactly.
 
     Quantiles interpolate linearly between the sorted values at positions
-    ``floor(q * (n - 1))`` and the next one. Only the buckets holding those
-    positions are ranked, and only within themselves; the driver receives the
-    bucket counts and at most two values per quantile. ``df`` should be
-    materialized.
+    ``floor(q * (n - 1))`` and the next one. All columns are partitioned into
+    buckets together, so the number of jobs doesn't grow with them. Only the
+    buckets holding those positions are ranked, and only within themselves; the
+    driver receives the bucket counts and at most two values per quantile. ``df``
+    should be materialized.
     """
-    vals = df.select(F.col(column).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    n = vals.count()
-    if n == 0:
-        return 0, {q: None for q in qs}
-    counted = vals.groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
-    bucketed = in_buckets(counted, "_v", n, rows_per_bucket)
-    if n <= rows_per_bucket:
-        sizes = {0: n}
-    else:
-        sizes = dict(bucketed.groupBy("_bucket").agg(F.sum("_c")).collect())
-    offsets, start = {}, 0
-    for b in sorted(sizes):
-        offsets[b] = start
-        start += sizes[b]
-
-    def bucket_for(rank: int) -> int:
-        for b in sorted(sizes):
-            if offsets[b] <= rank < offsets[b] + sizes[b]:
-                return b
-        raise ValueError(f"rank {rank} outside 0..{n - 1}")
-
-    positions = {}
-    for q in qs:
-        p = q * (n - 1)
-        lo = math.floor(p)
-        positions[q] = (p, lo, min(lo + 1, n - 1))
-    ranks = sorted({r for _, lo, hi in positions.values() for r in (lo, hi)})
-    wanted = sorted({bucket_for(r) for r in ranks})
-    offset_expr = F.create_map(*[x for b in wanted for x in (F.lit(b), F.lit(offsets[b]))])
-    window = Window.partitionBy("_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (
-        bucketed.filter(F.col("_bucket").isin(wanted))
-        .withColumn("_end", offset_expr[F.col("_bucket")] + F.sum("_c").over(window))
-        .withColumn("_start", F.col("_end") - F.col("_c"))
-    )
-    hit = F.lit(False)
-    for r in ranks:
-        hit = hit | ((F.col("_start") <= r) & (F.lit(r) < F.col("_end")))
-    rows = ranked.filter(hit).select("_v", "_start", "_end").collect()
-
-    def value_at(rank: int) -> float:
-        for v, s, e in rows:
-            if s <= rank < e:
-                return v
-        raise ValueError(f"no value at rank {rank}")
-
-    result = {}
-    for q, (p, lo, hi) in positions.items():
-        v_lo = value_at(lo)
-        frac = p - lo
-        result[q] = v_lo if frac == 0 else v_lo + frac * (value_at(hi) - v_lo)
-    return n, result
+    pairs = [F.struct(F.lit(i).alias("_of"), F.col(c).cast("double").alias("_v")) for i, c in enumerate(columns)]
+    values = df.select(F.inline(F.array(*pairs))).filter(F.col("_v").isNotNull())
+    counted = values.groupBy("_of", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    bucketed = in_buckets(counted, ["_of", "_v"], values.count(), rows_per_bucket)
+    sizes: dict[int, list[tuple[int, int]]] = {i: [] for i in range(len(columns))}
+    for of, bucket, n in sorted(map(tuple, bucketed.groupBy("_of", "_bucket").agg(F.sum("_c")).collect())):
+        sizes[of].append((bucket, n))
+
+    # The positions wanted of each column, and the buckets that hold them with the values before each.
+    totals = {of: sum(n for _, n in own) for of, own in sizes.items()}
+    ranks = {of: set() for of in sizes}
+    for of, n in totals.items():
+        for q in qs if n else []:
+            low = math.floor(q * (n - 1))
+            ranks[of] |= {low, min(low + 1, n - 1)}
+    starts = {}
+    for of, own in sizes.items():
+        before = 0
+        for bucket, n in own:
+            if any(before <= r < before + n for r in ranks[of]):
+                starts[of, bucket] = before
+            before += n
+    held: dict[int, list[tuple[int, int, float]]] = {of: [] for of in sizes}
+    if starts:
+        before = F.create_map(*[x for (of, b), n in starts.items() for x in (F.lit(f"{of}/{b}"), F.lit(n))])
+        window = Window.partitionBy("_bucket", "_of").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranked = bucketed.withColumn("_before", before[F.concat_ws("/", "_of", "_bucket")]).filter("_before IS NOT NULL")
+        ranked = ranked.withColumn("_end", F.col("_before") + F.sum("_c").over(window))
+        start = F.col("_end") - F.col("_c")
+        hit = F.lit(False)
+        for of, own in ranks.items():
+            for r in own:
+                hit |= (F.col("_of") == of) & (start <= r) & (F.col("_end") > r)
+        for row in ranked.filter(hit).select("_of", start.alias("_start"), "_end", "_v").collect():
+            held[row["_of"]].append((row["_start"], row["_end"], row["_v"]))
+
+    def quantile(of: int, q: float) -> float | None:
+        n = totals[of]
+        if not n:
+            return None
+        place = q * (n - 1)
+        low = math.floor(place)
+        at = {r: next(v for s, e, v in held[of] if s <= r < e) for r in {low, min(low + 1, n - 1)}}
+        return at[low] if place == low else at[low] + (place - low) * (at[low + 1] - at[low])
+
+    return {c: (totals[i], {q: quantile(i, q) for q in qs}) for i, c in enumerate(columns)}

@@ -128,7 +128,7 @@ def dated_item_revenue(rows: DataFrame) -> DataFrame:
 def category_daily_revenue(per_item: DataFrame, known_items: DataFrame, categories: DataFrame) -> DataFrame:
     """Exact revenue per dated day and category, for known items in ``categories``."""
     chosen = known_items.join(
-        F.broadcast(categories.select("item_category_id")), "item_category_id", "left_semi"
+        categories.select("item_category_id"), "item_category_id", "left_semi"
     ).select("item_id", "item_category_id")
     return (
         per_item.join(chosen, "item_id")

@@ -217,7 +217,7 @@ def category_avg_price(spark: SparkSession, root: str) -> DataFrame:
 
 def top_category_item_prices(spark: SparkSession, root: str) -> DataFrame:
     # The top categories and their items' prices roll up from one stored aggregate per item.
-    sums = [F.sum(m).alias(m) for m in ("price_sum", "price_rows", "units")]
+    sums = [F.sum(m).alias(m) for m in ("price_sum", "price_wide", "price_rows", "units")]
     per_item = storage.materialize(_rows(spark, root).groupBy("item_id").agg(*sums))
     known = known_items(spark, root)
     top = pricing.top_categories(pricing.category_stats(per_item, known), "items_sold", 5)
@@ -348,13 +348,12 @@ def validate_sales_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def load_checked_sales(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """Stores passing history rows under ``folder``/sales and failing ones, returned, under /quarantine."""
-    checked = fx.check_sales_rows(tables.shop_sales(spark, root), tables.catalog_items(spark, root)).persist()
-    try:
-        failing, passing = fx.split_checked(checked)
-        failing.write.parquet(f"{folder}/quarantine")
-        warehouse.load_sales_history(passing, f"{folder}/sales")
-    finally:
-        checked.unpersist()
+    checked = fx.check_sales_rows(tables.shop_sales(spark, root), tables.catalog_items(spark, root))
+    # Every row is checked and written once; each outcome is then read from its own folder.
+    fx.with_reasons(checked).write.partitionBy("passed").parquet(f"{folder}/checked")
+    stored = spark.read.parquet(f"{folder}/checked")
+    stored.filter("NOT passed").drop("passed").write.parquet(f"{folder}/quarantine")
+    warehouse.load_sales_history(stored.filter("passed"), f"{folder}/sales")
     return spark.read.parquet(f"{folder}/quarantine")
 
 
@@ -451,6 +450,24 @@ def write_sales_table(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def compact_sales_table(spark: SparkSession, root: str) -> DataFrame:
+    """Appends each drop file to the loaded history, then merges small files; rows and files per partition."""
+    path = storage.fresh_dir(spark, "warehouse") + "/sales"
+    warehouse.load_sales_history(tables.shop_sales(spark, root), path)
+    late = streams.drop_facts(spark, _ingest(spark, root)).persist()
+    try:
+        for file in late.select("file_name").distinct().toLocalIterator():
+            batch = late.filter(F.col("file_name") == file["file_name"])
+            warehouse.append_sales_rows(batch.withColumnRenamed("file_name", "source_file"), path)
+    finally:
+        late.unpersist()
+    warehouse.compact_sales_table(spark, path)
+    rows = warehouse.partition_summary(warehouse.read_sales_table(spark, path))
+    files = warehouse.table_files(spark, path).select(F.struct("year", "month").alias("part"), "files")
+    joined = rows.join(files, F.struct("year", "month").eqNullSafe(F.col("part")))
+    return joined.select(*rows.columns, "files").orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("month"))
+
+
 def register_tables(spark: SparkSession, root: str) -> DataFrame:
     base = storage.fresh_dir(spark, "warehouse")
     warehouse.load_sales_history(tables.shop_sales(spark, root), f"{base}/sales")

@@ -19,7 +19,7 @@ from tillroll.operators import classification as cls
 from tillroll.operators import daily, pricing, timeseries
 from tillroll.plans import warehouse
 from tillroll.sources import text
-from tillroll.sources.storage import materialize
+from tillroll.sources.storage import discard, materialize
 from tillroll.streaming import drops as streams
 
 
@@ -49,7 +49,7 @@ def _write_all(spark: SparkSession, reports: dict[str, DataFrame], out_dir: str,
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in reports}
 
     def write(name: str) -> None:
-        text.write_delimited(reports[name], paths[name], ",", single_file=name not in large)
+        text.write_report_csv(reports[name], paths[name], single_file=name not in large)
 
     with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
         futures = [pool.submit(write, name) for name in reports]
@@ -183,10 +183,14 @@ def run_cumulative_report(
     """
     rows = measures.day_item_totals(measure_rows).persist()
     kept = [rows, known_items.persist()]
+    profile = None
     try:
-        kept.append(cls.classified_items(rows).persist())
+        profile = materialize(cls.item_profile(rows))
+        kept.append(cls.classified_items(rows, profile=profile).persist())
         kept.append(pricing.category_stats(rows, known_items).persist())
         return _write_all(spark, cumulative_reports(*kept), out_dir, CATALOG_SIZED)
     finally:
         for shared in kept:
             shared.unpersist()
+        if profile is not None:
+            discard(profile)

@@ -101,3 +101,13 @@ FROM every e JOIN known_items k ON e.item_id = k.item_id
 WHERE e.record_date IN (SELECT record_date FROM touched)
 GROUP BY ALL
 """
+
+COMPACT_SALES_TABLE = DROPS_CTE + """,
+every AS (
+    SELECT year, month, item_price, item_count_day FROM facts_full
+    UNION ALL SELECT year, month, item_price, item_count_day FROM drop_facts
+)
+SELECT year, month, count(*) AS row_count, CAST(sum(item_count_day) AS BIGINT) AS units,
+       CAST(sum(item_price * item_count_day) AS DOUBLE) AS revenue, CAST(1 AS BIGINT) AS files
+FROM every GROUP BY year, month
+"""

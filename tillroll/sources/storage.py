@@ -97,3 +97,12 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def discard(*stored: DataFrame) -> None:
+    """Remove the files behind results of ``materialize`` once nothing reads them any more."""
+    for df in stored:
+        file = df._jdf.queryExecution().analyzed().rdd().getCheckpointFile()
+        if file.isDefined():
+            files, where = _status(df.sparkSession, file.get())
+            files.delete(where, True)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.sources.storage import discard, materialize
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Readers treat only unquoted empty fields as NULL; by default Spark would
 # also turn a quoted empty string into NULL, so the NULL marker is set to a
@@ -111,8 +113,16 @@ def read_split(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def write_report_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write a report as headed CSV, replacing the previous one; one file by default."""
-    write_delimited(df, path, ",", single_file=single_file)
+    """Write a report as headed CSV, replacing the previous one; one file by default.
+
+    The report is computed and stored first, so when that fails, the previous
+    report is still there.
+    """
+    rows = materialize(df.coalesce(1) if single_file else df)
+    try:
+        write_delimited(rows, path, ",")
+    finally:
+        discard(rows)
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
