@@ -157,7 +157,7 @@ def check_sales_rows(
 
 
 def with_reasons(checked: DataFrame) -> DataFrame:
-    """The rows of ``check_sales_rows`` with the sorted ``reasons`` they fail for and whether they ``passed``."""
+    """The rows of ``check_sales_rows`` with the sorted ``reasons`` they fail for and ``passed``, 1 if there are none."""
     reasons = F.array_compact(F.array(*[F.when(F.col(f"_{n}"), F.lit(n)) for n in REASONS]))
     data = [c for c in checked.columns if c[1:] not in REASONS]
-    return checked.select(*data, reasons.alias("reasons")).withColumn("passed", F.size("reasons") == 0)
+    return checked.select(*data, reasons.alias("reasons")).withColumn("passed", (F.size("reasons") == 0).cast("int"))

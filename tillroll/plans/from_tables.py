@@ -352,8 +352,8 @@ def load_checked_sales(spark: SparkSession, root: str, folder: str) -> DataFrame
     # Every row is checked and written once; each outcome is then read from its own folder.
     fx.with_reasons(checked).write.partitionBy("passed").parquet(f"{folder}/checked")
     stored = spark.read.parquet(f"{folder}/checked")
-    stored.filter("NOT passed").drop("passed").write.parquet(f"{folder}/quarantine")
-    warehouse.load_sales_history(stored.filter("passed"), f"{folder}/sales")
+    stored.filter("passed = 0").drop("passed").write.parquet(f"{folder}/quarantine")
+    warehouse.load_sales_history(stored.filter("passed = 1"), f"{folder}/sales")
     return spark.read.parquet(f"{folder}/quarantine")
 
 
