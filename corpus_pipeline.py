@@ -27,8 +27,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80 % of its five-word runs."""
-    kept = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_anti").select(*docs.columns)
+    copies = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id", "version").distinct()
+    rows = docs.withColumn("_version", F.xxhash64("text"))
+    same = (rows["doc_id"] == copies["doc_id"]) & (rows["_version"] == copies["version"])
+    return rows.join(copies, same, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +39,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents with their places in sequences of 1,024 tokens."""
+    """Token ids of all documents with their places in sequences of 1,024 tokens and 16 documents.
+
+    Of the sequences with room, the one chosen would be left with the least room
+    for tokens, and then for documents and attention.
+    """
     pieces = packing.document_pieces(docs, tokens.tokenizer_file(), queries.END_ID, 1024)
-    return packing.pack(pieces, packing.Capacity(1024))
+    return packing.pack(pieces, packing.Capacity(1024, documents=16, weights=(1.0, 0.1, 0.1)))
 
 
 STAGES = [

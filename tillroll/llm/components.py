@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sources.storage import materialize
+from tillroll.sources.storage import discard, materialize
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -15,7 +15,8 @@ def components(links: DataFrame) -> DataFrame:
     to the smallest one near it, first those above the id, then those below.
     The number of rounds grows with the logarithm of the longest path. Minima
     are pre-aggregated, so an id with very many links is no bottleneck. Links
-    with a null end and links of an id to itself are ignored.
+    with a null end and links of an id to itself are ignored. What a round
+    replaces is removed at once; the result is stored, for the caller to discard.
     """
     links = links.where("a != b")  # also drops links with a null end
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
@@ -28,10 +29,14 @@ def components(links: DataFrame) -> DataFrame:
         large = large.where("a != b").distinct()
         nearest = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(nearest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
-        edges = materialize(small.union(nearest).distinct())
+        edges, old = materialize(small.union(nearest).distinct()), edges
+        discard(old)
         after = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if after == before:
             break
         before = after
     named = edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
-    return named.union(edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
+    named = named.union(edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
+    stored = materialize(named)
+    discard(edges)
+    return stored

@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import words
 from tillroll.llm.components import components
-from tillroll.sources.storage import materialize
+from tillroll.sources.storage import discard, materialize
 
 CHUNKS, PLACES = 8, 6
 
-_PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"
+_PROFILE = "doc_id long, version long, n_shingles long, set_a long, set_b long, keys array<long>"
 _SEEDS = words.mix(np.arange(1, CHUNKS * PLACES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
@@ -80,6 +80,7 @@ def _profiles(docs: DataFrame, shingle: int) -> DataFrame:
                 yield pd.DataFrame(
                     {
                         "doc_id": own["doc_id"].to_numpy(),
+                        "version": own["version"].to_numpy(),
                         "n_shingles": [len(s) for s in sets],
                         "set_a": named[:, 0],
                         "set_b": named[:, 1],
@@ -87,7 +88,8 @@ def _profiles(docs: DataFrame, shingle: int) -> DataFrame:
                     }
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(profile, _PROFILE)
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
+    return rows.mapInPandas(profile, _PROFILE)
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
@@ -117,8 +119,8 @@ def _alike(m: Column, n: Column, percent: int) -> Column:
     return 100 * F.least(m, n) >= percent * F.greatest(m, n)
 
 
-def _pairs_by_rare_shingles(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(a, b) of all ids in ``apart`` that may be linked though no links connect them yet.
+def _pairs_by_rare_shingles(apart: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """(a, b) of all ids in ``apart`` that may be linked though no links connect them yet, and what they are read from.
 
     All sets are read in one order, rarest shingle first. Behind the first
     shingle that two sets share, each must have room for all others that they
@@ -146,7 +148,7 @@ def _pairs_by_rare_shingles(apart: DataFrame, sets: DataFrame, percent: int) ->
     enough = (100 + percent) * F.least("a.room", "b.room") >= percent * (F.col("a.size") + F.col("b.size"))
     met = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component")) & enough
     pairs = seeking.alias("a").join(front.alias("b"), met)
-    return pairs.select(F.greatest("a.id", "b.id").alias("a"), F.least("a.id", "b.id").alias("b"))
+    return pairs.select(F.greatest("a.id", "b.id").alias("a"), F.least("a.id", "b.id").alias("b")), front
 
 
 def connect(members: DataFrame, sets: DataFrame, percent: int, rounds: int = 3) -> DataFrame:
@@ -155,9 +157,9 @@ def connect(members: DataFrame, sets: DataFrame, percent: int, rounds: int = 3)
     ``members`` (key, id, n_shingles, n_met) lists ids under the keys that may
     join them, with the number of ids that each key has; ``sets`` (id,
     shingles) describes them. Once all ids of a key are connected, the key is
-    done with.
+    done with. The result is stored; what each round replaces is removed.
     """
-    links = known = None
+    links = known = apart = None
     # The text that others were made from meets them most often, and is closer to each than they are to each other.
     company = members.groupBy("id").agg(F.sum("n_met").alias("company"))
     members = members.drop("n_met").join(company, "id")
@@ -170,22 +172,30 @@ def connect(members: DataFrame, sets: DataFrame, percent: int, rounds: int = 3)
         order = F.struct(F.col("company") if turn == 0 else F.lit(0), F.xxhash64(F.lit(turn), "id"))
         picked = F.max_by(F.struct("id", "n_shingles", "component"), order).alias("picked")
         split = named.groupBy("key").agg(F.min("component").alias("m"), F.max("component").alias("n"), picked)
+        used = [x for x in (apart, known) if x is not None]
         apart = materialize(named.join(split.where("m < n").select("key", "picked"), "key"))
+        discard(*used)
+        used = []
         members = apart.select("key", "id", "n_shingles", "company")
         if turn < rounds:
             pairs = apart.where("component != picked.component")
             pairs = pairs.where(_alike(F.col("n_shingles"), F.col("picked.n_shingles"), percent))
             pairs = pairs.select(F.greatest("id", "picked.id").alias("a"), F.least("id", "picked.id").alias("b"))
         else:
-            pairs = _pairs_by_rare_shingles(apart, sets, percent)
+            pairs, front = _pairs_by_rare_shingles(apart, sets, percent)
+            used = [apart, front]
         found = _confirmed(pairs.distinct(), sets, percent)
-        links = materialize(found if links is None else links.union(found))
+        if links is not None:
+            found, used = links.union(found), [*used, links]
+        links = materialize(found)
+        discard(*used)
         known = components(links)
+    discard(links)
     return known
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, rounds: int = 3) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for each row of ``docs`` (doc_id, text).
+    """(doc_id, n_shingles, component_id, kept, version) for each row of ``docs`` (doc_id, text).
 
     Documents are linked when their sets of ``shingle``-word runs share
     ``percent`` of their union or more. ``component_id`` is the smallest doc_id
@@ -193,8 +203,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, rounds
     anything but ASCII white space, with A-Z as a-z. A document with fewer
     words has them all as its one run; a null or blank text has none and is
     linked with nothing. Rows with a null doc_id are linked with nothing and
-    kept. Rows with equal doc_ids are each judged by their own text. Other
-    columns are ignored.
+    kept. Rows with equal doc_ids are each judged by their own text, of which
+    ``version`` is the ``xxhash64``. Other columns are ignored.
     """
     profiles = materialize(_profiles(docs, shingle))
     full = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -207,10 +217,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, rounds
     members = materialize(keyed.join(shared, "key"))
     sets = materialize(_sets(docs, members.select("id").distinct(), shingle))
     known = connect(members, sets, percent, rounds)
+    discard(members, sets)
 
     named = classes.select("set_a", "set_b", F.col("head.id").alias("id")).join(known, "id", "left")
     named = named.select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
-    out = profiles.select("doc_id", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"], "left")
+    out = profiles.select("doc_id", "version", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"], "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     kept = F.coalesce(F.col("doc_id") == component, F.lit(True))
-    return out.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    return out.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"), "version")

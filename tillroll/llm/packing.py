@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import tokens
 
+#: A task packs so many tokens at a time, which bounds its memory.
+BLOCK_TOKENS = 20_000_000
+
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -114,30 +117,39 @@ def document_pieces(docs: DataFrame, tokenizer: str, end_id: int, most_tokens: i
                         "ids": held.cast(pa.binary()),
                     }
                 )
+        encoder.rest()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, _PIECE)
 
 
-def pack(pieces: DataFrame, capacity: Capacity) -> DataFrame:
+def pack(pieces: DataFrame, capacity: Capacity, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` column.
 
-    Each task packs its share of the pieces, so a sequence's pieces lie in one
-    task and at most a few sequences per task stay part-filled. Only pieces are
-    moved; leave out the ids where their place is all that is needed. Any other
+    Each task packs its share of the pieces, about ``block_tokens`` at a time, so a
+    sequence's pieces lie in one block and only a few sequences of each stay
+    part-filled. Only pieces are moved; leave out the ids where their place is
+    all that is needed. Any other
     columns are carried along, except earlier ones of the two names.
     """
     pieces = pieces.drop("sequence_id", "offset")
     names = pieces.columns
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = [f for f in frames if len(f)]
-        if not held:
-            return
+        held, tokens_held, opened = [], 0, TaskContext.get().partitionId() << 40
+        for f in frames:
+            held, tokens_held = [*held, f], tokens_held + f["length"].sum()
+            if tokens_held >= block_tokens:
+                yield (packed := place_block(held, opened))
+                held, tokens_held, opened = [], 0, int(packed["sequence_id"].max()) + 1
+        if tokens_held:
+            yield place_block(held, opened)
+
+    def place_block(held: list[pd.DataFrame], opened: int) -> pd.DataFrame:
         rows = pd.concat(held, ignore_index=True)
         order = [c for c in ("doc_id", "piece") if c in names]
         rows = rows.sort_values(["length", *order], ascending=[False, *(True for _ in order)], kind="stable")
         sequence, offset = best_fit(rows["length"].to_numpy(), capacity)
-        yield rows.assign(sequence_id=sequence + (TaskContext.get().partitionId() << 40), offset=offset)
+        return rows.assign(sequence_id=sequence + opened, offset=offset)
 
     plain = [F.col(f.name) for f in pieces.schema.fields if f.dataType.typeName() in ("long", "integer", "string")]
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields]

@@ -52,7 +52,7 @@ def count_text(text: str | None, hashes: words.WordHashes) -> tuple[int, ...]:
     n = len(own)
     if not n:
         return (0,) * (len(COUNTS) + len(MORE))
-    if len(hashes) > 1_000_000:
+    if len(hashes) > 300_000:
         hashes.clear()
     coded = np.fromiter(map(hashes.__getitem__, own), np.uint64, n)
     repeats = 0

@@ -55,6 +55,11 @@ class ChunkEncoder:
             self._bytes[i] = len(token)
         self._forget()
 
+    def rest(self, most_chunks: int = 200_000) -> None:
+        """At the end of a task: forget many chunks, as the worker may go on with something else."""
+        if len(self._slot) > most_chunks:
+            self._forget()
+
     def _forget(self) -> None:
         self._slot: dict[str, int] = {}
         self._ids = np.empty(1 << 20, np.uint32)

@@ -14,7 +14,7 @@ _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 class WordHashes(dict):
     """64-bit hash of each word, computed once; forgets all when ``most`` are known."""
 
-    def __init__(self, most: int = 1_000_000):
+    def __init__(self, most: int = 300_000):
         super().__init__()
         self._most = most
 
