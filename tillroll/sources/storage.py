@@ -106,3 +106,19 @@ def discard(*stored: DataFrame) -> None:
         if file.isDefined():
             files, where = _status(df.sparkSession, file.get())
             files.delete(where, True)
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run got from ``fresh_dir``."""
+    files, where = _status(spark, folder)
+    files.delete(where, True)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let executors remove shuffle files that no result needs any more.
+
+    Spark removes them once the driver's JVM has collected the plans they belong to,
+    by itself only every half hour. A job of many rounds calls this after each,
+    or else every round's files stay on the executors' disks.
+    """
+    spark.sparkContext._jvm.System.gc()
