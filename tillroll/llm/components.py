@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sources.storage import discard, materialize
+from tillroll.sources.storage import discard, free_shuffles, materialize
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -31,6 +31,7 @@ def components(links: DataFrame) -> DataFrame:
         small = large.join(nearest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
         edges, old = materialize(small.union(nearest).distinct()), edges
         discard(old)
+        free_shuffles(edges.sparkSession)
         after = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if after == before:
             break

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import words
 from tillroll.llm.components import components
-from tillroll.sources.storage import discard, materialize
+from tillroll.sources.storage import discard, free_shuffles, materialize
 
 CHUNKS, PLACES = 8, 6
 
@@ -190,6 +190,8 @@ def connect(members: DataFrame, sets: DataFrame, percent: int, rounds: int = 3)
         links = materialize(found)
         discard(*used)
         known = components(links)
+        found = pairs = named = split = front = None
+        free_shuffles(known.sparkSession)
     discard(links)
     return known
 
