@@ -35,14 +35,15 @@ FEATURES = [
 
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_\-]{12,}={0,2}")
 #: A value of any length and characters behind a word for credentials; in quotes it can hold spaces.
+#: What stands between the two is bounded, so that the time for a text grows with its length only.
 _ASSIGNED = re.compile(
-    rf"(?i:(?:{'|'.join(SECRET_WORDS)})[\w\-]*[\"']?\s*(?:=>|:=|[:=])\s*|\bbearer\s+)"
+    rf"(?i:(?:{'|'.join(SECRET_WORDS)})[\w\-]{{0,40}}[\"']?\s{{0,10}}(?:=>|:=|[:=])\s{{0,10}}|\bbearer\s{{1,10}})"
     r"(?:\"([^\"\n]+)\"|'([^'\n]+)'|([^\s\"']\S*))"
 )
 #: How keys of well-known services begin.
 _KNOWN = re.compile(
     r"(?<![A-Za-z0-9])(?:A[KS]IA[A-Z0-9]{16}|gh[opsur]_\w{20,}|github_pat_\w{20,}|glpat-[\w\-]{16,}|xox[abeoprs]-[\w\-]{10,}"
-    r"|[rs]k_(?:live|test)_\w{10,}|sk-[\w\-]{16,}|AIza[\w\-]{30,}|eyJ[\w\-]+\.[\w\-]+\.[\w\-]*)"
+    r"|[rs]k_(?:live|test)_\w{10,}|sk-[\w\-]{16,}|AIza[\w\-]{30,}|eyJ[\w\-]{1,2000}\.[\w\-]+\.[\w\-]*)"
 )
 _LETTERS = re.compile(r"[a-z]{3,}")
 _PARTS = re.compile(r"[a-z]+|[0-9]+")
