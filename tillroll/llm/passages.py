@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import words
-from tillroll.sources.storage import fresh_dir, materialize
+from tillroll.sources.storage import free_shuffles, fresh_dir, remove_folder
 
 #: Words of a fingerprint, and neighbouring runs of which one at least is a fingerprint.
 RUN, CHOICE = 6, 7
@@ -234,13 +234,28 @@ def shared_passages(docs: DataFrame, most_edits: float = 0.2) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = fresh_dir(spark, "fingerprints")
-    _units(docs).write.parquet(folder)
-    units = spark.read.parquet(folder)
+
+    def stored(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    def done_with(*names: str) -> None:
+        """Each step is removed as soon as the next ones are stored."""
+        for name in names:
+            remove_folder(spark, f"{folder}/{name}")
+        free_shuffles(spark)
+
+    units = stored("units", _units(docs))
     own = ["name", "n_words"]
     seen = units.groupBy(*own).agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    met = materialize(units.join(seen.where("first_doc < last_doc").drop("last_doc"), own))
+    # Most fingerprints are of one document only.
+    seen = stored("seen", seen.where("first_doc < last_doc").drop("last_doc"))
+    free_shuffles(spark)
+    met = stored("met", units.join(seen, own))
+    done_with("units", "seen")
     firsts = met.where("doc_id = first_doc").groupBy(*own).agg(F.min("at").alias("first_at"))
-    hits = materialize(met.where("doc_id > first_doc").join(firsts, own).drop("name"))
+    hits = stored("hits", met.where("doc_id > first_doc").join(firsts, own).drop("name"))
+    done_with("met")
 
     ahead = F.col("first_at") - F.col("at")
     near = hits.where("n_words = 0").groupBy("doc_id", "first_doc", ahead.alias("ahead"), F.floor(F.col("at") / _BLOCK))
@@ -248,16 +263,18 @@ def shared_passages(docs: DataFrame, most_edits: float = 0.2) -> DataFrame:
     lead = F.least(F.lit(_MARGIN), F.col("a"), F.col("a") + F.col("ahead"))
     near = near.withColumn("at", F.col("a") - lead).withColumn("n_words", F.col("b") - F.col("at") + RUN + _MARGIN)
     near = near.select("doc_id", "at", "n_words", "first_doc", (F.col("at") + F.col("ahead")).alias("first_at"))
-    near = materialize(near)
+    near = stored("near", near)
     theirs = near.select(F.col("first_doc").alias("doc_id"), F.col("first_at").alias("at"), "n_words")
-    slices = materialize(_slices(docs, near.select("doc_id", "at", "n_words").union(theirs)))
+    slices = stored("slices", _slices(docs, near.select("doc_id", "at", "n_words").union(theirs)))
+    free_shuffles(spark)
     there = slices.toDF("first_doc", "first_at", "n_words", "first_codes")
     pairs = near.join(slices, ["doc_id", "at", "n_words"]).join(there, ["first_doc", "first_at", "n_words"])
     lines = hits.where("n_words > 0").select(
         "doc_id", "at", "n_words", F.lit(0).alias("edits"), "first_doc", "first_at",
         F.col("n_words").alias("first_words"), F.lit(True).alias("whole"),
     )
-    matches = materialize(_whole(_compared(pairs, most_edits).union(lines), most_edits))
+    matches = stored("matches", _whole(_compared(pairs, most_edits).union(lines), most_edits))
+    done_with("hits", "near", "slices")
 
     known = matches.join(_sources(matches), ["first_doc", "first_at", "first_words"])
     cluster = F.xxhash64("first_doc", "from_word").alias("cluster")
