@@ -12,7 +12,7 @@ from support import assert_same_rows, duckdb_rows, sf_dir
 
 from tillroll.functions import measures
 from tillroll.operators import classification, classification_sql, distributions, facts, facts_sql, forecast, pricing
-from tillroll.operators import products, ranking, shops_sql
+from tillroll.operators import growth, growth_sql, products, ranking, shops_sql, timeseries_sql
 from tillroll.plans import from_tables as ft
 from tillroll.plans import reports, warehouse
 from tillroll.sources import drops_sql, schemas, text
@@ -22,6 +22,11 @@ CASES = [
     ("shop_scorecard", shops_sql.SHOP_SCORECARD),
     ("restate_daily_reports", drops_sql.RESTATE_DAILY_REPORTS),
     ("compact_sales_table", drops_sql.COMPACT_SALES_TABLE),
+    ("build_sales_ledger", drops_sql.BUILD_SALES_LEDGER),
+    ("assortment_gaps", shops_sql.ASSORTMENT_GAPS),
+    ("launch_cohorts", growth_sql.LAUNCH_COHORTS),
+    ("revenue_bridge", growth_sql.REVENUE_BRIDGE),
+    ("category_seasonal_profile_labelled", timeseries_sql.CATEGORY_SEASONAL_PROFILE_LABELLED),
 ]
 
 
@@ -230,3 +235,45 @@ def test_quartiles_of_many_columns_take_no_more_jobs(spark, monkeypatch):
 
 
 ranking_in_buckets = ranking.in_buckets
+
+
+def test_revenue_changes_have_causes(spark):
+    then, now, d = dt.date(2021, 3, 5), dt.date(2022, 3, 9), Decimal
+    rows = measure_rows(
+        spark,
+        # Item 1: 10 pieces at 2 become 15 at 3. Item 2 is dropped, item 3 new, item 4 was only returned.
+        (then, 1, d(2), 10), (now, 1, d(3), 15),
+        (then, 2, d(7), 1), (now, 3, d(4), 2),
+        (then, 4, d(5), -1), (now, 4, d(5), 1),
+        # No category, no price, and a month without sales a year earlier.
+        (now, 9, d(5), 1), (now, 1, None, 1), (dt.date(2022, 4, 1), 1, d(3), 1), (None, 1, d(3), 1),
+    )
+    known = spark.createDataFrame([(i, "n", 5, "Tea") for i in (1, 2, 3, 4)], "item_id long, item_name string, item_category_id long, item_category_name string")
+    got = [tuple(r) for r in growth.revenue_bridge(rows, known).collect()]
+    assert got == [(2022, 3, 5, "Tea", 22.0, 15.0, 20.0, 8.0, -7.0, 58.0)]
+    assert growth.revenue_bridge(rows.limit(0), known).count() == 0
+
+
+def test_new_items_fade_by_age(spark):
+    d = Decimal
+    rows = measure_rows(
+        spark,
+        (dt.date(2021, 11, 5), 1, d(2), 3), (dt.date(2021, 11, 6), None, d(1), None), (dt.date(2022, 1, 1), 1, None, 2),
+        (dt.date(2022, 1, 31), 2, d(5), 1), (dt.date(2022, 1, 31), 1, d(5), -1), (None, 2, d(9), 9),
+    )
+    assert [tuple(r) for r in growth.launch_cohorts(rows).collect()] == [
+        (2021, 11, 0, 2, 3, 6.0), (2021, 11, 2, 1, 1, -5.0), (2022, 1, 0, 1, 1, 5.0)
+    ]
+
+
+def test_the_ledger_accounts_for_every_source_row(spark, scratch_dir):
+    root = sf_dir("0.001")
+    late = ft.ingest_sales_drops(spark, root)
+    history = ft.tables.shop_sales(spark, root)
+    valid = ft.normalize_sales(spark, root).filter(ft.drops.is_valid()).count()
+    ledger = warehouse.sales_ledger(history, late)
+    path = f"{scratch_dir}/ledger"
+    first = warehouse.publish_sales_ledger(ledger, path).count()
+    again = warehouse.publish_sales_ledger(ledger, path)
+    total = again.selectExpr("sum(rows_counted + copies_dropped)").first()[0]
+    assert again.count() == first and total == valid + late.count()

@@ -4,7 +4,7 @@ from tillroll.operators.facts_sql import FACTS_CTE
 
 # Per-item totals, shares, running share and month-of-year variation,
 # classified with the default thresholds.
-_CLASSES = FACTS_CTE + """,
+CLASSES_CTE = FACTS_CTE + """,
 item AS (
     SELECT item_id, sum(item_price * item_count_day) AS rev, sum(item_count_day) AS units
     FROM facts_full GROUP BY item_id
@@ -60,26 +60,26 @@ classes_ym AS (
 )
 """
 
-ITEM_TOTALS = _CLASSES + """
+ITEM_TOTALS = CLASSES_CTE + """
 SELECT item_id, CAST(rev AS DOUBLE) AS sales, CAST(units AS BIGINT) AS items_sold
 FROM item ORDER BY rev DESC NULLS LAST, item_id NULLS LAST
 """
 
-REVENUE_SHARES = _CLASSES + """
+REVENUE_SHARES = CLASSES_CTE + """
 SELECT item_id, CAST(rev AS DOUBLE) AS sales, CAST(units AS BIGINT) AS items_sold,
        proportion_of_sales, proportion_of_sold, cumulative_prop_sold
 FROM shares
 """
 
-DEMAND_VARIABILITY = _CLASSES + """
+DEMAND_VARIABILITY = CLASSES_CTE + """
 SELECT item_id, var_coef FROM var
 """
 
-DEMAND_VARIABILITY_YEAR_MONTH = _CLASSES + """
+DEMAND_VARIABILITY_YEAR_MONTH = CLASSES_CTE + """
 SELECT item_id, var_coef FROM var_ym
 """
 
-ABC_XYZ_CLASSIFY = _CLASSES + """
+ABC_XYZ_CLASSIFY = CLASSES_CTE + """
 SELECT item_id, CAST(rev AS DOUBLE) AS sales, CAST(units AS BIGINT) AS items_sold,
        proportion_of_sales, proportion_of_sold, cumulative_prop_sold, var_coef, "ABC", "XYZ"
 FROM classes
@@ -93,10 +93,10 @@ SELECT "ABC", "XYZ", CAST(sum(rev) AS DOUBLE) AS total_sales,
 FROM {src} GROUP BY "ABC", "XYZ" ORDER BY "ABC", "XYZ"
 """
 
-ABC_XYZ_MATRIX = _CLASSES + _MATRIX.format(src="classes")
-ABC_XYZ_MATRIX_MONTHLY = _CLASSES + _MATRIX.format(src="classes_ym")
+ABC_XYZ_MATRIX = CLASSES_CTE + _MATRIX.format(src="classes")
+ABC_XYZ_MATRIX_MONTHLY = CLASSES_CTE + _MATRIX.format(src="classes_ym")
 
-ABC_XYZ_EXAMPLES = _CLASSES + """,
+ABC_XYZ_EXAMPLES = CLASSES_CTE + """,
 named AS (
     SELECT c."ABC", c."XYZ", c.item_id, k.item_name, k.item_category_name,
            row_number() OVER (PARTITION BY c."ABC", c."XYZ" ORDER BY c.item_id) AS rn
@@ -106,7 +106,7 @@ SELECT "ABC", "XYZ", item_name, item_category_name FROM named WHERE rn <= 2
 ORDER BY "ABC", "XYZ", item_id
 """
 
-_SEGMENT = _CLASSES + """,
+_SEGMENT = CLASSES_CTE + """,
 top AS (
     SELECT item_id, rev, "ABC", "XYZ" FROM classes WHERE "ABC" = '{abc}' AND "XYZ" = '{xyz}'
     ORDER BY rev DESC NULLS LAST, item_id NULLS LAST LIMIT 10

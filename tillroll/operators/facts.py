@@ -114,14 +114,18 @@ def enrich_sales(facts: DataFrame, known_items: DataFrame) -> DataFrame:
     ).select(*FACT_COLUMNS, "item_name", "item_category_id", "item_category_name")
 
 
-def duplicate_rows(raw: DataFrame) -> DataFrame:
-    """Rows equal in every column that occur more than once, with their count.
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, with the number of its ``copies``.
 
     Grouping treats NULL as equal to NULL and compares text exactly. Partial
     aggregation counts copies before the shuffle.
     """
-    cols = raw.columns
-    return raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def duplicate_rows(raw: DataFrame) -> DataFrame:
+    """Rows equal in every column that occur more than once, with their count."""
+    return count_copies(raw).filter("copies > 1")
 
 
 # Reasons a raw sales row is quarantined, in sorted order.

@@ -7,9 +7,7 @@ starts with ``WITH`` so further common table expressions can follow.
 
 # Typed fact rows: the date only when exactly dd.MM.yyyy and real; the float
 # price rounded to cents half away from zero; units trimmed and whole.
-FACTS_CTE = r"""
-WITH facts AS (
-    SELECT
+TYPED_COLUMNS = r"""
         CASE WHEN regexp_full_match(record_date, '[0-9]{2}\.[0-9]{2}\.[0-9]{4}')
              THEN CAST(try_strptime(record_date, '%d.%m.%Y') AS DATE) END AS record_date,
         date_block_num,
@@ -22,6 +20,9 @@ WITH facts AS (
               AND TRY_CAST(trim(item_count_day) AS DOUBLE) = floor(TRY_CAST(trim(item_count_day) AS DOUBLE))
               AND TRY_CAST(trim(item_count_day) AS DOUBLE) BETWEEN -2147483648 AND 2147483647
              THEN CAST(TRY_CAST(trim(item_count_day) AS DOUBLE) AS INTEGER) END AS item_count_day
+"""
+
+FACTS_CTE = "WITH facts AS (SELECT " + TYPED_COLUMNS + """
     FROM shop_sales
 ),
 facts_full AS (

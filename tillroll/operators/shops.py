@@ -1,4 +1,4 @@
-"""Monthly results of each shop."""
+"""Monthly results of each shop, and what is missing from its assortment."""
 
 from __future__ import annotations
 
@@ -42,3 +42,45 @@ def scorecard(rows: DataFrame, shops: DataFrame) -> DataFrame:
         )
         .orderBy("year", "month", F.asc_nulls_last("shop_id"))
     )
+
+
+def assortment_gaps(months: DataFrame, classes: DataFrame, known_items: DataFrame, shops: DataFrame) -> DataFrame:
+    """Top sellers that a shop has never sold although others sell them now, with the revenue it misses.
+
+    ``months`` holds measures per item, shop and calendar month, ``classes`` the
+    classified items. Now is the month of the latest sale; shops without sales
+    in it are left out. Of each top seller only the set of shops that ever sold it
+    is kept, which the number of shops bounds. The missed revenue is the item's
+    of this month times the shop's share of the month.
+    """
+    latest = months.agg(F.max(F.struct("year", "month")).alias("m")).select("m.*").first()
+    now = F.coalesce((F.col("year") == latest.year) & (F.col("month") == latest.month), F.lit(False))
+    current = months.filter(now)
+    of_shop = current.groupBy("shop_id").agg(*measures.revenue_sums())
+    of_shop = of_shop.select("shop_id", measures.summed_revenue().alias("_shop"))
+    share = measures.ratio("_shop", F.sum("_shop").over(Window.partitionBy()))  # one row per shop
+    open_shops = of_shop.withColumn("_share", share).filter("shop_id IS NOT NULL").drop("_shop")
+    ids = sorted(r.shop_id for r in open_shops.select("shop_id").collect())
+
+    top = classes.filter("ABC = 'A'").select("item_id").join(known_items.select("item_id", "item_name"), "item_id")
+    this_month = [F.sum(F.when(now, F.col(c))).alias(c) for c in ("revenue", "revenue_wide", "units")]
+    sellers = months.groupBy("item_id").agg(F.collect_set("shop_id").alias("_sold_by"), *this_month).filter("units > 0")
+    every = F.array(*map(F.lit, ids)).cast("array<bigint>")
+    missing = sellers.join(top, "item_id").select(
+        "item_id",
+        "item_name",
+        measures.summed_revenue().alias("_item"),
+        F.explode(F.array_except(every, F.col("_sold_by"))).alias("shop_id"),
+    )
+    names = shops.select("shop_id", "shop_name").dropDuplicates(["shop_id"])
+    return (
+        missing.join(open_shops, "shop_id")
+        .join(names, "shop_id", "left")
+        .select(
+            "shop_id",
+            "shop_name",
+            "item_id",
+            "item_name",
+            (measures.to_double("_item") * F.col("_share")).alias("expected_sales"),
+        )
+    )

@@ -167,3 +167,25 @@ def label_categories(profile: DataFrame, categories: DataFrame) -> DataFrame:
     """Adds ``item_category_name`` to each row; rows without a category keep NULL."""
     names = categories.select("item_category_id", "item_category_name").dropDuplicates(["item_category_id"])
     return profile.join(names, "item_category_id", "left").select(*profile.columns, "item_category_name")
+
+
+# Names of the cycles where several stand in one table.
+CYCLE_NAMES = {"day_of_week": "day_of_week", "day": "day_of_month", "week_of_year": "week_of_year", "month": "month_of_year"}
+
+
+def category_seasonal_profiles(rows: DataFrame, known_items: DataFrame, categories: DataFrame) -> DataFrame:
+    """The profiles of all four cycles in one table of (cycle, position, item_category_id, sales).
+
+    All cycles come from one table of at most one row per day and category.
+    """
+    per_day = category_daily_revenue(dated_item_revenue(rows), known_items, categories)
+    days = per_day.join(complete_years(daily_revenue(rows)), "record_date", "left_semi")
+    places = [
+        F.struct(F.lit(CYCLE_NAMES[c]).alias("cycle"), position(F.col("record_date")).alias("position"))
+        for c, position in CYCLES.items()
+    ]
+    return (
+        days.select("item_category_id", "revenue", F.inline(F.array(*places)))
+        .groupBy("cycle", "position", "item_category_id")
+        .agg(measures.to_double(F.sum("revenue")).alias("sales"))
+    )

@@ -67,3 +67,21 @@ FROM profile p LEFT JOIN (SELECT DISTINCT item_category_id, item_category_name F
   ON p.item_category_id = c.item_category_id
 ORDER BY 1, 2
 """
+
+_PROFILES = "UNION ALL".join(
+    f"""
+    SELECT '{name}' AS cycle, CAST(s.{c} AS INTEGER) AS position, k.item_category_id,
+           CAST(sum(item_price * item_count_day) AS DOUBLE) AS sales
+    FROM season s JOIN known_items k ON s.item_id = k.item_id
+    WHERE k.item_category_id IN (SELECT item_category_id FROM top5) GROUP BY ALL
+    """
+    for name, c in [
+        ("day_of_week", "day_of_week"), ("day_of_month", "day"), ("week_of_year", "week_of_year"), ("month_of_year", "month")
+    ]
+)
+CATEGORY_SEASONAL_PROFILE_LABELLED = _ITEM + _CUTOFF + f""",
+profiles AS ({_PROFILES})
+SELECT p.cycle, p.position, p.item_category_id, c.item_category_name, p.sales
+FROM profiles p LEFT JOIN (SELECT DISTINCT item_category_id, item_category_name FROM item_categories) c
+  ON p.item_category_id = c.item_category_id
+"""

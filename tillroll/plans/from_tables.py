@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import measures
 from tillroll.operators import classification as cls
-from tillroll.operators import daily, distributions, forecast, pricing, products, shops, timeseries
+from tillroll.operators import daily, distributions, forecast, growth, pricing, products, shops, timeseries
 from tillroll.operators import facts as fx
 from tillroll.plans import reports, warehouse
 from tillroll.sources import drops, schemas, storage, tables, text
@@ -133,6 +133,23 @@ def shop_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return shops.scorecard(rows, tables.shops(spark, root))
 
 
+def assortment_gaps(spark: SparkSession, root: str) -> DataFrame:
+    # Classes, shops and items all roll up from one stored aggregate per item, shop and month.
+    rows = fx.raw_measures(tables.shop_sales(spark, root), keep=["shop_id"])
+    sums = [F.sum(m).alias(m) for m in measures.MEASURES]
+    months = storage.materialize(rows.groupBy("item_id", "shop_id", "year", "month").agg(*sums))
+    classes = cls.classified_items(months, ABC_BOUNDS, XYZ_BOUNDS)
+    return shops.assortment_gaps(months, classes, known_items(spark, root), tables.shops(spark, root))
+
+
+def launch_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return growth.launch_cohorts(_rows(spark, root))
+
+
+def revenue_bridge(spark: SparkSession, root: str) -> DataFrame:
+    return growth.revenue_bridge(_rows(spark, root), known_items(spark, root))
+
+
 # ---- daily reports --------------------------------------------------------------
 
 
@@ -255,13 +272,17 @@ def seasonal_month_of_year(spark: SparkSession, root: str) -> DataFrame:
     return timeseries.seasonal_profile(_rows(spark, root), "month")
 
 
-def _category_seasonal(spark: SparkSession, root: str, cycle: str) -> DataFrame:
-    # The top categories, the cutoff year and the profile all roll up from one
+def _top_category_days(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Measures per day and item, the known items and the five biggest categories."""
+    # The top categories, the cutoff year and the profiles all roll up from one
     # aggregate per day and item, written once so the facts are scanned once.
     base = storage.materialize(measures.day_item_totals(_rows(spark, root)))
     known = known_items(spark, root)
-    top = pricing.top_categories(pricing.category_stats(base, known), "items_sold", 5)
-    return timeseries.category_seasonal_profile(base, known, top, cycle)
+    return base, known, pricing.top_categories(pricing.category_stats(base, known), "items_sold", 5)
+
+
+def _category_seasonal(spark: SparkSession, root: str, cycle: str) -> DataFrame:
+    return timeseries.category_seasonal_profile(*_top_category_days(spark, root), cycle)
 
 
 def category_seasonal_day_of_week(spark: SparkSession, root: str) -> DataFrame:
@@ -287,6 +308,13 @@ def label_categories(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def category_seasonal_profile_labelled(spark: SparkSession, root: str) -> DataFrame:
+    profiles = timeseries.category_seasonal_profiles(*_top_category_days(spark, root))
+    labelled = timeseries.label_categories(profiles, tables.item_categories(spark, root))
+    columns = ["cycle", "position", "item_category_id", "item_category_name", "sales"]
+    return labelled.select(*columns).orderBy(*columns[:3])
+
+
 # ---- price distributions --------------------------------------------------------
 
 # Bin widths of the item and category mean-price histograms.
@@ -518,6 +546,12 @@ def ingest_delivery_folder(spark: SparkSession, root: str) -> DataFrame:
     return streams.delivery_ledger(spark, f"{base}/drops")
 
 
+def build_sales_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Ingests the drop files and publishes one ledger of history and drops without copies."""
+    ledger = warehouse.sales_ledger(tables.shop_sales(spark, root), streams.drop_facts(spark, _ingest(spark, root)))
+    return warehouse.publish_sales_ledger(ledger, storage.fresh_dir(spark, "warehouse") + "/ledger")
+
+
 def reload_months(spark: SparkSession, root: str) -> DataFrame:
     """Loads the history, then merges the valid drop rows into their months; rows per partition."""
     sales = storage.fresh_dir(spark, "warehouse") + "/sales"

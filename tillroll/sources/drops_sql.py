@@ -1,6 +1,6 @@
 """DuckDB SQL stating parsed drop lines and valid drop rows, used by the tests as an independent check."""
 
-from tillroll.operators.facts_sql import FACTS_CTE
+from tillroll.operators.facts_sql import FACTS_CTE, TYPED_COLUMNS
 
 # Drop lines split on commas outside double quotes, typed as the parser does,
 # and the valid rows of each file's earliest delivery.
@@ -111,3 +111,19 @@ SELECT year, month, count(*) AS row_count, CAST(sum(item_count_day) AS BIGINT) A
        CAST(sum(item_price * item_count_day) AS DOUBLE) AS revenue, CAST(1 AS BIGINT) AS files
 FROM every GROUP BY year, month
 """
+
+BUILD_SALES_LEDGER = DROPS_CTE + """,
+once AS (SELECT copies, """ + TYPED_COLUMNS + """FROM (SELECT *, count(*) AS copies FROM shop_sales GROUP BY ALL)),
+every AS (
+    SELECT record_date, shop_id, item_id, item_price, item_count_day, copies FROM once
+    WHERE record_date IS NOT NULL AND shop_id IS NOT NULL AND item_id IS NOT NULL
+      AND item_count_day IS NOT NULL AND item_price > 0
+    UNION ALL
+    SELECT record_date, shop_id, item_id, item_price, item_count_day, copies
+    FROM (SELECT *, count(*) AS copies FROM drop_facts GROUP BY ALL)
+)
+SELECT record_date, shop_id, item_id, CAST(sum(item_price * item_count_day) AS DOUBLE) AS sales,
+       CAST(sum(item_count_day) AS BIGINT) AS items_sold, count(*) AS rows_counted,
+       CAST(sum(copies - 1) AS BIGINT) AS copies_dropped
+FROM every GROUP BY ALL
+"""
