@@ -3,9 +3,11 @@
 Of every seven neighbouring runs of six words, the one with the lowest hash is a
 fingerprint. The choice depends on these words only, so two documents that have
 twelve words in a row in common also have a fingerprint in common. Each
-fingerprint is compared with its first document only, so a large group of copies
+fingerprint is compared with its first document, so a large group of copies
 needs no more comparisons than it has members. From there a match is extended
 word by word to the whole stretch that both documents have, also over edits.
+Where the first document has other words around the fingerprint, the twelve-word
+windows on it that stay unmatched are looked up whole, in all other documents.
 Shorter lines are compared whole.
 """
 
@@ -32,8 +34,9 @@ _MARGIN, _BLOCK = SURE + 4, 256
 
 _UNIT = "doc_id long, at int, n_words int, name long"
 _SLICE = "doc_id long, at int, n_words int, codes binary"
+_WINDOW = "doc_id long, at int, name long"
 _MATCH = "doc_id long, at int, n_words int, edits int, first_doc long, first_at int, first_words int, whole boolean"
-_FACTORS = words.mix(np.arange(1, RUN + 1, dtype=np.uint64)) | np.uint64(1)
+_FACTORS = words.mix(np.arange(1, SURE + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 class Match(NamedTuple):
@@ -47,16 +50,22 @@ class Match(NamedTuple):
     whole: bool = False  # a whole line
 
 
+def _run_hashes(coded: np.ndarray, size: int) -> np.ndarray:
+    """A hash for each run of ``size`` words."""
+    n = max(0, len(coded) - size + 1)
+    runs = np.zeros(n, np.uint64)
+    for i, factor in enumerate(_FACTORS[:size]):
+        runs += coded[i : i + n] * factor
+    return words.mix(runs)
+
+
 def fingerprints(coded: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(places, hashes) of the fingerprints of texts that follow each other and end at ``ends``."""
     n = len(coded) - RUN + 1
     if n < 1:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     top = np.iinfo(np.uint64).max
-    runs = np.zeros(n, np.uint64)
-    for i, factor in enumerate(_FACTORS):
-        runs += coded[i : i + n] * factor
-    runs = words.mix(runs)
+    runs = _run_hashes(coded, RUN)
     for i in range(1, RUN):  # these reach into the next text
         over = ends - i
         runs[over[(over >= 0) & (over < n)]] = top
@@ -103,7 +112,7 @@ def _units(docs: DataFrame) -> DataFrame:
 
 
 def _slices(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The words of each stretch in ``wanted`` (doc_id, at, n_words), four bytes each."""
+    """The words of each stretch in ``wanted`` (doc_id, at, n_words), four bytes each; 0 before a text's start."""
     places = wanted.groupBy("doc_id").agg(F.collect_set(F.struct("at", "n_words")).alias("places"))
 
     def sliced(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -111,10 +120,10 @@ def _slices(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         for f in frames:
             found = []
             for doc, text, stretches in zip(f["doc_id"], f["text"], f["places"]):
-                coded = hashes.of(text).astype(np.uint32)
+                coded = np.maximum(hashes.of(text).astype(np.uint32), 1)
                 for x in stretches:
                     a, n = x["at"], x["n_words"]
-                    found.append((doc, a, n, coded[a : a + n].tobytes()))
+                    found.append((doc, a, n, bytes(4 * max(0, -a)) + coded[max(0, a) : a + n].tobytes()))
             yield pd.DataFrame(found, columns=["doc_id", "at", "n_words", "codes"])
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(places, "doc_id")
@@ -124,7 +133,8 @@ def _slices(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def equal_runs(own: np.ndarray, other: np.ndarray, a: int, c: int, least: int = 3) -> list[Match]:
     """Runs of ``least`` or more words that are equal at the same place; the texts start at a and c."""
     n = min(len(own), len(other))
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], own[:n] == other[:n], [False]])))
+    same = (own[:n] == other[:n]) & (own[:n] > 0)
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], same, [False]])))
     return [Match(a + i, a + j, c + i, c + j) for i, j in edges.reshape(-1, 2).tolist() if j - i >= least]
 
 
@@ -158,7 +168,7 @@ def _compared(pairs: DataFrame, most_edits: float) -> DataFrame:
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             found = []
-            for doc, at, codes, other, place, there in f.itertuples(index=False, name=None):
+            for doc, at, codes, other, place, there in f[f["doc_id"] != f["first_doc"]].itertuples(index=False, name=None):
                 runs = equal_runs(np.frombuffer(codes, np.uint32), np.frombuffer(there, np.uint32), at, place)
                 for m in join_matches(runs, most_edits):
                     if m.b - m.a >= RUN:
@@ -168,6 +178,41 @@ def _compared(pairs: DataFrame, most_edits: float) -> DataFrame:
     return pairs.select("doc_id", "at", "codes", "first_doc", "first_at", "first_codes").mapInPandas(compare, _MATCH)
 
 
+def unmatched_windows(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(places, hashes) of the windows of ``SURE`` words on the fingerprints of a stretch that differ in another.
+
+    Both stretches have ``_MARGIN`` words on either side of their fingerprints, 0 where the text hasn't begun.
+    """
+    n = len(own)
+    same = np.zeros(n, bool)
+    same[: min(n, len(other))] = own[: len(other)] == other[:n]
+    counts = np.concatenate([[[0, 0]], np.cumsum(np.stack([same, own == 0], axis=1), axis=0)])
+    equal, outside = (counts[SURE:] - counts[:-SURE]).T if n >= SURE else np.zeros((2, 0), int)
+    at = np.flatnonzero((equal < SURE) & (outside == 0))
+    at = at[at > _MARGIN - CHOICE]
+    return at, _run_hashes(own.astype(np.uint64), SURE)[at]
+
+
+def _unmatched(pairs: DataFrame) -> DataFrame:
+    """The windows on shared fingerprints that the fingerprint's first document doesn't have there."""
+
+    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            for begin in range(0, len(f), 5000):
+                docs, places, names = [], [], []
+                part = f.iloc[begin : begin + 5000]
+                for doc, at, n_words, codes, there in part.itertuples(index=False, name=None):
+                    own = np.frombuffer(codes, np.uint32)[: n_words - _MARGIN + CHOICE - 1]
+                    found, hashes = unmatched_windows(own, np.frombuffer(there, np.uint32))
+                    docs.append(np.full(len(found), doc))
+                    places.append(found + at)
+                    names.append(hashes.view(np.int64))
+                columns = {"doc_id": docs, "at": places, "name": names}
+                yield pd.DataFrame({c: np.concatenate(x) for c, x in columns.items()}).drop_duplicates()
+
+    return pairs.select("doc_id", "at", "n_words", "codes", "first_codes").mapInPandas(search, _WINDOW)
+
+
 def _columns(schema: str) -> list[str]:
     return [x.split()[0] for x in schema.split(", ")]
 
@@ -254,14 +299,15 @@ def shared_passages(docs: DataFrame, most_edits: float = 0.2) -> DataFrame:
     met = stored("met", units.join(seen, own))
     done_with("units", "seen")
     firsts = met.where("doc_id = first_doc").groupBy(*own).agg(F.min("at").alias("first_at"))
-    hits = stored("hits", met.where("doc_id > first_doc").join(firsts, own).drop("name"))
+    # Other places of a fingerprint in its first document are compared too, as what stands there may differ.
+    hits = met.join(firsts, own).where("doc_id > first_doc OR (n_words = 0 AND at > first_at)")
+    hits = stored("hits", hits.drop("name"))
     done_with("met")
 
     ahead = F.col("first_at") - F.col("at")
     near = hits.where("n_words = 0").groupBy("doc_id", "first_doc", ahead.alias("ahead"), F.floor(F.col("at") / _BLOCK))
     near = near.agg(F.min("at").alias("a"), F.max("at").alias("b"))
-    lead = F.least(F.lit(_MARGIN), F.col("a"), F.col("a") + F.col("ahead"))
-    near = near.withColumn("at", F.col("a") - lead).withColumn("n_words", F.col("b") - F.col("at") + RUN + _MARGIN)
+    near = near.withColumn("at", F.col("a") - _MARGIN).withColumn("n_words", F.col("b") - F.col("at") + RUN + _MARGIN)
     near = near.select("doc_id", "at", "n_words", "first_doc", (F.col("at") + F.col("ahead")).alias("first_at"))
     near = stored("near", near)
     theirs = near.select(F.col("first_doc").alias("doc_id"), F.col("first_at").alias("at"), "n_words")
@@ -273,8 +319,17 @@ def shared_passages(docs: DataFrame, most_edits: float = 0.2) -> DataFrame:
         "doc_id", "at", "n_words", F.lit(0).alias("edits"), "first_doc", "first_at",
         F.col("n_words").alias("first_words"), F.lit(True).alias("whole"),
     )
-    matches = stored("matches", _whole(_compared(pairs, most_edits).union(lines), most_edits))
-    done_with("hits", "near", "slices")
+    windows = stored("windows", _unmatched(pairs))
+    first = F.min(F.struct("doc_id", "at")).alias("first")
+    held = windows.groupBy("name").agg(first, F.max("doc_id").alias("last")).where("first.doc_id < last")
+    # Equal windows that overlap make up the whole stretch, so they need no further comparison.
+    others = windows.join(held, "name").where("doc_id > first.doc_id").select(
+        "doc_id", "at", F.lit(SURE).alias("n_words"), F.lit(0).alias("edits"), F.col("first.doc_id").alias("first_doc"),
+        F.col("first.at").alias("first_at"), F.lit(SURE).alias("first_words"), F.lit(False).alias("whole"),
+    )
+    found = _compared(pairs, most_edits).union(lines).union(others)
+    matches = stored("matches", _whole(found, most_edits))
+    done_with("hits", "near", "slices", "windows")
 
     known = matches.join(_sources(matches), ["first_doc", "first_at", "first_words"])
     cluster = F.xxhash64("first_doc", "from_word").alias("cluster")
