@@ -178,19 +178,26 @@ def _compared(pairs: DataFrame, most_edits: float) -> DataFrame:
     return pairs.select("doc_id", "at", "codes", "first_doc", "first_at", "first_codes").mapInPandas(compare, _MATCH)
 
 
-def unmatched_windows(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(places, hashes) of the windows of ``SURE`` words on the fingerprints of a stretch that differ in another.
+def unmatched_windows(own: list[bytes], other: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(stretches, places, hashes) of windows of ``SURE`` words on the fingerprints of ``own`` that differ in ``other``.
 
-    Both stretches have ``_MARGIN`` words on either side of their fingerprints, 0 where the text hasn't begun.
+    Each stretch starts ``_MARGIN`` words before its first fingerprint, with 0 where its text hasn't begun.
     """
-    n = len(own)
-    same = np.zeros(n, bool)
-    same[: min(n, len(other))] = own[: len(other)] == other[:n]
-    counts = np.concatenate([[[0, 0]], np.cumsum(np.stack([same, own == 0], axis=1), axis=0)])
-    equal, outside = (counts[SURE:] - counts[:-SURE]).T if n >= SURE else np.zeros((2, 0), int)
-    at = np.flatnonzero((equal < SURE) & (outside == 0))
-    at = at[at > _MARGIN - CHOICE]
-    return at, _run_hashes(own.astype(np.uint64), SURE)[at]
+    flat = np.frombuffer(b"".join(own), np.uint32)
+    there = np.frombuffer(b"".join(t[: len(x)].ljust(len(x), b"\0") for x, t in zip(own, other)), np.uint32)
+    sizes = np.array([len(x) // 4 for x in own], np.int64)
+    starts = np.cumsum(sizes) - sizes
+    of = np.repeat(np.arange(len(own)), sizes)[: max(0, len(flat) - SURE + 1)]
+    place = np.arange(len(of)) - starts[of]
+
+    def none_in_window(marked: np.ndarray) -> np.ndarray:
+        count = np.concatenate([[0], np.cumsum(marked)])
+        return count[SURE:] == count[:-SURE]
+
+    chosen = (place > _MARGIN - CHOICE) & (place + SURE <= sizes[of])
+    if len(of):
+        chosen &= none_in_window(flat == 0) & ~none_in_window(flat != there)
+    return of[chosen], place[chosen], _run_hashes(flat.astype(np.uint64), SURE)[chosen]
 
 
 def _unmatched(pairs: DataFrame) -> DataFrame:
@@ -199,16 +206,12 @@ def _unmatched(pairs: DataFrame) -> DataFrame:
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             for begin in range(0, len(f), 5000):
-                docs, places, names = [], [], []
                 part = f.iloc[begin : begin + 5000]
-                for doc, at, n_words, codes, there in part.itertuples(index=False, name=None):
-                    own = np.frombuffer(codes, np.uint32)[: n_words - _MARGIN + CHOICE - 1]
-                    found, hashes = unmatched_windows(own, np.frombuffer(there, np.uint32))
-                    docs.append(np.full(len(found), doc))
-                    places.append(found + at)
-                    names.append(hashes.view(np.int64))
-                columns = {"doc_id": docs, "at": places, "name": names}
-                yield pd.DataFrame({c: np.concatenate(x) for c, x in columns.items()}).drop_duplicates()
+                # The last window starts at the last fingerprint.
+                own = [c[: 4 * (n - _MARGIN + CHOICE - 1)] for c, n in zip(part["codes"], part["n_words"])]
+                of, place, names = unmatched_windows(own, part["first_codes"].tolist())
+                docs, at = part["doc_id"].to_numpy()[of], part["at"].to_numpy()[of] + place
+                yield pd.DataFrame({"doc_id": docs, "at": at, "name": names.view(np.int64)}).drop_duplicates()
 
     return pairs.select("doc_id", "at", "n_words", "codes", "first_codes").mapInPandas(search, _WINDOW)
 
