@@ -185,6 +185,26 @@ def test_compaction_keeps_rows_and_can_be_stopped(spark, scratch_dir, monkeypatc
     assert {r.files for r in warehouse.table_files(spark, path).collect()} <= {1, 2, 3}
 
 
+def test_source_files_are_appended_at_once_as_batches_of_their_own(spark, scratch_dir):
+    path = f"{scratch_dir}/sales"
+    made = {f.name: "int(id % 7)" for f in schemas.STORED_FACTS.fields} | {
+        "record_date": "date'2023-01-01'",
+        "year": "2023",
+        "month": "if(id % 5 = 0, null, int(id % 3))",
+        "source_file": "if(id % 11 = 0, null, 'day/' || id % 11)",
+    }
+    typed = [f"cast({made[f.name]} AS {f.dataType.simpleString()}) AS {f.name}" for f in schemas.STORED_FACTS.fields]
+    rows = spark.range(0, 900, 1, 5).selectExpr(*typed)
+    warehouse.append_sales_files(rows, path)
+    warehouse.append_sales_files(rows.limit(0), path)
+    stored = warehouse.read_sales_table(spark, path, with_source=True)
+    assert stored.exceptAll(rows.select(stored.columns)).isEmpty() and stored.count() == rows.count()
+    files = spark.read.parquet(path).selectExpr("_metadata.file_path", "source_file").distinct()
+    assert files.count() == files.select("file_path").distinct().count()
+    parts = rows.select("year", "month", "source_file").distinct().count()
+    assert files.count() == parts == warehouse.table_files(spark, path).agg({"files": "sum"}).first()[0]
+
+
 def test_a_failed_rerun_leaves_the_earlier_report(spark, scratch_dir):
     path = f"{scratch_dir}/report"
     report = spark.range(5).selectExpr("id", "string(id) AS name")
