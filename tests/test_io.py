@@ -107,6 +107,22 @@ def test_stream_restarts_without_loss_or_repeats(spark, scratch_dir, compact_eve
     assert [(r.file_name, r.line_no, r.reasons) for r in bad] == [("in/a.csv", 3, ["bad_price"])]
 
 
+def test_small_files_share_a_micro_batch(spark, scratch_dir):
+    # Made-up drop deliveries, landed as separate files.
+    landing = os.path.join(scratch_dir, "landing")
+    for i in range(5):
+        rows = _drop(f"in/{i}.csv", dt.datetime(2023, 11, 2 + i), [f"0{i + 1}.11.2023,34,1,10,5.0,{i + 1}"])
+        _lines(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+    totals, batches = [], []
+    for size in (1, 2**20):
+        target = os.path.join(scratch_dir, f"target-{size}")
+        streams.run_ingest(spark, landing, target, max_bytes_per_trigger=size)
+        totals.append(streams.daily_totals(spark, target).collect())
+        batches.append(sum(name.isdigit() for name in os.listdir(f"{target}/_stream_checkpoint/commits")))
+    assert batches == [5, 1]
+    assert totals[0] == totals[1] and [r.items_sold for r in totals[0]] == [1, 2, 3, 4, 5]
+
+
 def test_replayed_batch_is_not_added_twice(spark, scratch_dir):
     # A made-up batch handed to the sink twice with the same id, as after a restart.
     batch = _lines(spark, _drop("in/x.csv", dt.datetime(2023, 11, 2), ["01.11.2023,34,1,10,5.0,2"]))
