@@ -528,7 +528,7 @@ def stream_ingest_drops(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return streams.daily_totals(spark, _ingest(spark, root, batch_bytes=1))
+    return streams.daily_totals(spark, _ingest(spark, root, batch_bytes=STREAM_BATCH))
 
 
 def stream_daily_category_report(spark: SparkSession, root: str) -> DataFrame:
