@@ -524,7 +524,7 @@ def ingest_sales_drops(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_ingest_drops(spark: SparkSession, root: str) -> DataFrame:
-    return streams.drop_facts(spark, _ingest(spark, root, batch_bytes=1))
+    return streams.drop_facts(spark, _ingest(spark, root, batch_bytes=STREAM_BATCH))
 
 
 def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
