@@ -1,9 +1,10 @@
 """The main text of web pages.
 
-Where a page marks its article, that is its text. Other pages are compared
-with the page of the same host whose URL path is nearest: their text lines are
-aligned by longest common subsequence, and lines that both have are the site's,
-not the page's.
+Each page is compared with the page of the same host whose URL path is nearest:
+their text lines are aligned by longest common subsequence, and lines that both
+have are the site's, not the page's. Where a page marks its article, the mark is
+checked against this and then says exactly which lines are its text, as an
+article may share lines with others.
 """
 
 from __future__ import annotations
@@ -61,7 +62,7 @@ _NAME = re.compile("[a-z]+")
 _BY_NAME, _BY_KIND = 1, 2
 #: Where text stands: in an article, or in one within an element that is left out by name.
 _INSIDE, _WRAPPED = 1, 2
-#: Pages in which this occurs nowhere can't mark their article.
+#: Pages in which this occurs nowhere can't mark their article; they are compared with one another.
 _MARKED = r"(?i)<(article|main)[\s>/]|role\s*=\s*[\"']?main"
 _TEXT = "page_id long, url string, text string"
 
@@ -161,48 +162,64 @@ def page_blocks(html: str | None) -> tuple[list[str], list[str]]:
     return page.article or page.wrapped, page.other
 
 
-def own_lines(lines: list[str], neighbour: list[str], most_shared: float = 0.8) -> list[str]:
-    """``lines`` without those of their longest common subsequence with a neighbour's.
+def own_lines(lines: list[str], neighbour: list[str], most_shared: float = 0.8) -> list[int]:
+    """Places in ``lines`` that are not in their longest common subsequence with a neighbour's.
 
     Pages that share more than ``most_shared`` of their text are copies of one
     another, which says nothing about what belongs to the site: all lines stay.
     """
-    codes = {x: i for i, x in enumerate(dict.fromkeys(neighbour))}
-    a = np.array([codes.get(x, -1) for x in lines], np.int64)
-    b = np.array([codes[x] for x in neighbour], np.int64)
+    start = len(commonprefix([lines, neighbour]))
+    rest = neighbour[start:]
+    codes = {x: i for i, x in enumerate(dict.fromkeys(rest))}
+    # Only lines that the neighbour has somewhere can be part of what both have.
+    at = [i for i in range(start, len(lines)) if lines[i] in codes]
+    a = np.array([codes[lines[i]] for i in at], np.int64)
+    b = np.array([codes[x] for x in rest], np.int64)
     longest = np.zeros((len(a) + 1, len(b) + 1), np.int32)
     for i in range(len(a) - 1, -1, -1):
         met = np.where(b == a[i], longest[i + 1, 1:] + 1, longest[i + 1, :-1])
-        longest[i, :-1] = np.maximum.accumulate(met[::-1])[::-1] if len(b) else 0
-    shared, i, j = set(), 0, 0
+        longest[i, :-1] = np.maximum.accumulate(met[::-1])[::-1]
+    shared, i, j = set(range(start)), 0, 0
     while i < len(a) and j < len(b):
         if a[i] == b[j]:
-            shared.add(i)
+            shared.add(at[i])
             i, j = i + 1, j + 1
         elif longest[i + 1, j] >= longest[i, j + 1]:
             i += 1
         else:
             j += 1
     if sum(len(lines[i]) for i in shared) > most_shared * sum(map(len, lines)):
-        return lines
-    return [x for i, x in enumerate(lines) if i not in shared]
+        return [*range(len(lines))]
+    return [i for i in range(len(lines)) if i not in shared]
+
+
+def own_text(article: list[str], other: list[str], neighbour: list[str] | None) -> str:
+    """A page's text, from the lines of its marked article, its other lines and all lines of a neighbour.
+
+    The marked article is the text as a whole. The mark doesn't count if all it holds is
+    the site's and the page has more text of its own elsewhere.
+    """
+    lines = article + other
+    own = own_lines(lines, neighbour) if neighbour is not None else range(len(lines))
+    elsewhere = sum(len(lines[i]) for i in own if i >= len(article))
+    if article and (any(i < len(article) for i in own) or elsewhere <= sum(map(len, article))):
+        return " ".join(article)
+    return " ".join(lines[i] for i in own)
 
 
 def _differenced(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Of pages sorted by host and path: the text that the nearer of their neighbours lacks."""
+    """The text of pages that are sorted by host and path, each compared with the nearer of its neighbours."""
 
     def settle(before, page, after) -> tuple:
-        near = [x for x in (before, after) if x is not None and x[2] and x[2] == page[2]]
-        lines = list(page[4])
-        if near:
-            nearest = max(near, key=lambda x: len(commonprefix([x[3], page[3]])))
-            lines = own_lines(lines, list(nearest[4]))
-        return page[0], page[1], " ".join(lines)
+        near = [x for x in (before, after) if x is not None and x[2] and x[2:4] == page[2:4]]
+        nearest = max(near, key=lambda x: len(commonprefix([x[4], page[4]])), default=None)
+        return page[0], page[1], own_text(*page[5], nearest and nearest[5][0] + nearest[5][1])
 
     before = page = None
     for f in frames:
         done = []
-        for after in f[["page_id", "url", "host", "path", "lines"]].itertuples(index=False, name=None):
+        for *place, html in f[["page_id", "url", "host", "marked", "path", "html"]].itertuples(index=False, name=None):
+            after = (*place, page_blocks(html))
             if page is not None:
                 done.append(settle(before, page, after))
             before, page = page, after
@@ -221,25 +238,14 @@ def main_text(pages: DataFrame) -> DataFrame:
     Pages without a marked article keep all other blocks if their url is null or
     names no host, or if the host has no other such page. Equal rows are each returned; other columns are ignored.
     """
-    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
-    marked = F.coalesce(F.col("html").rlike(_MARKED), F.lit(False))
-
-    def article(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
-            blocks = (page_blocks(h) for h in f["html"])
-            yield f[["page_id", "url"]].assign(text=[" ".join(inside or other) for inside, other in blocks])
-
-    @F.pandas_udf("array<string>")
-    def lines(html: pd.Series) -> pd.Series:
-        return html.map(lambda h: page_blocks(h)[1], na_action=None)
-
-    plain = rows.where(~marked).select(
-        "page_id",
-        "url",
-        F.coalesce(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1), F.lit("")).alias("host"),
-        F.coalesce(F.regexp_extract("url", r"^\w+://[^/?#]*([^?#]*)", 1), F.lit("")).alias("path"),
-        lines("html").alias("lines"),
+    html, url = F.col("html").cast("string"), F.col("url").cast("string")
+    rows = pages.select(
+        F.col("page_id").cast("long").alias("page_id"),
+        url.alias("url"),
+        F.coalesce(F.regexp_extract(url, r"^\w+://([^/?#]*)", 1), F.lit("")).alias("host"),
+        F.coalesce(html.rlike(_MARKED), F.lit(False)).alias("marked"),
+        F.coalesce(F.regexp_extract(url, r"^\w+://[^/?#]*([^?#]*)", 1), F.lit("")).alias("path"),
+        html.alias("html"),
     )
-    order = ["host", "path", "page_id"]
-    plain = plain.repartitionByRange(*order).sortWithinPartitions(*order)
-    return rows.where(marked).mapInPandas(article, _TEXT).union(plain.mapInPandas(_differenced, _TEXT))
+    order = ["host", "marked", "path", "page_id"]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(_differenced, _TEXT)
