@@ -297,3 +297,18 @@ def test_the_ledger_accounts_for_every_source_row(spark, scratch_dir):
     again = warehouse.publish_sales_ledger(ledger, path)
     total = again.selectExpr("sum(rows_counted + copies_dropped)").first()[0]
     assert again.count() == first and total == valid + late.count()
+
+
+def test_merged_months_leave_nothing_stored_beside_the_table(spark, scratch_dir):
+    path, earlier = f"{scratch_dir}/sales", stored_files(spark)
+    typed = ", ".join(f"cast(null AS {f.dataType.simpleString()}) AS {f.name}" for f in schemas.STORED_FACTS.fields)
+    rows = spark.range(6).selectExpr("id", f"inline(array(struct({typed})))").drop("id", "year", "month", "item_id", "source_file")
+    rows = rows.selectExpr("*", "2023 AS year", "spark_partition_id() % 2 + 1 AS month", "7L AS item_id", "'old' AS source_file")
+    warehouse.write_sales_table(rows, path)
+    drop = rows.filter("month = 2").limit(2).drop("source_file").selectExpr("*", "'new' AS file_name")
+    for _ in range(2):
+        warehouse.merge_drop_rows(spark, path, drop)
+        stored = warehouse.read_sales_table(spark, path, with_source=True).groupBy("source_file").count().collect()
+        assert {tuple(r) for r in stored} == {("old", 6), ("new", 2)}
+    assert stored_files(spark) == earlier
+    assert not glob.glob(ft.storage.shared_root(spark).removeprefix("file:") + "/merged-months-*")
