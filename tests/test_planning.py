@@ -230,6 +230,14 @@ def test_the_cumulative_job_leaves_nothing_stored(spark, scratch_dir, monkeypatc
     assert stored_files(spark) == before
 
 
+def test_the_cumulative_job_joins_days_to_categories_once(spark, scratch_dir, monkeypatch):
+    root, calls, joined = sf_dir("0.001"), [], reports.timeseries.category_daily_revenue
+    monkeypatch.setattr(reports.timeseries, "category_daily_revenue", lambda *a: calls.append(a) or joined(*a))
+    rows = facts.raw_measures(ft.tables.shop_sales(spark, root))
+    reports.run_cumulative_report(spark, rows, ft.known_items(spark, root), f"{scratch_dir}/reports")
+    assert len(calls) == 1
+
+
 def test_text_with_line_breaks_keeps_its_rows_when_split(spark, scratch_dir):
     raw = spark.createDataFrame([("01.01.2021", i % 2, 1, 1, 1.5, f"{i}\n", "a\nb", None) for i in range(6)], schemas.RAW_SALES)
     text.split_by_key(raw, scratch_dir, "date_block_num")

@@ -143,13 +143,16 @@ def category_seasonal_profile(
     categories: DataFrame,
     cycle: str,
     before_year: int | None = None,
+    per_day: DataFrame | None = None,
 ) -> DataFrame:
     """Revenue per cycle position and category, for the given categories.
 
-    The cutoff year comes from all dated facts, not only these categories.
+    The cutoff year comes from all dated facts, not only these categories. A
+    caller that wants several cycles can pass the ``category_daily_revenue`` that
+    they share as ``per_day``; ``rows`` may then be totals per day.
     """
-    per_item = dated_item_revenue(rows)
-    per_day = category_daily_revenue(per_item, known_items, categories)
+    if per_day is None:
+        per_day = category_daily_revenue(dated_item_revenue(rows), known_items, categories)
     position = CYCLES[cycle](F.col("record_date"))
     if before_year is None:
         days = per_day.join(complete_years(daily_revenue(rows)), "record_date", "left_semi")

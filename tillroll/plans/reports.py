@@ -138,34 +138,42 @@ CATALOG_SIZED = {"avg_price", "avg_price_biggest_5_cats"}
 
 
 def cumulative_reports(
-    rows: DataFrame, known_items: DataFrame, classes: DataFrame, stats: DataFrame
+    items: DataFrame,
+    days: DataFrame,
+    category_days: DataFrame,
+    known_items: DataFrame,
+    classes: DataFrame,
+    stats: DataFrame,
+    top5: DataFrame,
 ) -> dict[str, DataFrame]:
-    """The 22 history-wide reports over measure rows (ideally the day-by-item totals).
+    """The 22 history-wide reports from the results that they share.
 
-    ``classes`` are the rows' classified items and ``stats`` their category
-    statistics; several reports read each.
+    ``items`` and ``days`` are measure rows summed per item (or finer) and per
+    day, ``category_days`` the daily revenue of the categories ``top5``,
+    ``classes`` the classified items and ``stats`` the category statistics.
     """
-    top5 = pricing.top_categories(stats, "items_sold", 5)
     reports = {
         "abc_xyz_table": cls.class_matrix(classes),
         "abc_xyz_examples": cls.class_examples(classes, known_items),
-        "avg_price": pricing.item_avg_price(rows),
-        "top_10_avg_price": pricing.top_items_by_price(rows, known_items),
+        "avg_price": pricing.item_avg_price(items),
+        "top_10_avg_price": pricing.top_items_by_price(items, known_items),
         "biggest_5_cats": top5,
-        "avg_price_biggest_5_cats": pricing.category_item_prices(rows, known_items, top5),
+        "avg_price_biggest_5_cats": pricing.category_item_prices(items, known_items, top5),
         "top_10_cats": pricing.top_categories(stats, "avg_item_price", 10),
         "avg_price_by_cats": pricing.category_avg_price(stats),
         "top_10_ax": cls.segment_top(classes, known_items, "A", "X"),
         "top_10_bx": cls.segment_top(classes, known_items, "B", "X"),
         "top_10_cz": cls.segment_top(classes, known_items, "C", "Z"),
-        "sales_by_day": timeseries.timeline_daily(rows),
-        "sales_by_week": timeseries.timeline_weekly(rows),
-        "sales_by_month": timeseries.timeline_monthly(rows),
+        "sales_by_day": timeseries.timeline_daily(days),
+        "sales_by_week": timeseries.timeline_weekly(days),
+        "sales_by_month": timeseries.timeline_monthly(days),
     }
     for cycle, suffix in SEASONAL_REPORTS.items():
-        reports[f"sales_by_{suffix}"] = timeseries.seasonal_profile(rows, cycle)
+        reports[f"sales_by_{suffix}"] = timeseries.seasonal_profile(days, cycle)
     for cycle, suffix in SEASONAL_REPORTS.items():
-        reports[f"sales_5_cats_by_{suffix}"] = timeseries.category_seasonal_profile(rows, known_items, top5, cycle)
+        reports[f"sales_5_cats_by_{suffix}"] = timeseries.category_seasonal_profile(
+            days, known_items, top5, cycle, per_day=category_days
+        )
     return reports
 
 
@@ -176,19 +184,30 @@ def run_cumulative_report(
 
     ``measure_rows`` are the facts as additive measures
     (``facts.raw_measures`` or ``measures.fact_measures``). They are reduced
-    once to totals per day and item, which every report reads. The totals, the
-    item dimension, the classified items and the category statistics are
-    computed once, kept while reports are written and released at the end, also
-    after a failure.
+    once to totals per day and item. Those are nearly as many as the facts, so
+    they are read only to sum them per item and month, per day, and per day and
+    big category; the reports read these sums. Everything shared is computed once,
+    kept while reports are written and released at the end, also after a failure.
     """
-    rows = measures.day_item_totals(measure_rows).persist()
-    kept = [rows, known_items.persist()]
+    sums = [F.sum(m).alias(m) for m in measures.MEASURES]
+    kept = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        kept.append(df.persist())
+        return kept[-1]
+
     profile = None
     try:
-        profile = materialize(cls.item_profile(rows))
-        kept.append(cls.classified_items(rows, profile=profile).persist())
-        kept.append(pricing.category_stats(rows, known_items).persist())
-        return _write_all(spark, cumulative_reports(*kept), out_dir, CATALOG_SIZED)
+        rows, known = keep(measures.day_item_totals(measure_rows)), keep(known_items)
+        items = keep(rows.groupBy("item_id", "month").agg(*sums))
+        days = keep(rows.groupBy("record_date").agg(*sums))
+        profile = materialize(cls.item_profile(items))
+        classes = keep(cls.classified_items(items, profile=profile))
+        stats = keep(pricing.category_stats(items, known))
+        top5 = keep(pricing.top_categories(stats, "items_sold", 5))
+        category_days = keep(timeseries.category_daily_revenue(timeseries.dated_item_revenue(rows), known, top5))
+        reports = cumulative_reports(items, days, category_days, known, classes, stats, top5)
+        return _write_all(spark, reports, out_dir, CATALOG_SIZED)
     finally:
         for shared in kept:
             shared.unpersist()
