@@ -282,6 +282,15 @@ def test_revenue_changes_have_causes(spark):
     assert growth.revenue_bridge(rows.limit(0), known).count() == 0
 
 
+def test_sales_are_not_sorted_to_find_their_items(spark, monkeypatch, capsys):
+    monkeypatch.setattr(facts, "BROADCAST_VALUES", 0)
+    root = sf_dir("0.001")
+    assert_same_rows(ft.enrich_sales(spark, root), facts_sql.ENRICH_SALES, root)
+    ft.enrich_sales(spark, root).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_new_items_fade_by_age(spark):
     d = Decimal
     rows = measure_rows(

@@ -100,15 +100,29 @@ def build_item_dimension(items: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
+# Up to so many values (rows times columns), a table that sales are joined with is copied to every executor.
+BROADCAST_VALUES = 1_000_000
+
+
+def looked_up(table: DataFrame) -> DataFrame:
+    """``table``, with one row per key, marked so that a join with the sales sorts nothing.
+
+    A small table is broadcast. A large one is dealt by its key, and each task holds
+    its part of the table in memory while the sales stream past. Sorting would
+    hold a task's sales instead, which are many times as many.
+    """
+    small = table.count() * len(table.columns) <= BROADCAST_VALUES
+    return F.broadcast(table) if small else table.hint("shuffle_hash")
+
+
 def enrich_sales(facts: DataFrame, known_items: DataFrame) -> DataFrame:
     """Each fact row of a known item with its name and category.
 
-    A row-level join: Spark broadcasts the item side when its size allows and
-    otherwise sort-merges, splitting a hot item's partition (adaptive skew
-    join) so one popular item does not land in one task.
+    A row-level join (see ``looked_up``). Spark splits a hot item's partition (adaptive
+    skew join), so one popular item does not land in one task.
     """
     return facts.join(
-        known_items.select("item_id", "item_name", "item_category_id", "item_category_name"),
+        looked_up(known_items.select("item_id", "item_name", "item_category_id", "item_category_name")),
         "item_id",
         "inner",
     ).select(*FACT_COLUMNS, "item_name", "item_category_id", "item_category_name")
@@ -139,10 +153,9 @@ def check_sales_rows(
 
     ``bad_block`` compares ``date_block_num`` with the month count from
     January of ``first_year``. The catalog lookup is a left join on the item
-    ids present in the catalog (one row per id), which Spark broadcasts when
-    the catalog is small and otherwise sort-merges with skew splitting.
+    ids present in the catalog, one row per id (see ``looked_up``).
     """
-    ids = catalog_items.select(F.col("item_id").alias("_known_id")).dropDuplicates()
+    ids = looked_up(catalog_items.select(F.col("item_id").alias("_known_id")).dropDuplicates())
     d = parsing.parse_day_month_year("record_date")
     units = parsing.parse_units("item_count_day")
     price = parsing.float_price_cents("item_price")
