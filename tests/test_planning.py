@@ -291,6 +291,19 @@ def test_sales_are_not_sorted_to_find_their_items(spark, monkeypatch, capsys):
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_revenue_changes_skip_years_without_sales(spark, monkeypatch, capsys):
+    monkeypatch.setattr(facts, "BROADCAST_VALUES", 0)
+    years = [(2020, 1, 2), (2021, 1, 3), (2023, 1, 5), (2021, 2, 7), (2022, 2, 7), (2023, 2, 8)]
+    rows = measure_rows(spark, *[(dt.date(y, 3, 1), i, Decimal(p), 1) for y, i, p in years], (dt.date(2021, 4, 1), 1, Decimal(9), 1))
+    known = spark.createDataFrame([(i, "n", 5, "Tea") for i in (1, 2)], "item_id long, item_name string, item_category_id long, item_category_name string")
+    bridge = growth.revenue_bridge(rows, known)
+    assert [tuple(r)[:2] + tuple(r)[4:] for r in bridge.collect()] == [
+        (2021, 3, 2.0, 1.0, 0.0, 7.0, 0.0, 10.0), (2022, 3, 10.0, 0.0, 0.0, 0.0, -3.0, 7.0), (2023, 3, 7.0, 1.0, 0.0, 5.0, 0.0, 13.0)
+    ]
+    bridge.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+
+
 def test_new_items_fade_by_age(spark):
     d = Decimal
     rows = measure_rows(

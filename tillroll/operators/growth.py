@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures
+from tillroll.operators.facts import looked_up
 
 
 def launch_cohorts(rows: DataFrame) -> DataFrame:
@@ -54,22 +55,31 @@ def revenue_bridge(rows: DataFrame, known_items: DataFrame) -> DataFrame:
     earlier month has such rows too.
     """
     usable = rows.filter("year IS NOT NULL AND price_rows > 0 AND units IS NOT NULL")
-    months = (
-        usable.groupBy("item_id", "year", "month")
-        .agg(*measures.revenue_sums(), F.sum("units").alias("units"))
-        .withColumn("revenue", measures.summed_revenue())
-        .join(known_items.select("item_id", "item_category_id", "item_category_name"), "item_id")
-    )
-    # Each month counts as itself and as the earlier month of the year after it.
-    pairs = months.withColumn("_ago", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("year", F.col("year") + F.col("_ago"))
+    months = usable.groupBy("item_id", "year", "month").agg(*measures.revenue_sums(), F.sum("units").alias("units"))
+    months = months.select("item_id", "year", "month", measures.summed_revenue().alias("revenue"), "units")
+    # An item has at most one row per calendar month here, so its windows are short.
+    window = Window.partitionBy("item_id").orderBy("month", "year")
+    sold = F.struct("month", "year", "revenue", "units")
+    months = months.withColumns({"_last": F.lag(sold).over(window), "_next": F.lead(sold).over(window)})
 
-    def side(column: str, ago: int, name: str):
-        return F.max(F.when(F.col("_ago") == ago, F.col(column))).alias(name)
+    def apart(side: str, years: int):
+        """Whether the neighbour is the same month, so many years apart."""
+        same = (F.col(f"{side}.month") == F.col("month")) & (F.col(f"{side}.year") == F.col("year") + years)
+        return F.coalesce(same, F.lit(False))
 
+    def pair(year, now, u, before, u0):
+        names = {"year": year, "now": now, "u": u, "before": before, "u0": u0}
+        types = {"year": "int", "now": "decimal(38,2)", "u": "bigint", "before": "decimal(38,2)", "u0": "bigint"}
+        return F.struct(*[c.cast(types[n]).alias(n) for n, c in names.items()])
+
+    # A month without the same month a year later also counts there, as a dropped item.
+    revenue, units, none = F.col("revenue"), F.col("units"), F.lit(None)
+    earlier = [F.when(apart("_last", -1), F.col(f"_last.{c}")) for c in ("revenue", "units")]
+    own = pair(F.col("year"), revenue, units, *earlier)
+    dropped = pair(F.col("year") + 1, none, none, revenue, units)
+    pairs = months.select("item_id", "month", F.inline(F.when(apart("_next", 1), F.array(own)).otherwise(F.array(own, dropped))))
     category = ["item_category_id", "item_category_name"]
-    items = pairs.groupBy("item_id", "year", "month", *category).agg(
-        side("revenue", 0, "now"), side("units", 0, "u"), side("revenue", 1, "before"), side("units", 1, "u0")
-    )
+    items = pairs.join(looked_up(known_items.select("item_id", *category).distinct()), "item_id")
     now, before, u, u0 = (F.col(c) for c in ("now", "before", "u", "u0"))
     both = now.isNotNull() & before.isNotNull()
     at_old_price = (u - u0).cast("double") * F.try_divide(before.cast("double"), u0.cast("double"))
