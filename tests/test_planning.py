@@ -304,6 +304,15 @@ def test_revenue_changes_skip_years_without_sales(spark, monkeypatch, capsys):
     assert "SortMergeJoin" not in capsys.readouterr().out
 
 
+def test_checked_rows_are_stored_without_sorting_them_by_outcome(spark, scratch_dir):
+    root = sf_dir("0.001")
+    failing = ft.load_checked_sales(spark, root, scratch_dir)
+    stored = spark.read.parquet(f"{scratch_dir}/checked")
+    assert not glob.glob(f"{scratch_dir}/checked/passed=*")
+    assert failing.count() == stored.filter("passed = 0").count() > 0
+    assert stored.count() == ft.tables.shop_sales(spark, root).count()
+
+
 def test_new_items_fade_by_age(spark):
     d = Decimal
     rows = measure_rows(

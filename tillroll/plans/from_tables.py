@@ -379,8 +379,8 @@ def validate_sales_rows(spark: SparkSession, root: str) -> DataFrame:
 def load_checked_sales(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """Stores passing history rows under ``folder``/sales and failing ones, returned, under /quarantine."""
     checked = fx.check_sales_rows(tables.shop_sales(spark, root), tables.catalog_items(spark, root))
-    # Every row is checked and written once; each outcome is then read from its own folder.
-    fx.with_reasons(checked).write.partitionBy("passed").parquet(f"{folder}/checked")
+    # Every row is checked and written once, in the order it is read: a folder for each outcome would need a sort.
+    fx.with_reasons(checked).write.parquet(f"{folder}/checked")
     stored = spark.read.parquet(f"{folder}/checked")
     stored.filter("passed = 0").drop("passed").write.parquet(f"{folder}/quarantine")
     warehouse.load_sales_history(stored.filter("passed = 1"), f"{folder}/sales")
