@@ -313,6 +313,18 @@ def test_checked_rows_are_stored_without_sorting_them_by_outcome(spark, scratch_
     assert stored.count() == ft.tables.shop_sales(spark, root).count()
 
 
+def test_copies_are_counted_after_rows_are_dealt_to_small_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(facts, "ROWS_PER_TASK", 2, raising=False)
+    values = [0.0, -0.0, float("nan"), float("nan"), None, None, 1.5]
+    rows = spark.createDataFrame([(v, t) for v in values for t in ("a", "A", "a ", None)], "price float, units string").repartition(5)
+    found = facts.duplicate_rows(rows)
+    found.explain()
+    plan = capsys.readouterr().out
+    # Below the shuffle, a task would gather all distinct rows of its part of a file.
+    assert "hashpartitioning(price" in plan and "HashAggregate" not in plan[plan.index("hashpartitioning(price"):]
+    assert [r.copies for r in found.collect()] == [2] * 12
+
+
 def test_new_items_fade_by_age(spark):
     d = Decimal
     rows = measure_rows(

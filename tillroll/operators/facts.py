@@ -128,13 +128,22 @@ def enrich_sales(facts: DataFrame, known_items: DataFrame) -> DataFrame:
     ).select(*FACT_COLUMNS, "item_name", "item_category_id", "item_category_name")
 
 
+# Rows that a task holds to find copies among them, as far as MOST_TASKS allows.
+ROWS_PER_TASK = 500_000
+# Up to so many tasks, Spark writes a shuffle's rows straight to one file for each. For more, it gathers them in memory first.
+MOST_TASKS = 200
+
+
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row once, with the number of its ``copies``.
 
-    Grouping treats NULL as equal to NULL and compares text exactly. Partial
-    aggregation counts copies before the shuffle.
+    Grouping treats NULL as equal to NULL and compares text exactly. Most rows
+    have no copy, so counting before the shuffle would only gather a whole part of a
+    file in memory. Rows are dealt first instead, to as many tasks as
+    their number asks for; of rows sent very often, a task holds one.
     """
-    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+    tasks = min(MOST_TASKS, rows.count() // ROWS_PER_TASK + 1)
+    return rows.repartition(tasks, *rows.columns).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def duplicate_rows(raw: DataFrame) -> DataFrame:
