@@ -350,6 +350,24 @@ def test_the_ledger_accounts_for_every_source_row(spark, scratch_dir):
     assert again.count() == first and total == valid + late.count()
 
 
+def test_the_ledger_shuffles_and_sorts_the_sales_once(spark, monkeypatch, capsys):
+    monkeypatch.setattr(facts, "ROWS_PER_TASK", 2, raising=False)
+    loaded, day = dt.datetime(2023, 2, 1), dt.date(2023, 1, 5)
+    sent = [("05.01.2023", 24, 1, 7, price, units, "jan.csv", loaded) for price, units in [
+        (2.0, "3"), (2.0, "3"), (2.0, " 3"),  # a blank makes it another row
+        (0.333, "1"), (0.334, "1"), (2.0, None), (2.0, None), (-1.0, "1"),
+    ]]
+    sent += [("06.01.2023", None, 1, 7, 2.0, "1", "jan.csv", loaded)] * 2 + [("32.01.2023", 24, 1, 7, 2.0, "1", "jan.csv", loaded)]
+    late = [(day, 24, 1, 7, Decimal("2.00"), 3, 2023, 1, 5, name) for name in ("a.csv", "a.csv", "b.csv")]
+    drop_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.FACTS.fields) + ", file_name string"
+    ledger = warehouse.sales_ledger(spark.createDataFrame(sent, schemas.RAW_SALES), spark.createDataFrame(late, drop_schema))
+    ledger.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count(" Sort ") == 1
+    rows = ledger.select("record_date", "shop_id", "item_id", "sales", "items_sold", "rows_counted", "copies_dropped").collect()
+    assert sorted(map(tuple, rows)) == [(day, 1, 7, 24.66, 14, 6, 2), (dt.date(2023, 1, 6), 1, 7, 2.0, 1, 1, 1)]
+
+
 def test_merged_months_leave_nothing_stored_beside_the_table(spark, scratch_dir):
     path, earlier = f"{scratch_dir}/sales", stored_files(spark)
     typed = ", ".join(f"cast(null AS {f.dataType.simpleString()}) AS {f.name}" for f in schemas.STORED_FACTS.fields)
